@@ -1,0 +1,40 @@
+"""Each batch query against the SQL that states its result, on two table scales."""
+
+from __future__ import annotations
+
+import pytest
+
+from shoplens.operators import covisit, features, ranking, serving
+from shoplens.plans import jobs
+from tests.conftest import data_root
+from tests.oracle import assert_same, duck
+
+CASES = {
+    "user_daily_activity": (jobs.user_daily_activity_job, features.USER_DAILY_ACTIVITY_SQL),
+    "user_product_interactions": (jobs.user_product_interactions_job,
+                                  features.USER_PRODUCT_INTERACTIONS_SQL),
+    "product_popularity": (jobs.product_popularity_job, features.PRODUCT_POPULARITY_SQL),
+    "interaction_ratings": (jobs.interaction_ratings_job, features.INTERACTION_RATINGS_SQL),
+    "purchase_ratings": (jobs.purchase_ratings_job, features.PURCHASE_RATINGS_SQL),
+    "user_features": (jobs.user_features_job, features.USER_FEATURES_SQL),
+    "product_features": (jobs.product_features_job, features.PRODUCT_FEATURES_SQL),
+    "top_popular_products": (jobs.top_popular_products_job, ranking.TOP_POPULAR_PRODUCTS_SQL),
+    "trending_products": (jobs.trending_products_job, ranking.TRENDING_PRODUCTS_SQL),
+    "top_per_category": (jobs.top_per_category_job, ranking.TOP_PER_CATEGORY_SQL),
+    "category_prior": (jobs.category_prior_job, ranking.CATEGORY_PRIOR_SQL),
+    "top_products_per_user": (jobs.top_products_per_user_job, ranking.TOP_PRODUCTS_PER_USER_SQL),
+    "co_visitation": (jobs.co_visitation_job, covisit.CO_VISITATION_SQL),
+    "similar_items": (jobs.similar_items_job, covisit.SIMILAR_ITEMS_SQL),
+    "similar_items_with_fallback": (jobs.similar_items_with_fallback_job,
+                                    covisit.SIMILAR_ITEMS_WITH_FALLBACK_SQL),
+    "recommend": (jobs.recommend_job, serving.RECOMMEND_SQL),
+    "recommend_blended": (jobs.recommend_blended_job, serving.RECOMMEND_BLENDED_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql(spark, name, scale):
+    job, sql = CASES[name]
+    root = data_root(scale)
+    assert_same(job(spark, root), duck(root), sql)
