@@ -17,10 +17,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import covisit, features, ranking, serving
-from shoplens.session import warehouse_dir
-from shoplens.sources import schemas
-from shoplens.sources.tables import read_stored, read_table, replace_table
+from shoplens.operators import covisit, dimensions, features, quality, ranking, serving
+from shoplens.session import ensure_checkpoint_dir, warehouse_dir
+from shoplens.sources import layout, schemas
+from shoplens.sources.tables import append_table, read_stored, read_table, replace_table
 
 # Snapshot day of the nightly jobs when the caller gives none.
 DEFAULT_AS_OF = dt.date(2025, 11, 30)
@@ -179,3 +179,114 @@ def recommend_blended_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     return serving.recommend_blended(
         _users(spark, root), pool,
         features.product_popularity(events, _products(spark, root), as_of))
+
+
+# -- data quality ----------------------------------------------------------------------
+
+# Check time of the quality jobs when the caller gives none: midnight UTC after as_of.
+DEFAULT_CHECK_TIME = dt.datetime(2025, 12, 1, 0, 0, 0)
+
+
+def dq_daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows per event date."""
+    return quality.dq_daily_counts(_events(spark, root))
+
+
+def dq_null_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """NULL share of each event key column."""
+    return quality.dq_null_rates(_events(spark, root))
+
+
+def dq_event_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each exact event type."""
+    return quality.dq_event_mix(_events(spark, root))
+
+
+def dq_recency_job(spark: SparkSession, root: str,
+                   check_time: dt.datetime = DEFAULT_CHECK_TIME) -> DataFrame:
+    """Newest event time, lag, future and NULL-time events."""
+    return quality.dq_recency(_events(spark, root), check_time)
+
+
+def dq_results_job(spark: SparkSession, root: str, run_date=DEFAULT_AS_OF,
+                   check_time: dt.datetime = DEFAULT_CHECK_TIME,
+                   target: str | None = None) -> DataFrame:
+    """Append this run's quality results to the stored quality log and return them.
+
+    The log is partitioned by run_date and only ever appended to, so earlier
+    runs stay untouched.  The rows are checkpointed before the append, so the
+    returned rows are exactly the appended ones.
+    """
+    ensure_checkpoint_dir(spark)
+    target = target or stored_path(spark, "dq_results")
+    results = quality.dq_results(_events(spark, root), run_date, check_time).checkpoint()
+    append_table(results, target, partition_by=["run_date"])
+    return results
+
+
+def dim_key_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension keys found on more than one row."""
+    return quality.dim_key_duplicates(_products(spark, root), _users(spark, root))
+
+
+def orders_items_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored order totals against the sum of their lines."""
+    return quality.orders_items_check(read_table(spark, root, "fact_orders"),
+                                      read_table(spark, root, "fact_order_items"))
+
+
+# -- table layout and dimension upkeep ----------------------------------------------------
+
+def publish_fact_events_job(spark: SparkSession, root: str,
+                            target: str | None = None) -> DataFrame:
+    """Lay out the event facts partitioned by event_date, sorted by user and product."""
+    target = target or stored_path(spark, "fact_events")
+    layout.write_clustered(_events(spark, root), target, "event_date", ["user_id", "product_id"])
+    return read_stored(spark, target, schemas.FACT_EVENTS)
+
+
+def write_fact_orders_job(spark: SparkSession, root: str,
+                          target: str | None = None) -> DataFrame:
+    """Lay out the order facts partitioned by order_date, sorted by user."""
+    target = target or stored_path(spark, "fact_orders")
+    layout.write_clustered(read_table(spark, root, "fact_orders"), target, "order_date",
+                           ["user_id"])
+    return read_stored(spark, target, schemas.FACT_ORDERS)
+
+
+def dedupe_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """One event row per event_id."""
+    return dimensions.dedupe_events(_events(spark, root))
+
+
+def upsert_products_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge all catalog versions into the current product table, newest update winning."""
+    target = target or stored_path(spark, "dim_products_current")
+    updates = dimensions.current_versions(_products(spark, root), "product_id", "updated_at")
+    layout.merge_into(spark, updates, target, "product_id", schemas.DIM_PRODUCTS)
+    return read_stored(spark, target, schemas.DIM_PRODUCTS)
+
+
+def upsert_users_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge repeated user registrations into one current row per user."""
+    target = target or stored_path(spark, "dim_users_current")
+    updates = dimensions.current_versions(_users(spark, root), "user_id", "created_at")
+    layout.merge_into(spark, updates, target, "user_id", schemas.DIM_USERS)
+    return read_stored(spark, target, schemas.DIM_USERS)
+
+
+def backfill_products_job(spark: SparkSession, root: str,
+                          target: str | None = None) -> DataFrame:
+    """Write the catalog extended with stub rows for products only events name."""
+    target = target or stored_path(spark, "dim_products_backfilled")
+    replace_table(dimensions.backfill_products(_events(spark, root), _products(spark, root)),
+                  target, sort_by=["product_id"])
+    return read_stored(spark, target, schemas.DIM_PRODUCTS)
+
+
+def backfill_users_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the user table extended with stub rows for users only events name."""
+    target = target or stored_path(spark, "dim_users_backfilled")
+    replace_table(dimensions.backfill_users(_events(spark, root), _users(spark, root)),
+                  target, sort_by=["user_id"])
+    return read_stored(spark, target, schemas.DIM_USERS)

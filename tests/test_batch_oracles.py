@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import covisit, features, ranking, serving
+from shoplens.operators import covisit, dimensions, features, quality, ranking, serving
 from shoplens.plans import jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -29,9 +29,38 @@ CASES = {
                                     covisit.SIMILAR_ITEMS_WITH_FALLBACK_SQL),
     "recommend": (jobs.recommend_job, serving.RECOMMEND_SQL),
     "recommend_blended": (jobs.recommend_blended_job, serving.RECOMMEND_BLENDED_SQL),
+    "dq_daily_counts": (jobs.dq_daily_counts_job, quality.DQ_DAILY_COUNTS_SQL),
+    "dq_null_rates": (jobs.dq_null_rates_job, quality.DQ_NULL_RATES_SQL),
+    "dq_event_mix": (jobs.dq_event_mix_job, quality.DQ_EVENT_MIX_SQL),
+    "dq_recency": (jobs.dq_recency_job, quality.DQ_RECENCY_SQL),
+    "dim_key_duplicates": (jobs.dim_key_duplicates_job, quality.DIM_KEY_DUPLICATES_SQL),
+    "orders_items_check": (jobs.orders_items_check_job, quality.ORDERS_ITEMS_CHECK_SQL),
+    "dedupe_events": (jobs.dedupe_events_job, dimensions.DEDUPE_EVENTS_SQL),
 }
 
 
+def _stored(job, name):
+    """Run a storing job against a fresh target folder."""
+    import tempfile
+
+    def run(spark, root):
+        target = tempfile.mkdtemp(prefix=f"shoplens-{name}-")
+        return job(spark, root, target=target + "/t")
+    return run
+
+
+CASES.update({
+    "dq_results": (_stored(jobs.dq_results_job, "dq"), quality.DQ_RESULTS_SQL),
+    "publish_fact_events": (_stored(jobs.publish_fact_events_job, "fe"), "SELECT * FROM fact_events"),
+    "write_fact_orders": (_stored(jobs.write_fact_orders_job, "fo"), "SELECT * FROM fact_orders"),
+    "upsert_products": (_stored(jobs.upsert_products_job, "up"), dimensions.UPSERT_PRODUCTS_SQL),
+    "upsert_users": (_stored(jobs.upsert_users_job, "uu"), dimensions.UPSERT_USERS_SQL),
+    "backfill_products": (_stored(jobs.backfill_products_job, "bp"),
+                          dimensions.BACKFILL_PRODUCTS_SQL),
+    "backfill_users": (_stored(jobs.backfill_users_job, "bu"), dimensions.BACKFILL_USERS_SQL),
+})
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, scale):
