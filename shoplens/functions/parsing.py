@@ -41,98 +41,102 @@ EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d
 _JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
-def _field(v: Column, name: str) -> Column:
-    """The field as a variant: SQL NULL when absent, a variant null when JSON null."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+FIELDS = ["event_id"] + STRING_FIELDS + ["event_ts", "quantity", "price", "attributes"]
 
 
-def _kind(value: Column) -> Column:
-    """Type name of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, ..."""
-    return F.schema_of_variant(value)
+def _present(f: Column) -> Column:
+    """The key exists and is not JSON null."""
+    return f.isNotNull() & ~F.is_variant_null(f)
 
 
-def parse_columns(payload: Column) -> dict[str, Column]:
-    """All parsed fact columns plus ``_reason`` (NULL when the message parses)."""
-    text = F.try_validate_utf8(payload.cast("string"))
-    body = F.regexp_replace(text, _JSON_SPACE, "")
-    v = F.try_parse_json(text)
-    is_object = F.startswith(_kind(v), F.lit("OBJECT")) & F.endswith(body, F.lit("}"))
+def _kind(name: str) -> Column:
+    return F.col(f"_k_{name}")
+
+
+def _value(name: str) -> Column:
+    return F.col(f"_f_{name}")
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Messages with every parsed fact column and ``_reason`` (NULL when it parses).
+
+    The work is staged in successive projections (text, variant, fields,
+    field types, typed values) so that each value is computed once per row:
+    Spark keeps projections apart when merging them would repeat a
+    non-trivial expression.
+    """
+    keep = ["message_id", "publish_ts", "payload"]
+    text = messages.select(*keep, F.try_validate_utf8(F.col("payload").cast("string"))
+                           .alias("_text"))
+    body = F.regexp_replace(F.col("_text"), _JSON_SPACE, "")
+    # The variant comes out of a one-element generator: a later filter on the
+    # parse result (such as routing rejects) cannot then be rewritten into an
+    # expression that repeats the JSON parse, so each payload is parsed once.
+    parsed = text.select(*keep, "_text",
+                         F.explode(F.array(F.try_parse_json(F.col("_text")))).alias("_v"),
+                         (F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}")))
+                         .alias("_braced"))
+    fields = parsed.select(*keep, "_text", "_v", "_braced",
+                           *[F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}")
+                             for n in FIELDS])
+    kinds = fields.select("*", *[F.schema_of_variant(_value(n)).alias(f"_k_{n}")
+                                 for n in FIELDS if n != "attributes"])
 
     failures: list[Column] = []
     out: dict[str, Column] = {}
 
-    def present(fv: Column) -> Column:
-        return fv.isNotNull() & ~F.is_variant_null(fv)
-
-    # event_id
-    eid = _field(v, "event_id")
-    eid_kind = _kind(eid)
+    # event_id: a non-empty string is kept; absent, null, "", 0 or false get a UUID.
+    eid, eid_kind = _value("event_id"), _kind("event_id")
     eid_text = F.try_variant_get(eid, "$", "string")
-    falsy = (~present(eid)
+    falsy = (~_present(eid)
              | ((eid_kind == "STRING") & (eid_text == ""))
              | ((eid_kind == "BOOLEAN") & ~F.try_variant_get(eid, "$", "boolean"))
-             | (eid_kind.isin("BIGINT", "DOUBLE") | F.startswith(eid_kind, F.lit("DECIMAL")))
-             & (F.try_variant_get(eid, "$", "double") == 0))
-    eid_ok = falsy | (eid_kind == "STRING")
-    failures.append(F.when(~eid_ok, F.lit("event_id is not a string")))
+             | ((eid_kind.isin("BIGINT", "DOUBLE") | F.startswith(eid_kind, F.lit("DECIMAL")))
+                & (F.try_variant_get(eid, "$", "double") == 0)))
+    failures.append(F.when(~(falsy | (eid_kind == "STRING")), F.lit("event_id is not a string")))
     out["event_id"] = F.when(falsy, F.uuid()).otherwise(eid_text)
 
     for name in STRING_FIELDS:
-        fv = _field(v, name)
-        ok = ~present(fv) | (_kind(fv) == "STRING")
+        ok = ~_present(_value(name)) | (_kind(name) == "STRING")
         failures.append(F.when(~ok, F.lit(f"{name} is not a string")))
-        out[name] = F.try_variant_get(fv, "$", "string")
+        out[name] = F.try_variant_get(_value(name), "$", "string")
 
-    # event_ts and event_date
-    ts = _field(v, "event_ts")
+    ts, ts_kind = _value("event_ts"), _kind("event_ts")
     ts_text = F.try_variant_get(ts, "$", "string")
-    ts_form = (_kind(ts) == "STRING") & ts_text.rlike(EVENT_TS_PATTERN)
+    ts_form = (ts_kind == "STRING") & ts_text.rlike(EVENT_TS_PATTERN)
     ts_value = ts_text.try_cast("timestamp")
     day = F.substring(ts_text, 1, 10).try_cast("date")
-    ts_ok = ~present(ts) | (ts_form & ts_value.isNotNull() & day.isNotNull())
+    ts_ok = ~_present(ts) | (ts_form & ts_value.isNotNull() & day.isNotNull())
     failures.append(F.when(~ts_ok, F.lit("event_ts is not an ISO-8601 time with a zone")))
     out["event_ts"] = F.when(ts_form, ts_value)
     out["event_date"] = F.when(ts_form, day)
 
-    # quantity
-    qty = _field(v, "quantity")
-    qty_ok = ~present(qty) | (_kind(qty) == "BIGINT")
+    qty = _value("quantity")
+    qty_ok = ~_present(qty) | (_kind("quantity") == "BIGINT")
     failures.append(F.when(~qty_ok, F.lit("quantity is not an integer")))
     out["quantity"] = F.when(qty.isNull(), F.lit(1).cast("bigint")).otherwise(
         F.try_variant_get(qty, "$", "bigint"))
 
-    # price
-    price = _field(v, "price")
-    price_kind = _kind(price)
+    price, price_kind = _value("price"), _kind("price")
     price_value = F.try_variant_get(price, "$", "decimal(38,9)")
     scale = F.regexp_extract(price_kind, r"^DECIMAL\(\d+,(\d+)\)$", 1)
     exact = ((price_kind == "BIGINT")
              | (F.startswith(price_kind, F.lit("DECIMAL")) & (scale.try_cast("int") <= 9))
              | ((price_kind == "DOUBLE")
                 & (price_value.cast("double") == F.try_variant_get(price, "$", "double"))))
-    price_ok = ~present(price) | (exact & price_value.isNotNull())
+    price_ok = ~_present(price) | (exact & price_value.isNotNull())
     failures.append(F.when(~price_ok, F.lit("price is not a number with at most 9 decimals")))
     out["price"] = price_value
 
-    # attributes
-    attrs = _field(v, "attributes")
+    attrs = _value("attributes")
     out["attributes"] = F.when(attrs.isNull(), F.lit("{}")).otherwise(F.to_json(attrs))
 
     field_reason = F.concat_ws("; ", *failures)
-    reason = (F.when(text.isNull(), F.lit("payload is not valid UTF-8"))
-              .when(v.isNull(), F.lit("payload is not valid JSON or repeats a key"))
-              .when(~is_object, F.lit("payload is not a single JSON object"))
+    reason = (F.when(F.col("_text").isNull(), F.lit("payload is not valid UTF-8"))
+              .when(F.col("_v").isNull(), F.lit("payload is not valid JSON or repeats a key"))
+              .when(~F.col("_braced"), F.lit("payload is not a single JSON object"))
               .when(field_reason != "", field_reason))
-    out["_reason"] = reason
-    return out
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Messages with every parsed fact column and ``_reason`` (NULL when it parses)."""
-    cols = parse_columns(F.col("payload"))
-    return messages.select("message_id", "publish_ts", "payload",
-                           *[cols[c].alias(c) for c in FACT_COLUMNS],
-                           cols["_reason"].alias("_reason"))
+    return kinds.select(*keep, *[out[c].alias(c) for c in FACT_COLUMNS], reason.alias("_reason"))
 
 
 def parsed_events(parsed: DataFrame, keep_message_id: bool = False) -> DataFrame:

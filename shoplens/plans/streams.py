@@ -29,9 +29,14 @@ def _run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
     return stored_path(spark, posixpath.join("streams", f"{name}_{suffix}")), suffix
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def parse_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Batch parse of every stored message."""
-    return parsing.parse_events(read_table(spark, root, "event_messages"))
+    messages = read_table(spark, root, "event_messages")
+    return parsing.parse_events(ingest.spread(messages, _parallelism(spark)))
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +51,11 @@ def ingest_events_job(spark: SparkSession, root: str) -> DataFrame:
                          ["event_date"])
     ingest.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{folder}/rejects", [])
     messages = _messages(spark, root)
-    queries = [ingest.start_event_ingest(messages, events, f"{folder}/_checkpoint_events", DRAIN),
-               ingest.start_reject_sink(messages, rejects, f"{folder}/_checkpoint_rejects", DRAIN)]
+    n = _parallelism(spark)
+    queries = [ingest.start_event_ingest(messages, events, f"{folder}/_checkpoint_events", DRAIN,
+                                         parse_partitions=n),
+               ingest.start_reject_sink(messages, rejects, f"{folder}/_checkpoint_rejects", DRAIN,
+                                        parse_partitions=n)]
     for q in queries:
         q.awaitTermination()
     return spark.table(events).select(*schemas.FACT_EVENTS.fieldNames())
@@ -59,7 +67,7 @@ def quarantine_messages_job(spark: SparkSession, root: str) -> DataFrame:
     rejects = f"rejected_messages_{suffix}"
     ingest.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{folder}/rejects", [])
     ingest.start_reject_sink(_messages(spark, root), rejects, f"{folder}/_checkpoint",
-                             DRAIN).awaitTermination()
+                             DRAIN, parse_partitions=_parallelism(spark)).awaitTermination()
     return spark.table(rejects).select(*schemas.REJECTED_MESSAGES.fieldNames())
 
 

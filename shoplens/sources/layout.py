@@ -10,8 +10,8 @@ from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import read_stored, replace_table
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                    num_partitions: int | None = None) -> None:
+def write_clustered(df: DataFrame, path: str, partition_col: str,
+                    cluster_cols: list[str]) -> None:
     """Replace the table at ``path``, partitioned by ``partition_col`` and sorted by
     ``cluster_cols`` inside each date.
 
@@ -20,10 +20,7 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
     Parquet min/max statistics skip row groups on the cluster keys.  Rows with
     a NULL partition value go to the default NULL partition and are kept.
     """
-    keys = [partition_col] + cluster_cols
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartitionByRange(n, *keys)
-    replace_table(clustered, path, partition_by=[partition_col], sort_by=cluster_cols)
+    replace_table(df, path, partition_by=[partition_col], sort_by=cluster_cols)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -28,17 +28,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def cluster_for_write(df: DataFrame, partition_by: list[str] | None,
+                      sort_by: list[str] | None) -> DataFrame:
+    """Arrange rows so each task writes a contiguous key range, sorted.
+
+    Partitioned tables are range-partitioned on (partition columns, sort
+    keys): a task then writes only a few partition folders, so the file
+    count stays near the number of partitions instead of tasks x partitions,
+    and one very large partition value is still split over several tasks by
+    the sort keys.  Rows are sorted inside each file so Parquet min/max
+    statistics let readers skip row groups on the sort keys.
+    """
+    keys = (partition_by or []) + (sort_by or [])
+    if partition_by:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *keys)
+    if keys:
+        df = df.sortWithinPartitions(*keys)
+    return df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   sort_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path`` with ``df``.
 
     The overwrite is static: partitions that the new result lacks disappear,
-    so a rolling table loses its expired dates.  ``sort_by`` orders rows inside
-    each output file so Parquet min/max statistics let readers skip row groups
-    on those keys.
+    so a rolling table loses its expired dates.
     """
-    if sort_by:
-        df = df.sortWithinPartitions(*((partition_by or []) + sort_by))
+    df = cluster_for_write(df, partition_by, sort_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,13 +64,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cluster_for_write(df, partition_by, None).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the table at ``path`` without touching earlier rows."""
-    writer = df.write.mode("append")
+    writer = cluster_for_write(df, partition_by, None).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -65,6 +65,15 @@ def message_stream(spark: SparkSession, source: str,
     return reader.parquet(exact_pattern(source))
 
 
+def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread messages round-robin over ``partitions`` tasks before the CPU-heavy parse.
+
+    A micro-batch made of a few large files would otherwise parse in as many
+    tasks as it has files; the shuffle moves only the raw payloads.
+    """
+    return messages.repartition(partitions) if partitions else messages
+
+
 def declare_table(spark: SparkSession, name: str, schema: StructType, location: str,
                   partition_by: list[str]) -> None:
     """Declare a Parquet table (the DDL step, run once before ingest)."""
@@ -85,30 +94,48 @@ def require_table(spark: SparkSession, name: str, schema: StructType) -> None:
         raise ValueError(f"table {name} has columns {have}, expected {want}")
 
 
+# Tasks that write one event date of a micro-batch: the current date holds most
+# rows of a live batch, so it is spread over several writers.
+WRITERS_PER_DATE = 8
+
+
+def by_date(events: DataFrame, writers_per_date: int = WRITERS_PER_DATE) -> DataFrame:
+    """Group a micro-batch's rows by event_date before the partitioned write.
+
+    Each date is written by at most ``writers_per_date`` tasks instead of by
+    every task, which keeps the number of files per batch near the number of
+    dates it touches.
+    """
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(writers_per_date))
+    return events.repartition("event_date", salt)
+
+
 def _write(df: DataFrame, checkpoint: str, trigger: dict | None):
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
 
 
 def start_event_ingest(messages: DataFrame, table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       parse_partitions: int | None = None) -> StreamingQuery:
     """Parse a message stream and append the rows that parse to fact table ``table``.
 
     Late events are kept whatever their age: there is no watermark.
     """
     spark = messages.sparkSession
     require_table(spark, table, FACT_EVENTS)
-    events = parsing.parse_events(messages)
+    events = by_date(parsing.parse_events(spread(messages, parse_partitions)))
     return (_write(events, checkpoint, trigger).partitionBy("event_date")
             .queryName(f"ingest_{table}").toTable(table))
 
 
 def start_reject_sink(messages: DataFrame, table: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      parse_partitions: int | None = None) -> StreamingQuery:
     """Write messages that fail to parse, with their reason, to ``table``."""
     spark = messages.sparkSession
     require_table(spark, table, REJECTED_MESSAGES)
-    rejects = parsing.quarantine_messages(messages)
+    rejects = parsing.quarantine_messages(spread(messages, parse_partitions))
     return _write(rejects, checkpoint, trigger).queryName(f"rejects_{table}").toTable(table)
 
 
@@ -127,7 +154,7 @@ def start_deduplicated_ingest(messages: DataFrame, table: str, checkpoint: str,
     spark = messages.sparkSession
     require_table(spark, table, DEDUPLICATED_EVENTS)
     unique = messages.dropDuplicates(["message_id"])
-    events = parsing.parsed_events(parsing.parse_messages(unique), keep_message_id=True)
+    events = by_date(parsing.parsed_events(parsing.parse_messages(unique), keep_message_id=True))
     return (_write(events, checkpoint, trigger).partitionBy("event_date")
             .queryName(f"ingest_dedup_{table}").toTable(table))
 
