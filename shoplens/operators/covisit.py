@@ -18,8 +18,10 @@ Plan, built for sessions of any length:
    join keys instead of landing in one task, and adaptive execution splits
    any join partition that is still skewed.
 3. A residual condition keeps strictly ordered pairs inside the band; a pair
-   of distinct groups contributes ``n_a * n_b`` pairs and a group with itself
-   ``n * (n - 1) / 2`` (copies of one event are 0 minutes apart).
+   of distinct groups contributes ``n_a * n_b`` pairs and a group meeting
+   itself in its own bucket ``n * (n - 1) / 2`` (copies of one event are
+   0 minutes apart).  Both join sides are the same grouped rows, so Spark
+   computes them once and reuses the exchange.
 4. Pair counts are summed per product pair with a map-side partial
    aggregate, then filtered by ``min_count``.
 """
@@ -53,8 +55,8 @@ def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTE
     """(product_a, product_b, pairs) for every in-band ordered pair of ``events``.
 
     ``events`` are the rows to pair (already windowed).  Rows without a session
-    or an event time pair with nothing.  The result holds one row per product
-    pair and join partition; sum it by product pair for the graph.
+    or an event time pair with nothing.  The result holds one row per joined
+    pair of event groups; sum it by product pair for the graph.
     """
     band_us = (max_minutes + 1) * _MICROS_PER_MINUTE
     groups = (events
@@ -63,7 +65,7 @@ def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTE
               .agg(F.count(F.lit(1)).alias("n"))
               .withColumn("us", F.unix_micros("event_ts"))
               .withColumn("bucket", F.floor(F.col("us") / F.lit(band_us))))
-    left = (groups.select(F.col("session_id"),
+    left = (groups.select(F.col("session_id"), F.col("bucket").alias("a_bucket"),
                           F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
                           F.col("event_ts").alias("a_ts"), F.col("us").alias("a_us"),
                           F.col("event_id").alias("a_eid"), F.col("product_id").alias("a_pid"),
@@ -74,16 +76,15 @@ def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTE
                           F.col("n").alias("b_n"))
     ordered = _ordered_before(F.col("a_ts"), F.col("a_eid"), F.col("a_pid"),
                               F.col("b_ts"), F.col("b_eid"), F.col("b_pid"))
+    # A group meets itself in its own bucket: its n copies form n * (n - 1) / 2 pairs.
+    same = ((F.col("a_bucket") == F.col("bucket")) & (F.col("a_ts") == F.col("b_ts"))
+            & (F.col("a_eid") == F.col("b_eid")) & F.col("a_pid").eqNullSafe(F.col("b_pid")))
     in_band = (F.col("b_us") - F.col("a_us")) < F.lit(band_us)
-    cross = (left.join(right, on=["session_id", "bucket"], how="inner")
-             .where(ordered & in_band)
-             .select(F.col("a_pid").alias("product_a"), F.col("b_pid").alias("product_b"),
-                     (F.col("a_n") * F.col("b_n")).alias("pairs")))
-    within = (groups.where(F.col("n") > 1)
-              .select(F.col("product_id").alias("product_a"),
-                      F.col("product_id").alias("product_b"),
-                      F.expr("(n * (n - 1)) div 2").cast("bigint").alias("pairs")))
-    return cross.unionByName(within)
+    pairs = F.when(same, F.expr("(a_n * (a_n - 1)) div 2")).otherwise(F.col("a_n") * F.col("b_n"))
+    return (left.join(right, on=["session_id", "bucket"], how="inner")
+            .where((ordered & in_band) | (same & (F.col("a_n") > 1)))
+            .select(F.col("a_pid").alias("product_a"), F.col("b_pid").alias("product_b"),
+                    pairs.cast("bigint").alias("pairs")))
 
 
 def co_visitation(events: DataFrame, as_of: str | dt.date, days: int = DEFAULT_WINDOW_DAYS,

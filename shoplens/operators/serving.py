@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import blend_score
 from shoplens.operators.ranking import (
     DEFAULT_TOP_K,
+    category_prior,
     fallback_order,
     global_rank,
     top_k,
@@ -113,7 +114,8 @@ def recommend(users: DataFrame, model_top: DataFrame, popularity: DataFrame,
 
 
 def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataFrame,
-                      alpha: float = DEFAULT_ALPHA, k: int = DEFAULT_TOP_K) -> DataFrame:
+                      alpha: float = DEFAULT_ALPHA, k: int = DEFAULT_TOP_K,
+                      category_weight: float = 0.0) -> DataFrame:
     """Blend the model's best candidates with normalized popularity, top-k per user.
 
     ``candidates`` are each scorable user's best ``CANDIDATE_FACTOR * k``
@@ -123,6 +125,11 @@ def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataF
     candidates get the popularity list ordered by pop_score, purchases and
     revenue, with predicted_rating 0.0 and blended_score = pop_score (source
     'popular').  An item outside the candidate pool cannot be recommended.
+
+    ``category_weight`` adds ``category_weight * prior`` to the blended score,
+    where ``prior`` is the candidate category's views relative to the most
+    viewed category (see :func:`shoplens.operators.ranking.category_prior`);
+    the default 0 leaves the blend unchanged.
     """
     requested = _requested(users)
     pop = popularity_scores(popularity)
@@ -130,10 +137,17 @@ def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataF
             .join(requested, "user_id", "left_semi")
             .select("user_id", "product_id",
                     F.col("predicted_rating").cast("double").alias("predicted_rating")))
-    scored = (pool.join(pop.select("product_id", "pop_score"), "product_id", "left")
+    scored = (pool.join(pop.select("product_id", "pop_score", "category"), "product_id", "left")
               .withColumn("pop_score", F.coalesce(F.col("pop_score"), F.lit(0.0)))
               .withColumn("blended_score",
                           blend_score(F.col("predicted_rating"), F.col("pop_score"), alpha)))
+    if category_weight:
+        priors = category_prior(popularity).select("category", "prior")
+        scored = (scored.join(priors, scored["category"].eqNullSafe(priors["category"]), "left")
+                  .drop(priors["category"])
+                  .withColumn("blended_score", F.col("blended_score")
+                              + F.lit(float(category_weight)) * F.coalesce(F.col("prior"),
+                                                                          F.lit(0.0))))
     mf = (top_k_per_key(scored, ["user_id"],
                         [F.col("blended_score").desc(), F.col("product_id").asc()], k)
           .select("user_id", "rank", "product_id", "predicted_rating", "pop_score",

@@ -31,6 +31,20 @@ def stored_path(spark: SparkSession, name: str) -> str:
     return posixpath.join(warehouse_dir(spark), "shoplens", name)
 
 
+def register_views(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> list[str]:
+    """Name the stored tables and the rating view as temporary views for SQL users.
+
+    The rating view ``v_interactions_for_ml`` is evaluated when read, like the
+    other views; nothing is stored.
+    """
+    names = list(schemas.TABLE_SCHEMAS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    features.interaction_ratings(read_table(spark, root, "fact_events"), as_of) \
+        .createOrReplaceTempView("v_interactions_for_ml")
+    return names + ["v_interactions_for_ml"]
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fact_events")
 

@@ -37,11 +37,18 @@ def trained_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> mf.MFM
 
 
 def train_mf_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                 target: str | None = None) -> DataFrame:
+                 target: str | None = None, purchases_only: bool = False) -> DataFrame:
     """Fit on all 30-day ratings, store the model under one name (replacing the previous
-    one) and return the stored model's factors as (kind, id, factors) rows."""
+    one) and return the stored model's factors as (kind, id, factors) rows.
+
+    ``purchases_only`` trains on the purchase ratings alone instead.
+    """
     target = target or stored_path(spark, "models/mf_recommender")
-    trained_model(spark, root, as_of).save(target)
+    if purchases_only:
+        events = read_table(spark, root, "fact_events")
+        mf.fit(features.purchase_ratings(events, as_of)).save(target)
+    else:
+        trained_model(spark, root, as_of).save(target)
     return mf.model_rows(mf.MFModel.load(spark, target))
 
 

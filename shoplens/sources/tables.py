@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import TABLE_SCHEMAS
 
@@ -19,6 +20,17 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast and reorder ``df`` to the declared schema of table ``name``.
+
+    Columns are matched by name; a missing column fails, and under ANSI mode
+    so does a value that does not fit its declared type, instead of being
+    written silently.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in TABLE_SCHEMAS[name].fields])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema."""
     reader = spark.read

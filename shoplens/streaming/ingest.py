@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions import parsing
 from shoplens.functions.columns import ADD_TO_CART, PURCHASE, VIEW, is_type, revenue_sum
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources.layout import table_exists
+from shoplens.sources.layout import declare_table, require_table, table_exists
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from shoplens.sources.schemas import EVENT_MESSAGES, FACT_EVENTS, REJECTED_MESSAGES
@@ -74,26 +74,6 @@ def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
     return messages.repartition(partitions) if partitions else messages
 
 
-def declare_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                  partition_by: list[str]) -> None:
-    """Declare a Parquet table (the DDL step, run once before ingest)."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = ", ".join(f"`{c}`" for c in partition_by)
-    partitioning = f"PARTITIONED BY ({parts}) " if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-              f"{partitioning}LOCATION '{location}'")
-
-
-def require_table(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Fail unless table ``name`` exists with exactly ``schema``'s columns and types."""
-    if not spark.catalog.tableExists(name):
-        raise ValueError(f"table {name} does not exist; declare it before ingesting")
-    have = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
-    want = [(f.name, f.dataType) for f in schema.fields]
-    if sorted(have, key=str) != sorted(want, key=str):
-        raise ValueError(f"table {name} has columns {have}, expected {want}")
-
-
 # Tasks that write one event date of a micro-batch: the current date holds most
 # rows of a live batch, so it is spread over several writers.
 WRITERS_PER_DATE = 8

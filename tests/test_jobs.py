@@ -66,3 +66,43 @@ def test_nightly_refresh_writes_every_table(spark, scratch_dir):
                             "product_popularity", "co_visitation", "interaction_ratings",
                             "mf_recommender"}
     assert summary["user_daily_activity"] > 0 and summary["mf_recommender"] > 0
+
+
+def test_views_answer_sql(spark):
+    root = data_root("sf0.001")
+    names = jobs.register_views(spark, root)
+    assert "v_interactions_for_ml" in names
+    got = spark.sql("SELECT count(*) FROM v_interactions_for_ml").first()[0]
+    assert got == jobs.interaction_ratings_job(spark, root).count()
+
+
+def test_conform_casts_to_declared_schema(spark):
+    from shoplens.sources.tables import conform
+
+    # A made-up order line with loosely typed values.
+    df = spark.createDataFrame([("1.5", "o1", 2, "p1", "BRL")],
+                               "unit_price string, order_id string, quantity int, "
+                               "product_id string, currency string")
+    out = conform(df, "fact_order_items")
+    assert out.columns == ["order_id", "product_id", "quantity", "unit_price", "currency"]
+    assert str(out.schema["unit_price"].dataType) == "DecimalType(38,9)"
+
+
+def test_category_term_in_blend(spark):
+    from shoplens.operators import ranking, serving
+
+    root = data_root("sf0.01")
+    events = spark.read.parquet(f"{root}/fact_events.parquet")
+    products = spark.read.parquet(f"{root}/dim_products.parquet")
+    users = spark.read.parquet(f"{root}/dim_users.parquet")
+    pop = features.product_popularity(events, products, "2025-11-30")
+    pool = serving.rated_mean_candidates(features.interaction_ratings(events, "2025-11-30"), 30)
+    base = serving.recommend_blended(users, pool, pop)
+    zero = serving.recommend_blended(users, pool, pop, category_weight=0.0)
+    assert sorted(map(tuple, base.collect()), key=repr) == sorted(map(tuple, zero.collect()), key=repr)
+    boosted = serving.recommend_blended(users, pool, pop, category_weight=0.5)
+    priors = {r.category: r.prior for r in ranking.category_prior(pop).collect()}
+    category = {r.product_id: r.category for r in pop.collect()}
+    for r in boosted.where("source = 'mf'").limit(200).collect():
+        want = 0.7 * r.predicted_rating + 0.3 * r.pop_score + 0.5 * (priors.get(category.get(r.product_id)) or 0.0)
+        assert r.blended_score == pytest.approx(want)
