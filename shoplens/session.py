@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every shoplens job expects: UTC session clock (event dates are
 # computed from UTC instants), adaptive execution with skew-join splitting
-# (one user or session can hold a large share of all events) and no web UI.
+# (one user or session can hold a large share of all events), streaming state
+# in RocksDB (the seen message IDs and live totals grow with the data and
+# must not live on the JVM heap) and no web UI.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
