@@ -36,19 +36,21 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column] | None, rank_col: str = "rank") -> DataFrame:
     """Number all rows of ``df`` from 1 in ``order`` without gathering them in one task.
 
     The rows are range-partitioned and sorted by ``order``; each row's position
     inside its partition comes from ``monotonically_increasing_id`` and each
     partition's offset from a running total of the partition sizes (one row
-    per partition).  The sorted rows are checkpointed first, so both passes
-    see the same partitioning.  ``order`` must be total for a repeatable rank.
+    per partition).  The placed rows are checkpointed first, so both passes
+    see the same partitioning.  ``order`` must be total for a repeatable rank;
+    without an order the rows are numbered densely as they lie, with no sort.
     """
     from shoplens.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    placed = (df.orderBy(*order)
+    arranged = df.orderBy(*order) if order else df
+    placed = (arranged
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
