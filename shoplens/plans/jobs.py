@@ -17,7 +17,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import covisit, dimensions, features, quality, ranking, serving
+from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
 from shoplens.session import ensure_checkpoint_dir, warehouse_dir
 from shoplens.sources import layout, schemas
 from shoplens.sources.tables import append_table, read_stored, read_table, replace_table
@@ -129,6 +129,16 @@ def daily_active_users_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return features.daily_active_users_approx(_events(spark, root))
 
 
+def session_funnel_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily session conversion from view to cart add to purchase."""
+    return funnels.session_funnel(_events(spark, root), as_of)
+
+
+def user_category_affinity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's 30-day views and purchases per category, with the category's share."""
+    return funnels.user_category_affinity(_events(spark, root), _products(spark, root), as_of)
+
+
 # -- popularity lists -----------------------------------------------------------
 
 def top_popular_products_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

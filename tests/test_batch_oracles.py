@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import covisit, dimensions, features, quality, ranking, serving
+from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
 from shoplens.plans import jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -36,6 +36,9 @@ CASES = {
     "dim_key_duplicates": (jobs.dim_key_duplicates_job, quality.DIM_KEY_DUPLICATES_SQL),
     "orders_items_check": (jobs.orders_items_check_job, quality.ORDERS_ITEMS_CHECK_SQL),
     "dedupe_events": (jobs.dedupe_events_job, dimensions.DEDUPE_EVENTS_SQL),
+    "session_funnel": (jobs.session_funnel_job, funnels.SESSION_FUNNEL_SQL),
+    "user_category_affinity": (jobs.user_category_affinity_job,
+                               funnels.USER_CATEGORY_AFFINITY_SQL),
 }
 
 
