@@ -35,7 +35,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import DEFAULT_WINDOW_DAYS
 from shoplens.operators.features import window_events
-from shoplens.operators.ranking import DEFAULT_TOP_K, fallback_order, top_k, top_k_per_key
+from shoplens.operators.ranking import (
+    DEFAULT_TOP_K,
+    TOP_POPULAR_PRODUCTS_SQL,
+    fallback_order,
+    top_k,
+    top_k_per_key,
+)
 
 DEFAULT_MAX_MINUTES = 30
 DEFAULT_MIN_COUNT = 2
@@ -166,16 +172,10 @@ QUALIFY rank <= 10
 """
 
 
-def _top_popular() -> str:
-    from shoplens.operators.ranking import TOP_POPULAR_PRODUCTS_SQL
-
-    return TOP_POPULAR_PRODUCTS_SQL
-
-
 SIMILAR_ITEMS_WITH_FALLBACK_SQL = f"""
 WITH si AS ({SIMILAR_ITEMS_SQL}),
 cat AS (SELECT DISTINCT product_id FROM dim_products),
-pop AS ({_top_popular()})
+pop AS ({TOP_POPULAR_PRODUCTS_SQL})
 SELECT c.product_id, si.rank, si.similar_product, si.co_occurrences, 'covisit' AS source
 FROM cat c JOIN si ON c.product_id = si.product_id
 UNION ALL

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import model as mf
+from shoplens.operators.features import INTERACTION_RATINGS_SQL
 from shoplens.operators.ranking import top_k
 
 # One rating in HOLDOUT_MODULUS is held out.
@@ -89,17 +90,11 @@ def evaluate_ranking(split: DataFrame, model: mf.MFModel, k: int = 10) -> DataFr
 # -- SQL statements of the fixed parts, for checking the jobs -----------------
 # DuckDB SQL for the default snapshot 2025-11-30.
 
-def _ratings_sql() -> str:
-    from shoplens.operators.features import INTERACTION_RATINGS_SQL
-
-    return INTERACTION_RATINGS_SQL
-
-
 HOLDOUT_SPLIT_SQL = f"""
 SELECT user_id, product_id, rating,
        CAST(('0x' || substr(md5(user_id || '|' || product_id), 1, 8)) AS UBIGINT) % 10 = 0
          AS is_holdout
-FROM ({_ratings_sql()}) r
+FROM ({INTERACTION_RATINGS_SQL}) r
 """
 
 # scored, unscored and baseline_rmse (the model's own rmse is learned).

@@ -18,8 +18,7 @@ EVENT_KEY_COLUMNS = ["event_id", "user_id", "session_id", "product_id", "event_t
 
 
 def _check_time(check_time: str | dt.datetime):
-    if isinstance(check_time, dt.datetime):
-        return F.lit(check_time).cast("timestamp")
+    """The check time as a timestamp literal (a naive datetime is read as UTC)."""
     return F.lit(check_time).cast("timestamp")
 
 

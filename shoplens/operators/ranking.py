@@ -15,7 +15,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.features import product_popularity
+from shoplens.operators.features import (
+    PRODUCT_POPULARITY_SQL,
+    USER_PRODUCT_INTERACTIONS_SQL,
+    popularity_sql,
+    product_popularity,
+)
 
 DEFAULT_TOP_K = 10
 
@@ -129,8 +134,6 @@ FALLBACK_ORDER_SQL = ("views DESC NULLS LAST, purchases DESC NULLS LAST, revenue
 
 def top_popular_sql(cutoff: str = "2025-10-31") -> str:
     """First ten popularity rows in fallback order, for window events from ``cutoff``."""
-    from shoplens.operators.features import popularity_sql
-
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY {FALLBACK_ORDER_SQL}) AS INTEGER) AS rank,
        product_id, category, views, purchases, revenue
@@ -144,40 +147,28 @@ TOP_POPULAR_PRODUCTS_SQL = top_popular_sql()
 TRENDING_PRODUCTS_SQL = top_popular_sql("2025-11-23")
 
 
-def _popularity() -> str:
-    from shoplens.operators.features import PRODUCT_POPULARITY_SQL
-
-    return PRODUCT_POPULARITY_SQL
-
-
 TOP_PER_CATEGORY_SQL = f"""
 SELECT CAST(row_number() OVER (PARTITION BY category ORDER BY {FALLBACK_ORDER_SQL}) AS INTEGER)
          AS rank,
        product_id, category, views, purchases, revenue
-FROM ({_popularity()}) pop
+FROM ({PRODUCT_POPULARITY_SQL}) pop
 WHERE category IS NOT NULL
 QUALIFY rank <= 10
 """
 
 CATEGORY_PRIOR_SQL = f"""
 WITH c AS (SELECT category, CAST(sum(views) AS BIGINT) AS views
-           FROM ({_popularity()}) pop GROUP BY category)
+           FROM ({PRODUCT_POPULARITY_SQL}) pop GROUP BY category)
 SELECT category, views, views::DOUBLE / NULLIF(max(views) OVER (), 0)::DOUBLE AS prior FROM c
 """
 
 
-def _interactions() -> str:
-    from shoplens.operators.features import USER_PRODUCT_INTERACTIONS_SQL
-
-    return USER_PRODUCT_INTERACTIONS_SQL
-
-
 TOP_PRODUCTS_PER_USER_SQL = f"""
 SELECT user_id,
        CAST(row_number() OVER (PARTITION BY user_id ORDER BY interactions DESC,
                                last_event_ts DESC NULLS LAST, product_id ASC) AS INTEGER) AS rank,
        product_id, interactions, last_event_ts
-FROM ({_interactions()}) i
+FROM ({USER_PRODUCT_INTERACTIONS_SQL}) i
 WHERE user_id IS NOT NULL AND product_id IS NOT NULL
 QUALIFY rank <= 10
 """

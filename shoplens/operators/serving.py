@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import blend_score
+from shoplens.operators.features import INTERACTION_RATINGS_SQL, PRODUCT_POPULARITY_SQL
 from shoplens.operators.ranking import (
     DEFAULT_TOP_K,
+    FALLBACK_ORDER_SQL,
     category_prior,
     fallback_order,
     global_rank,
@@ -175,8 +177,6 @@ def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataF
 # users x products score table directly, which is fine at checking scale.
 
 def _rated_mean_scores_sql() -> str:
-    from shoplens.operators.features import INTERACTION_RATINGS_SQL
-
     return f"""
 r AS ({INTERACTION_RATINGS_SQL}),
 im AS (SELECT product_id, avg(rating) AS item_mean FROM r GROUP BY product_id),
@@ -189,26 +189,14 @@ sc AS (SELECT ru.user_id, im.product_id,
 req AS (SELECT DISTINCT user_id FROM dim_users WHERE user_id IS NOT NULL)"""
 
 
-def _popularity_sql() -> str:
-    from shoplens.operators.features import PRODUCT_POPULARITY_SQL
-
-    return PRODUCT_POPULARITY_SQL
-
-
-def _fallback_order_sql() -> str:
-    from shoplens.operators.ranking import FALLBACK_ORDER_SQL
-
-    return FALLBACK_ORDER_SQL
-
-
 RECOMMEND_SQL = f"""
 WITH {_rated_mean_scores_sql()},
 top AS (SELECT *, row_number() OVER (PARTITION BY user_id
                                      ORDER BY predicted_rating DESC, product_id) AS rn
         FROM sc QUALIFY rn <= 10),
-pop AS (SELECT CAST(row_number() OVER (ORDER BY {_fallback_order_sql()}) AS INTEGER) AS rank,
+pop AS (SELECT CAST(row_number() OVER (ORDER BY {FALLBACK_ORDER_SQL}) AS INTEGER) AS rank,
                product_id
-        FROM ({_popularity_sql()}) p QUALIFY rank <= 10)
+        FROM ({PRODUCT_POPULARITY_SQL}) p QUALIFY rank <= 10)
 SELECT req.user_id, CAST(top.rn AS INTEGER) AS rank, top.product_id,
        top.predicted_rating, 'mf' AS source
 FROM req JOIN top ON req.user_id = top.user_id
@@ -222,7 +210,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ru WHERE ru.user_id = req.user_id)
 RECOMMEND_BLENDED_SQL = f"""
 WITH {_rated_mean_scores_sql()},
 pop AS (SELECT *, views::DOUBLE / NULLIF(max(views) OVER (), 0)::DOUBLE AS pop_score
-        FROM ({_popularity_sql()}) p),
+        FROM ({PRODUCT_POPULARITY_SQL}) p),
 pool AS (SELECT *, row_number() OVER (PARTITION BY user_id
                                       ORDER BY predicted_rating DESC, product_id) AS rn
          FROM sc QUALIFY rn <= 30),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import as_date, window_cutoff
 from shoplens.operators import covisit, evaluation, features, serving
 from shoplens.operators import model as mf
 from shoplens.operators.ranking import DEFAULT_TOP_K
@@ -221,8 +223,6 @@ def refresh_daily_activity_incremental_job(spark: SparkSession, root: str,
     date partitions are overwritten; dates that fell out of the 30-day window
     are then emptied.  The result equals a full rebuild for ``as_of``.
     """
-    from shoplens.functions.columns import as_date, window_cutoff
-
     target = target or stored_path(spark, "user_daily_activity_incremental")
     events = read_table(spark, root, "fact_events")
     previous = as_date(as_of) - dt.timedelta(days=days_back)
@@ -243,8 +243,6 @@ def expire_partitions(spark: SparkSession, path: str, partition_col: str, first_
     catalog table over the same folder (``INSERT OVERWRITE ... PARTITION``),
     which is how Spark SQL drops a partition's data from a Parquet table.
     """
-    import uuid
-
     stored = read_stored(spark, path, schema)
     expired = [r[0] for r in stored.where(F.col(partition_col) < F.lit(first_kept))
                .select(partition_col).distinct().collect()]

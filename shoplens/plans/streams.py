@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions import parsing
 from shoplens.plans.jobs import stored_path
-from shoplens.sources import schemas
+from shoplens.sources import layout, schemas
 from shoplens.sources.tables import read_stored, read_table, table_path
 from shoplens.streaming import ingest
 
@@ -47,9 +47,9 @@ def ingest_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream every message into a fresh fact table, rejects into their own table."""
     folder, suffix = _run_folder(spark, "ingest_events")
     events, rejects = f"fact_events_{suffix}", f"rejected_messages_{suffix}"
-    ingest.declare_table(spark, events, schemas.FACT_EVENTS, f"{folder}/fact_events",
+    layout.declare_table(spark, events, schemas.FACT_EVENTS, f"{folder}/fact_events",
                          ["event_date"])
-    ingest.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{folder}/rejects", [])
+    layout.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{folder}/rejects", [])
     messages = _messages(spark, root)
     n = _parallelism(spark)
     queries = [ingest.start_event_ingest(messages, events, f"{folder}/_checkpoint_events", DRAIN,
@@ -65,7 +65,7 @@ def quarantine_messages_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream every message; return the rejects table its own query wrote."""
     folder, suffix = _run_folder(spark, "quarantine")
     rejects = f"rejected_messages_{suffix}"
-    ingest.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{folder}/rejects", [])
+    layout.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{folder}/rejects", [])
     ingest.start_reject_sink(_messages(spark, root), rejects, f"{folder}/_checkpoint",
                              DRAIN, parse_partitions=_parallelism(spark)).awaitTermination()
     return spark.table(rejects).select(*schemas.REJECTED_MESSAGES.fieldNames())
@@ -75,7 +75,7 @@ def ingest_events_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream every message, one fact row per message_id."""
     folder, suffix = _run_folder(spark, "ingest_dedup")
     events = f"fact_events_dedup_{suffix}"
-    ingest.declare_table(spark, events, ingest.DEDUPLICATED_EVENTS, f"{folder}/fact_events",
+    layout.declare_table(spark, events, ingest.DEDUPLICATED_EVENTS, f"{folder}/fact_events",
                          ["event_date"])
     ingest.start_deduplicated_ingest(_messages(spark, root), events, f"{folder}/_checkpoint",
                                      DRAIN).awaitTermination()

@@ -27,13 +27,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from shoplens.functions import parsing
 from shoplens.functions.columns import ADD_TO_CART, PURCHASE, VIEW, is_type, revenue_sum
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources.layout import declare_table, require_table, table_exists
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
-
+from shoplens.sources.layout import require_table, table_exists
 from shoplens.sources.schemas import EVENT_MESSAGES, FACT_EVENTS, REJECTED_MESSAGES
 from shoplens.sources.tables import overwrite_partitions, read_stored, replace_table
 

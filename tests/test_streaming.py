@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import parsing
 from shoplens.operators import features
-from shoplens.sources import schemas
+from shoplens.sources import layout, schemas
 from shoplens.sources.tables import read_stored
 from shoplens.streaming import ingest
 from tests.conftest import data_root
@@ -43,8 +43,8 @@ def _without_ids(df):
 def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch_dir):
     table = "stream_test_events"
     rejects = "stream_test_rejects"
-    ingest.declare_table(spark, table, schemas.FACT_EVENTS, f"{scratch_dir}/events", ["event_date"])
-    ingest.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{scratch_dir}/rejects", [])
+    layout.declare_table(spark, table, schemas.FACT_EVENTS, f"{scratch_dir}/events", ["event_date"])
+    layout.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{scratch_dir}/rejects", [])
     source = f"{data_root('sf0.01')}/event_messages.parquet"
     for _ in range(2):
         stream = ingest.message_stream(spark, source)
@@ -70,7 +70,7 @@ def test_dedup_ingest_and_live_aggregates_across_batches_and_restart(spark, scra
     paths = _split_source(spark, f"{scratch_dir}/source")
     source = f"{scratch_dir}/source/part*"
     table = "dedup_test_events"
-    ingest.declare_table(spark, table, ingest.DEDUPLICATED_EVENTS, f"{scratch_dir}/dedup",
+    layout.declare_table(spark, table, ingest.DEDUPLICATED_EVENTS, f"{scratch_dir}/dedup",
                          ["event_date"])
     daily, popular = f"{scratch_dir}/daily", f"{scratch_dir}/popular"
     # Two runs: the first sees every file, the second restarts from the checkpoints.
