@@ -18,7 +18,11 @@ EVENT_KEY_COLUMNS = ["event_id", "user_id", "session_id", "product_id", "event_t
 
 
 def _check_time(check_time: str | dt.datetime):
-    """The check time as a timestamp literal (a naive datetime is read as UTC)."""
+    """The check time as a timestamp literal.
+
+    Give an aware datetime (or text with an offset) so the instant does not
+    depend on the session time zone.
+    """
     return F.lit(check_time).cast("timestamp")
 
 

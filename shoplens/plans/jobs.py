@@ -208,7 +208,7 @@ def recommend_blended_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 # -- data quality ----------------------------------------------------------------------
 
 # Check time of the quality jobs when the caller gives none: midnight UTC after as_of.
-DEFAULT_CHECK_TIME = dt.datetime(2025, 12, 1, 0, 0, 0)
+DEFAULT_CHECK_TIME = dt.datetime(2025, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def dq_daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
