@@ -64,6 +64,25 @@ def message_stream(spark: SparkSession, source: str,
     return reader.parquet(exact_pattern(source))
 
 
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                         options: dict[str, str] | None = None) -> DataFrame:
+    """Raw messages as a stream from a Kafka topic, in the same shape as the file source.
+
+    The record key is the message ID, the broker timestamp the publish time
+    and the value the payload bytes.  Needs Spark's Kafka connector on the
+    classpath.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select(F.col("key").cast("string").alias("message_id"),
+                                F.col("timestamp").alias("publish_ts"),
+                                F.col("value").alias("payload"))
+
+
 def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
     """Spread messages round-robin over ``partitions`` tasks before the CPU-heavy parse.
 
