@@ -163,3 +163,72 @@ def test_parser_rules(spark):
     good = parsing.parse_events(df).count()
     bad = parsing.quarantine_messages(df).count()
     assert (good, bad) == (len(CASES), len(REJECTS))
+
+
+def _random_message(rng):
+    """One made-up payload: a mix of valid, wrong-typed, missing and broken fields."""
+    import random as _random
+
+    assert isinstance(rng, _random.Random)
+    values = {
+        "event_id": ["e1", "", 0, False, None, 7, True, "é-ü", 0.0],
+        "user_id": ["u1", " u2", "U3", None, 5, ["x"]],
+        "session_id": ["s1", None, {"a": 1}],
+        "product_id": ["p1", "p10", None, 3.5],
+        "event_type": ["view", "View", "purchase", "add_to_cart", None, 1],
+        "event_ts": ["2025-11-19T15:12:00Z", "2025-11-19T23:30:00.123-03:00",
+                     "2025-11-19T15:12:00+05:30", "2025-11-19 15:12:00Z", "soon", "",
+                     1763565120, None, "2025-13-01T00:00:00Z"],
+        "quantity": [1, 0, -1, 3, None, 1.5, "2", 2 ** 70, True],
+        "price": ["39.90", 39.9, 10, None, 1e-3, 1.0000000001, 12345.123456789, False],
+        "currency": ["BRL", "brl", None],
+        "source": ["web", None, 0],
+        "attributes": [{}, {"device": "mobile"}, None, [1, 2], "text", {"nested": {"k": [1]}}],
+    }
+    obj = {}
+    for key, choices in values.items():
+        if rng.random() < 0.8:
+            obj[key] = rng.choice(choices)
+    if rng.random() < 0.2:
+        obj["app_version"] = "3.1"
+    text = json.dumps(obj, ensure_ascii=rng.random() < 0.5)
+    if "price" in obj and isinstance(obj["price"], str) and rng.random() < 0.5:
+        text = text.replace('"price": "39.90"', '"price": 39.90')
+    roll = rng.random()
+    if roll < 0.03:
+        text = text[: len(text) // 2]
+    elif roll < 0.05:
+        text = "[" + text + "]"
+    elif roll < 0.07:
+        text = text[:-1] + ', "user_id": "dup"}' if text != "{}" else '{"a":1,"a":2}'
+    elif roll < 0.10:
+        text = "  \n" + text + "\t "
+    payload = text.encode("utf-8")
+    if rng.random() < 0.02:
+        payload = payload[:3] + b"\xff" + payload[3:]
+    return payload
+
+
+def test_parser_on_random_messages(spark):
+    import random
+
+    rng = random.Random(20251130)
+    payloads = [_random_message(rng) for _ in range(600)]
+    rows = [(f"m{i}", dt.datetime(2025, 1, 1), p) for i, p in enumerate(payloads)]
+    got = {r.message_id: r for r in parsing.parse_messages(
+        spark.createDataFrame(rows, EVENT_MESSAGES)).collect()}
+    accepted = 0
+    for i, payload in enumerate(payloads):
+        r = got[f"m{i}"]
+        want = expected(payload)
+        if want is None:
+            assert r._reason, payload
+            continue
+        accepted += 1
+        assert r._reason is None, (payload, r._reason)
+        if want["event_id"] is not None:
+            assert r.event_id == want["event_id"]
+        for name in STRINGS + ["event_ts", "event_date", "quantity", "price"]:
+            assert getattr(r, name) == want[name], (payload, name, getattr(r, name), want[name])
+        assert _canonical_attributes(r.attributes) == want["attributes"], payload
+    assert 30 < accepted < 570
