@@ -52,7 +52,16 @@ def _stored(job, name):
     return run
 
 
+def _all_dense(spark, root):
+    """Co-visitation with every session sent through the per-minute path."""
+    from shoplens.sources.tables import read_table
+
+    return covisit.co_visitation(read_table(spark, root, "fact_events"), jobs.DEFAULT_AS_OF,
+                                 dense_groups=0)
+
+
 CASES.update({
+    "co_visitation_dense_path": (_all_dense, covisit.CO_VISITATION_SQL),
     "dq_results": (_stored(jobs.dq_results_job, "dq"), quality.DQ_RESULTS_SQL),
     "publish_fact_events": (_stored(jobs.publish_fact_events_job, "fe"), "SELECT * FROM fact_events"),
     "write_fact_orders": (_stored(jobs.write_fact_orders_job, "fo"), "SELECT * FROM fact_orders"),
