@@ -98,6 +98,12 @@ def top_per_category(popularity: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame
             .select("rank", "product_id", "category", "views", "purchases", "revenue"))
 
 
+def top_per_category_trending(events: DataFrame, products: DataFrame, as_of: str | dt.date,
+                              days: int = 7, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The ``k`` most popular products of every category over a short recent window."""
+    return top_per_category(product_popularity(events, products, as_of, days), k)
+
+
 def category_prior(popularity: DataFrame) -> DataFrame:
     """Each category's views relative to the most viewed category.
 
@@ -156,6 +162,15 @@ WHERE category IS NOT NULL
 QUALIFY rank <= 10
 """
 
+TOP_PER_CATEGORY_TRENDING_SQL = f"""
+SELECT CAST(row_number() OVER (PARTITION BY category ORDER BY {FALLBACK_ORDER_SQL}) AS INTEGER)
+         AS rank,
+       product_id, category, views, purchases, revenue
+FROM ({popularity_sql("2025-11-23")}) pop
+WHERE category IS NOT NULL
+QUALIFY rank <= 10
+"""
+
 CATEGORY_PRIOR_SQL = f"""
 WITH c AS (SELECT category, CAST(sum(views) AS BIGINT) AS views
            FROM ({PRODUCT_POPULARITY_SQL}) pop GROUP BY category)

@@ -156,6 +156,12 @@ def top_per_category_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return ranking.top_per_category(_popularity(spark, root, as_of))
 
 
+def top_per_category_trending_job(spark: SparkSession, root: str,
+                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ten most popular products of every category over the last 7 days."""
+    return ranking.top_per_category_trending(_events(spark, root), _products(spark, root), as_of)
+
+
 def category_prior_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Category views relative to the most viewed category."""
     return ranking.category_prior(_popularity(spark, root, as_of))

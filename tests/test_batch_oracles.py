@@ -22,6 +22,8 @@ CASES = {
     "trending_products": (jobs.trending_products_job, ranking.TRENDING_PRODUCTS_SQL),
     "top_per_category": (jobs.top_per_category_job, ranking.TOP_PER_CATEGORY_SQL),
     "category_prior": (jobs.category_prior_job, ranking.CATEGORY_PRIOR_SQL),
+    "top_per_category_trending": (jobs.top_per_category_trending_job,
+                                  ranking.TOP_PER_CATEGORY_TRENDING_SQL),
     "top_products_per_user": (jobs.top_products_per_user_job, ranking.TOP_PRODUCTS_PER_USER_SQL),
     "co_visitation": (jobs.co_visitation_job, covisit.CO_VISITATION_SQL),
     "similar_items": (jobs.similar_items_job, covisit.SIMILAR_ITEMS_SQL),
