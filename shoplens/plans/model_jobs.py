@@ -32,7 +32,7 @@ def _ratings(spark: SparkSession, root: str, as_of) -> DataFrame:
 
 def trained_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> mf.MFModel:
     """The model fitted on the 30-day ratings for ``as_of``, fitted once per session."""
-    key = (id(spark), root, str(as_of))
+    key = (spark.sparkContext.applicationId, root, str(as_of))
     if key not in _FITTED:
         _FITTED[key] = mf.fit(_ratings(spark, root, as_of))
     return _FITTED[key]
@@ -101,7 +101,7 @@ def holdout_split_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def _holdout_model(spark, root, as_of):
-    key = (id(spark), root, str(as_of), "train-side")
+    key = (spark.sparkContext.applicationId, root, str(as_of), "train-side")
     split = evaluation.holdout_split(_ratings(spark, root, as_of))
     if key not in _FITTED:
         _FITTED[key] = mf.fit(split.where(~F.col("is_holdout")).drop("is_holdout"))

@@ -7,7 +7,7 @@ import pytest
 from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
 from shoplens.plans import jobs
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 CASES = {
     "user_daily_activity": (jobs.user_daily_activity_job, features.USER_DAILY_ACTIVITY_SQL),

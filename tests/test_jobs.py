@@ -7,7 +7,7 @@ import pytest
 from shoplens.operators import features
 from shoplens.plans import jobs, model_jobs
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 
 def _within(estimate, exact):

@@ -12,7 +12,7 @@ from shoplens.operators import evaluation, features, serving
 from shoplens.operators import model as mf
 from shoplens.plans import model_jobs
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 
 @pytest.fixture(scope="module")
