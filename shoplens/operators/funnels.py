@@ -70,6 +70,25 @@ def user_category_affinity(events: DataFrame, products: DataFrame, as_of: str |
         F.try_divide(F.col("views").cast("double"), user_views.cast("double")).alias("share"))
 
 
+def repeat_purchase_rate(events: DataFrame, as_of: str | dt.date,
+                         days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Per product: buyers in the window, those who bought it at least twice, and the share.
+
+    A buyer is a non-NULL user with a purchase event of the product; repeated
+    deliveries count as purchases, as in the other purchase counts.
+    """
+    per_buyer = (window_events(events, as_of, days)
+                 .where(is_type(PURCHASE) & F.col("user_id").isNotNull()
+                        & F.col("product_id").isNotNull())
+                 .groupBy("product_id", "user_id")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_buyer.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers").cast("double")
+                        / F.col("buyers").cast("double")))
+
+
 # -- SQL statements of the same results, for checking the jobs -----------------
 # DuckDB SQL for the default snapshot 2025-11-30.
 
@@ -111,3 +130,14 @@ SELECT user_id, category, views, purchases,
        views::DOUBLE / NULLIF(sum(views) OVER (PARTITION BY user_id), 0)::DOUBLE AS share
 FROM c
 """
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH b AS (
+  SELECT product_id, user_id, count(*) AS n FROM fact_events
+  WHERE event_date >= DATE '2025-10-31' AND event_type = 'purchase'
+    AND user_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY product_id, user_id)
+SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*)::DOUBLE AS repeat_rate
+FROM b GROUP BY product_id
+"""

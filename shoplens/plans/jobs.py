@@ -139,6 +139,11 @@ def user_category_affinity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_
     return funnels.user_category_affinity(_events(spark, root), _products(spark, root), as_of)
 
 
+def repeat_purchase_rate_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per product, the share of 30-day buyers who bought it more than once."""
+    return funnels.repeat_purchase_rate(_events(spark, root), as_of)
+
+
 # -- popularity lists -----------------------------------------------------------
 
 def top_popular_products_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
