@@ -106,3 +106,13 @@ def test_category_term_in_blend(spark):
     for r in boosted.where("source = 'mf'").limit(200).collect():
         want = 0.7 * r.predicted_rating + 0.3 * r.pop_score + 0.5 * (priors.get(category.get(r.product_id)) or 0.0)
         assert r.blended_score == pytest.approx(want)
+
+
+def test_command_line_runs_a_job(spark, scratch_dir, capsys):
+    from shoplens.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"user_daily_activity", "ingest_events", "train_mf", "recommend"} <= set(names)
+    main(["top_popular_products", "--root", data_root("sf0.001"),
+          "--output", f"{scratch_dir}/top"])
+    assert spark.read.parquet(f"{scratch_dir}/top").count() == 10
