@@ -20,8 +20,7 @@ Plan, built for sessions of any length:
 3. A residual condition keeps strictly ordered pairs inside the band; a pair
    of distinct groups contributes ``n_a * n_b`` pairs and a group meeting
    itself in its own bucket ``n * (n - 1) / 2`` (copies of one event are
-   0 minutes apart).  Both join sides are the same grouped rows, so Spark
-   computes them once and reuses the exchange.
+   0 minutes apart), so no separate pass is needed for repeated events.
 4. Sessions that are dense (more than ``dense_groups`` distinct events in
    one bucket, such as a crawler's) take a per-minute path instead: events
    1 to 30 whole minutes apart are always inside the band and in time order,
