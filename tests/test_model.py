@@ -137,3 +137,12 @@ def test_trained_recommendations_branches(spark, root):
     for r in blended:
         if r.source == "mf":
             assert r.blended_score == pytest.approx(0.7 * r.predicted_rating + 0.3 * r.pop_score)
+
+
+def test_scoring_with_an_empty_side(spark, fitted):
+    none = fitted.user_factors().where("false")
+    assert mf.score_items(fitted, none).count() == 0
+    assert mf.top_items(fitted, none, 10).count() == 0
+    # Users unknown to the model get no scores.
+    strangers = spark.createDataFrame([("u_new",), ("u_other",)], "user_id string")
+    assert mf.score_items(fitted, strangers).count() == 0
