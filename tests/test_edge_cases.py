@@ -184,3 +184,28 @@ def test_no_cross_join_in_plans(events, products):
     window_plan = covisit.co_visitation(events, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in window_plan and "BatchEvalPython" not in window_plan
     assert F is not None
+
+
+def test_rated_mean_candidates_on_random_ratings(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up ratings: 40 users, 60 products, repeats, one user who rated nearly everything.
+    rows = [(f"u{rng.randrange(40)}", f"p{rng.randrange(60)}", rng.choice([1.0, 1.5, 3.0]))
+            for _ in range(700)]
+    rows += [("u_all", f"p{i}", 1.0) for i in range(58)]
+    ratings = spark.createDataFrame(rows, "user_id string, product_id string, rating double")
+    for n in (1, 10, 30):
+        got = {}
+        for r in serving.rated_mean_candidates(ratings, n).collect():
+            got.setdefault(r.user_id, []).append((r.rank, r.product_id, r.predicted_rating))
+        items, pairs = {}, {}
+        for u, p, v in rows:
+            items.setdefault(p, []).append(v)
+            pairs.setdefault((u, p), []).append(v)
+        mean = {p: sum(v) / len(v) for p, v in items.items()}
+        for u in {u for u, _, _ in rows}:
+            scored = sorted((-(mean[p] + (sum(pairs[(u, p)]) / len(pairs[(u, p)])
+                                          if (u, p) in pairs else 0.0)), p) for p in mean)
+            want = [p for _, p in scored[:n]]
+            assert [p for _, p, _ in sorted(got[u])] == want, (u, n)
