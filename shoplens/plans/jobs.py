@@ -272,6 +272,11 @@ def orders_items_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- table layout and dimension upkeep ----------------------------------------------------
 
+# The laid-out tables hold exactly the source rows, so they are stated by the source itself.
+PUBLISH_FACT_EVENTS_SQL = "SELECT * FROM fact_events"
+WRITE_FACT_ORDERS_SQL = "SELECT * FROM fact_orders"
+
+
 def publish_fact_events_job(spark: SparkSession, root: str,
                             target: str | None = None) -> DataFrame:
     """Lay out the event facts partitioned by event_date, sorted by user and product."""

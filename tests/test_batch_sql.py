@@ -66,8 +66,9 @@ def _all_dense(spark, root):
 CASES.update({
     "co_visitation_dense_path": (_all_dense, covisit.CO_VISITATION_SQL),
     "dq_results": (_stored(jobs.dq_results_job, "dq"), quality.DQ_RESULTS_SQL),
-    "publish_fact_events": (_stored(jobs.publish_fact_events_job, "fe"), "SELECT * FROM fact_events"),
-    "write_fact_orders": (_stored(jobs.write_fact_orders_job, "fo"), "SELECT * FROM fact_orders"),
+    "publish_fact_events": (_stored(jobs.publish_fact_events_job, "fe"),
+                            jobs.PUBLISH_FACT_EVENTS_SQL),
+    "write_fact_orders": (_stored(jobs.write_fact_orders_job, "fo"), jobs.WRITE_FACT_ORDERS_SQL),
     "upsert_products": (_stored(jobs.upsert_products_job, "up"), dimensions.UPSERT_PRODUCTS_SQL),
     "upsert_users": (_stored(jobs.upsert_users_job, "uu"), dimensions.UPSERT_USERS_SQL),
     "backfill_products": (_stored(jobs.backfill_products_job, "bp"),
