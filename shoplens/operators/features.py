@@ -300,3 +300,14 @@ SELECT f.product_id, f.views, f.purchases, f.revenue, f.distinct_users,
        p.category, p.brand
 FROM f LEFT JOIN p ON f.product_id = p.product_id
 """
+
+# Exact counts that the estimates above approximate (within 5%, or 1 below 20).
+DAILY_ACTIVE_USERS_EXACT_SQL = """
+SELECT event_date, count(DISTINCT user_id) AS active_users
+FROM fact_events WHERE event_date IS NOT NULL GROUP BY event_date
+"""
+
+PRODUCT_REACH_EXACT_SQL = f"""
+SELECT product_id, count(DISTINCT user_id) AS reach
+FROM ({WINDOW_EVENTS_SQL}) w WHERE product_id IS NOT NULL GROUP BY product_id
+"""

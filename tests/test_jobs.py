@@ -18,15 +18,11 @@ def _within(estimate, exact):
 def test_approximate_distinct_counts(spark, scale):
     root = data_root(scale)
     con = duck(root)
-    exact = dict(con.execute(
-        "SELECT event_date, count(DISTINCT user_id) FROM fact_events "
-        "WHERE event_date IS NOT NULL GROUP BY 1").fetchall())
+    exact = dict(con.execute(features.DAILY_ACTIVE_USERS_EXACT_SQL).fetchall())
     got = {r.event_date: r.active_users for r in jobs.daily_active_users_approx_job(spark, root).collect()}
     assert got.keys() == exact.keys()
     assert all(_within(got[d], exact[d]) for d in exact)
-    exact = dict(con.execute(
-        "SELECT product_id, count(DISTINCT user_id) FROM fact_events "
-        "WHERE event_date >= DATE '2025-10-31' AND product_id IS NOT NULL GROUP BY 1").fetchall())
+    exact = dict(con.execute(features.PRODUCT_REACH_EXACT_SQL).fetchall())
     got = {r.product_id: r.reach for r in jobs.product_reach_approx_job(spark, root).collect()}
     assert got.keys() == exact.keys()
     assert all(_within(got[p], exact[p]) for p in exact)
