@@ -13,11 +13,10 @@ from tests.conftest import TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con = duckdb.connect(config={"TimeZone": "UTC"})
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.read_parquet(path).create_view(name)
     return con
 
 
