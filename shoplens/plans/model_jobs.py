@@ -6,7 +6,7 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_date, window_cutoff
@@ -177,7 +177,8 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                          target_root: str | None = None) -> DataFrame:
     """Rebuild every feature table for one as_of and retrain the recommender.
 
-    Returns one row per stored output: (table_name, path, rows).
+    Returns one row per stored output: (table_name, path, rows); the row
+    counts are observed while writing, so no table is read back to count it.
     """
     target_root = target_root or stored_path(spark, "refresh")
     events = read_table(spark, root, "fact_events")
@@ -193,24 +194,19 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           ["product_a", "product_b"]),
         "interaction_ratings": (features.interaction_ratings(events, as_of), None, None),
     }
-    counts = []
+    written = []
     for name, (df, partition_by, sort_by) in outputs.items():
         path = posixpath.join(target_root, name)
-        replace_table(df, path, partition_by=partition_by, sort_by=sort_by)
-        counts.append((name, path))
+        observed = Observation(name)
+        replace_table(df, path, partition_by=partition_by, sort_by=sort_by, observation=observed)
+        written.append((name, path, observed.get["rows"]))
     ratings = spark.read.parquet(posixpath.join(target_root, "interaction_ratings"))
     model_path = posixpath.join(target_root, "mf_recommender")
-    mf.fit(ratings).save(model_path)
-    summary = None
-    for name, path in counts:
-        part = spark.read.parquet(path).select(F.lit(name).alias("table_name"),
-                                               F.lit(path).alias("path"))
-        part = part.groupBy("table_name", "path").agg(F.count(F.lit(1)).alias("rows"))
-        summary = part if summary is None else summary.unionByName(part)
-    model_rows = mf.model_rows(mf.MFModel.load(spark, model_path)).groupBy().agg(
-        F.lit("mf_recommender").alias("table_name"), F.lit(model_path).alias("path"),
-        F.count(F.lit(1)).alias("rows"))
-    return summary.unionByName(model_rows)
+    model = mf.fit(ratings)
+    model.save(model_path)
+    written.append(("mf_recommender", model_path,
+                    model.users.count() + model.items.count()))
+    return spark.createDataFrame(written, "table_name string, path string, rows bigint")
 
 
 def refresh_daily_activity_incremental_job(spark: SparkSession, root: str,

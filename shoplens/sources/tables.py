@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import TABLE_SCHEMAS
@@ -61,13 +61,17 @@ def cluster_for_write(df: DataFrame, partition_by: list[str] | None,
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  sort_by: list[str] | None = None) -> None:
+                  sort_by: list[str] | None = None,
+                  observation: Observation | None = None) -> None:
     """Replace the whole table at ``path`` with ``df``.
 
     The overwrite is static: partitions that the new result lacks disappear,
-    so a rolling table loses its expired dates.
+    so a rolling table loses its expired dates.  An ``observation`` receives
+    the written row count as ``rows`` during the write itself.
     """
     df = cluster_for_write(df, partition_by, sort_by)
+    if observation is not None:
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

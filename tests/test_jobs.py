@@ -62,6 +62,8 @@ def test_nightly_refresh_writes_every_table(spark, scratch_dir):
                             "product_popularity", "co_visitation", "interaction_ratings",
                             "mf_recommender"}
     assert summary["user_daily_activity"] > 0 and summary["mf_recommender"] > 0
+    for name in ("user_daily_activity", "co_visitation", "interaction_ratings"):
+        assert spark.read.parquet(f"{scratch_dir}/{name}").count() == summary[name]
 
 
 def test_views_answer_sql(spark):
