@@ -146,3 +146,20 @@ def test_scoring_with_an_empty_side(spark, fitted):
     # Users unknown to the model get no scores.
     strangers = spark.createDataFrame([("u_new",), ("u_other",)], "user_id string")
     assert mf.score_items(fitted, strangers).count() == 0
+
+
+def test_holdout_error_beats_mean_on_planted_preferences(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up ratings with a planted structure: two taste groups of users and of products.
+    rows = []
+    for u in range(120):
+        for p in rng.sample(range(80), 40):
+            rows.append((f"u{u}", f"p{p}", 3.0 if (u % 2) == (p % 2) else 1.0))
+    ratings = spark.createDataFrame(rows, "user_id string, product_id string, rating double")
+    split = evaluation.holdout_split(ratings)
+    model = mf.fit(split.where("NOT is_holdout").drop("is_holdout"))
+    result = evaluation.evaluate_rmse(split, model).first()
+    assert result.scored > 100
+    assert result.rmse < result.baseline_rmse
