@@ -10,7 +10,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.operators import covisit, features, serving
 from shoplens.sources.schemas import DIM_PRODUCTS, FACT_EVENTS
@@ -183,7 +182,6 @@ def test_no_cross_join_in_plans(events, products):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     window_plan = covisit.co_visitation(events, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in window_plan and "BatchEvalPython" not in window_plan
-    assert F is not None
 
 
 def test_rated_mean_candidates_on_random_ratings(spark):

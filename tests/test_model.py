@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import evaluation, features, serving
+from shoplens.operators import evaluation, features
 from shoplens.operators import model as mf
 from shoplens.plans import model_jobs
 from tests.conftest import data_root
