@@ -89,6 +89,39 @@ def repeat_purchase_rate(events: DataFrame, as_of: str | dt.date,
                         / F.col("buyers").cast("double")))
 
 
+def repeat_purchase_gap(events: DataFrame, days: int = 30) -> DataFrame:
+    """Per product: buyers over the whole history and those who bought again within ``days``.
+
+    A buyer repeats when two of their consecutive purchases of the product,
+    by event time, are at most ``days`` days apart (purchases without a time
+    are left out).  Purchases are first reduced to one row per (user,
+    product, UTC day) with that day's first and last purchase time, so the
+    ordered step runs over purchase days, whose number the calendar bounds,
+    never over a hot pair's raw rows.  Two purchases on one day are 0 days
+    apart; across days, consecutive purchases are the last of one purchase
+    day and the first of the next.
+    """
+    limit_us = days * 86_400_000_000
+    per_day = (events.where(is_type(PURCHASE) & F.col("user_id").isNotNull()
+                            & F.col("product_id").isNotNull() & F.col("event_ts").isNotNull())
+               .withColumn("_day", F.floor(F.unix_micros("event_ts") / F.lit(86_400_000_000)))
+               .groupBy("product_id", "user_id", "_day")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first_ts"),
+                    F.max("event_ts").alias("last_ts")))
+    previous_last = F.lag("last_ts").over(Window.partitionBy("product_id", "user_id")
+                                          .orderBy("_day"))
+    gaps = per_day.withColumn(
+        "_repeat", (F.col("n") >= 2)
+        | ((F.unix_micros("first_ts") - F.unix_micros(previous_last)) <= F.lit(limit_us)))
+    per_buyer = (gaps.groupBy("product_id", "user_id")
+                 .agg(F.max(F.coalesce(F.col("_repeat"), F.lit(False))).alias("_repeat")))
+    return (per_buyer.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count_if(F.col("_repeat")).alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers").cast("double")
+                        / F.col("buyers").cast("double")))
+
+
 # -- SQL statements of the same results, for checking the jobs -----------------
 # DuckDB SQL for the default snapshot 2025-11-30.
 
@@ -141,3 +174,18 @@ SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_
        (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*)::DOUBLE AS repeat_rate
 FROM b GROUP BY product_id
 """
+
+REPEAT_PURCHASE_GAP_SQL = """
+WITH p AS (
+  SELECT product_id, user_id, epoch_us(event_ts) AS us,
+         lag(epoch_us(event_ts)) OVER (PARTITION BY product_id, user_id
+                                       ORDER BY event_ts) AS prev_us
+  FROM fact_events
+  WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL
+    AND event_ts IS NOT NULL),
+b AS (SELECT product_id, user_id, bool_or(us - prev_us <= 30 * 86400000000) AS repeat
+      FROM p GROUP BY product_id, user_id)
+SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE repeat) AS repeat_buyers,
+       (count(*) FILTER (WHERE repeat))::DOUBLE / count(*)::DOUBLE AS repeat_rate
+FROM b GROUP BY product_id
+"""

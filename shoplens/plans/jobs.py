@@ -144,6 +144,11 @@ def repeat_purchase_rate_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return funnels.repeat_purchase_rate(_events(spark, root), as_of)
 
 
+def repeat_purchase_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the share of buyers who bought it again within 30 days, all history."""
+    return funnels.repeat_purchase_gap(_events(spark, root))
+
+
 # -- popularity lists -----------------------------------------------------------
 
 def top_popular_products_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -40,6 +40,7 @@ CASES = {
     "dedupe_events": (jobs.dedupe_events_job, dimensions.DEDUPE_EVENTS_SQL),
     "session_funnel": (jobs.session_funnel_job, funnels.SESSION_FUNNEL_SQL),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate_job, funnels.REPEAT_PURCHASE_RATE_SQL),
+    "repeat_purchase_gap": (jobs.repeat_purchase_gap_job, funnels.REPEAT_PURCHASE_GAP_SQL),
     "user_category_affinity": (jobs.user_category_affinity_job,
                                funnels.USER_CATEGORY_AFFINITY_SQL),
 }

@@ -207,3 +207,25 @@ def test_rated_mean_candidates_on_random_ratings(spark):
                                           if (u, p) in pairs else 0.0)), p) for p in mean)
             want = [p for _, p in scored[:n]]
             assert [p for _, p, _ in sorted(got[u])] == want, (u, n)
+
+
+def test_repeat_purchase_gap_boundaries(spark):
+    from shoplens.operators import funnels
+
+    t0 = dt.datetime(2025, 10, 1, 12, 0)
+    day = dt.timedelta(days=1)
+
+    def buy(user, when):
+        return ("e", user, None, "p1", "purchase", when, when.date() if when else None, 1, None,
+                None, None, "{}")
+
+    # Made-up purchases: exactly 30 days apart repeats, 30 days and one second does not,
+    # two purchases on one day repeat, and a later close pair makes an early gap irrelevant.
+    rows = [buy("a", t0), buy("a", t0 + 30 * day),
+            buy("b", t0), buy("b", t0 + 30 * day + dt.timedelta(seconds=1)),
+            buy("c", t0), buy("c", t0 + dt.timedelta(hours=3)),
+            buy("d", t0), buy("d", t0 + 40 * day), buy("d", t0 + 45 * day),
+            buy("e", t0), buy("f", None)]
+    got = funnels.repeat_purchase_gap(spark.createDataFrame(rows, FACT_EVENTS)).first()
+    # Buyer f has no purchase time, so a, b, c, d and e are the buyers.
+    assert (got.buyers, got.repeat_buyers) == (5, 3)
