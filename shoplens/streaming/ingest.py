@@ -12,7 +12,10 @@ file sink's commit log: a restarted query neither loses nor repeats rows.
   the main stream.
 * :func:`start_deduplicated_ingest` additionally drops broker redeliveries:
   seen message IDs are kept in the state store, sharded by message_id across
-  the shuffle partitions, and survive restarts with the checkpoint.
+  the shuffle partitions, and survive restarts with the checkpoint; an
+  optional redelivery horizon bounds that state (:func:`unique_messages`).
+* :func:`message_stream` reads message files; :func:`kafka_message_stream`
+  reads a Kafka topic into the same (message_id, publish_ts, payload) shape.
 * :func:`start_daily_activity_upsert` and :func:`start_product_popularity_upsert`
   keep aggregate tables current: a streaming aggregation emits the changed
   groups with their full totals each micro-batch and ``foreachBatch`` upserts
