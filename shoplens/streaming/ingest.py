@@ -1,7 +1,9 @@
 """Continuous ingest of raw event messages.
 
-The stream is source -> stateless parse -> append sink, so each micro-batch is
-parsed by executors with no shuffle and no Python worker.  Exactly-once
+The stream is source -> stateless parse -> append sink; each micro-batch is
+parsed by executors with built-in expressions (no Python worker), and the
+only shuffle groups a batch's rows by event date before the partitioned
+write (plus, optionally, a round-robin spread of large files before parsing).  Exactly-once
 output on restart comes from the checkpoint (source offsets) together with the
 file sink's commit log: a restarted query neither loses nor repeats rows.
 
