@@ -1,7 +1,7 @@
 """Parsing raw event messages into typed fact rows, with a reason for every reject.
 
-One projection of built-in expressions, shared by the batch parser and the
-streaming ingest: the payload bytes are checked as strict UTF-8, parsed once
+A few staged projections of built-in expressions, shared by the batch parser
+and the streaming ingest: the payload bytes are checked as strict UTF-8, parsed once
 into a VARIANT (which refuses repeated keys), and each field is type-checked
 and extracted from the variant.  Because a variant distinguishes an absent key
 from an explicit JSON null, the defaults that depend on it (quantity 1 and
