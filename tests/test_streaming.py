@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,21 +41,22 @@ def _without_ids(df):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch_dir):
-    table = "stream_test_events"
-    rejects = "stream_test_rejects"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch_dir, scale):
+    table = f"stream_test_events_{scale.replace('.', '_')}"
+    rejects = f"stream_test_rejects_{scale.replace('.', '_')}"
     layout.declare_table(spark, table, schemas.FACT_EVENTS, f"{scratch_dir}/events", ["event_date"])
     layout.declare_table(spark, rejects, schemas.REJECTED_MESSAGES, f"{scratch_dir}/rejects", [])
-    source = f"{data_root('sf0.01')}/event_messages.parquet"
+    source = f"{data_root(scale)}/event_messages.parquet"
     for _ in range(2):
         stream = ingest.message_stream(spark, source)
         ingest.start_event_ingest(stream, table, f"{scratch_dir}/ck_events", DRAIN).awaitTermination()
         ingest.start_reject_sink(stream, rejects, f"{scratch_dir}/ck_rejects", DRAIN).awaitTermination()
     got = spark.table(table)
-    batch = parsing.parse_events(_messages(spark))
+    batch = parsing.parse_events(_messages(spark, scale))
     assert got.count() == batch.count()
     assert _without_ids(got) == _without_ids(batch)
-    assert got.count() + spark.table(rejects).count() == _messages(spark).count()
+    assert got.count() + spark.table(rejects).count() == _messages(spark, scale).count()
 
 
 def test_ingest_refuses_undeclared_table(spark, scratch_dir):
