@@ -9,14 +9,14 @@ of both documents (their prefixes), so only prefixes are joined.
    hold each shingle are counted.  A shingle of one set only can link nothing, so
    it only uses up its set's prefix; most sets run out of prefix this way and
    leave the join.
-3. Sets with equal prefix and size form a group.  Pairs of groups that share a
-   prefix shingle are filtered by size and by the number of shared shingles they
-   can still reach, then expanded to their members, which are verified exactly.
+3. Sets with equal prefix and size form a group.  Groups that share a prefix
+   shingle are filtered by size and by the number of shared shingles they can
+   still reach, then expanded to their members, which are verified exactly.
 
 Links are followed in two rounds, so that a large family of near copies does not
-have to be compared pair by pair: first each set is compared with the most
-typical set it shares a prefix shingle with, then all remaining pairs whose ends
-are not connected yet.
+yield all its pairs: first each set is compared with the most typical set that it
+shares a prefix shingle with.  Then components that share a prefix shingle but
+are not connected yet are compared, in blocks, until two of their sets match.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from shoplens.session import ensure_checkpoint_dir
 
 # Shingles that meet in one bucket, on average: some 50 MB of memory.
 BUCKET_SHINGLES = 4_000_000
+# Sets of a large component are compared in blocks of about this many.
+BLOCK_SETS = 128
 _LOW_BITS = 40  # of a shingle's hash are sent to its bucket; the bucket number stands for others
 
 
@@ -98,26 +100,42 @@ def _link(suspects: DataFrame, min_percent: int) -> DataFrame:
                .select("set_id", F.col("best.set_id").alias("other_id")), suspects, min_percent).checkpoint()
     joined = connected_components(first.select(F.col("set_id").alias("src"), F.col("other_id").alias("dst")))
 
-    # Round two: all pairs of groups that share a prefix shingle and aren't connected throughout.
-    cells = (members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .withColumn("component", F.coalesce("component", "set_id"))
-                    .select("group", "component", "set_id", "n", "shared").checkpoint())
-    parts = (cells.groupBy("group", "component", "n").agg(F.max("shared").alias("shared"))
-                  .join(postings, "group"))
-    open_ = parts.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    parts = parts.join(open_.select("shingle"), "shingle")
-    a, b = parts.alias("a"), parts.alias("b")
+    # Round two: components that share a prefix shingle are linked if any two of their sets are.
+    sets = (members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .withColumn("component", F.coalesce("component", "set_id")).checkpoint())
+    sizes = sets.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    places = (groups.join(members.groupBy("group").agg(F.first("shared").alias("shared")), "group")
+                    .select("group", F.posexplode("prefix").alias("at", "shingle"), "shared"))
+    places = (places.join(sets.select("group", "component", "n").distinct(), "group")
+                    .groupBy("shingle", "component", "n").agg(F.min(F.col("n") - F.col("shared") + F.col("at")).alias("at")))
+    several = places.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    places = places.join(several.select("shingle"), "shingle")
+    a, b = places.alias("a"), places.alias("b")
+    left_over = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-                    & _reachable(F.col("a.n"), F.col("a.shared"), F.col("b.n"), F.col("b.shared"), min_percent))
-              .select(F.col("a.group").alias("group"), F.col("a.component").alias("component"),
-                      F.col("b.group").alias("other_group"), F.col("b.component").alias("other_component"))
-              .distinct())
-    others = cells.select(*[F.col(c).alias(f"other_{c}") for c in cells.columns])
-    pairs = (pairs.join(cells, ["group", "component"]).join(others, ["other_group", "other_component"])
-                  .where(_reachable(F.col("n"), F.col("shared"), F.col("other_n"), F.col("other_shared"), min_percent))
-                  .select("set_id", F.col("other_set_id").alias("other_id")))
-    links = first.union(_verified(pairs, suspects, min_percent))
-    return connected_components(links.select(F.col("set_id").alias("src"), F.col("other_id").alias("dst")))
+                    & (left_over * (100 + min_percent) >= (F.col("a.n") + F.col("b.n")) * min_percent))
+              .select(F.col("a.component").alias("a"), F.col("b.component").alias("b")).distinct())
+    side = lambda name: sizes.select(F.col("component").alias(name), F.struct("size", "component").alias(f"{name}_size"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select(
+        F.least("a_size", "b_size")["component"].alias("small"), F.greatest("a_size", "b_size")["component"].alias("large"))
+
+    whole = (sets.join(suspects.select("set_id", "shingles"), "set_id").join(sizes, "component")
+                 .select("component", F.struct("n", "shared", "shingles").alias("set"),
+                         F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / BLOCK_SETS)).alias("block")))
+    blocks = (whole.join(pairs.select(F.col("large").alias("component")).distinct(), "component", "left_semi")
+                   .groupBy("component", "block").agg(F.collect_list("set").alias("sets")))
+    found = (pairs.join(whole.select(F.col("component").alias("small"), "set"), "small")
+                  .join(blocks.select(F.col("component").alias("large"), "sets"), "large")
+                  .where(F.exists("sets", lambda other: _similar(F.col("set"), other, min_percent)))
+                  .select("small", "large"))
+    return connected_components(first.select(F.col("set_id").alias("src"), F.col("other_id").alias("dst")).union(found))
+
+
+def _similar(a, b, min_percent: int):
+    total = (a["n"] + b["n"]) * min_percent
+    overlap = F.size(F.array_intersect(a["shingles"], b["shingles"]))
+    return F.when(F.least(a["shared"], b["shared"]) * (100 + min_percent) >= total,
+                  overlap * (100 + min_percent) >= total).otherwise(False)
 
 
 def _reachable(n, shared, other_n, other_shared, min_percent: int):
