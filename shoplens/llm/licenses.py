@@ -1,7 +1,7 @@
 """Find licence notices in texts by the Dice coefficient over word bigrams.
 
-Every line and every paragraph of a text is normalised to lower-case words and
-compared with licence templates: twice the shared word bigrams over the bigrams
+Every line of a text, and every paragraph none of whose lines matches, is
+normalised to lower-case words and compared with licence templates: twice the shared word bigrams over the bigrams
 of both.  A passage can only reach the threshold with templates of similar size,
 so most passages are dropped by their length alone.
 """
@@ -54,9 +54,15 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         score, name = min(((-s, name) for s, name in scores), default=(0.0, ""))
         return {"license": name, "score": -score, "passage": passage} if -score >= min_score else None
 
+    def named(lines: list[str]) -> list[dict]:
+        hits = [hit for line in lines if (hit := best(line))]
+        whole = None if hits or len(lines) == 1 else best("\n".join(lines))
+        return [whole] if whole else hits
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[hit for p in _passages(t or "") if (hit := best(p))] for t in batch.column("text").to_pylist()]
+            found = [[hit for lines in _paragraphs(t or "") for hit in named(lines)]
+                     for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _RESULT)], ["doc_id", "licenses"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -64,12 +70,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return rows.mapInArrow(scan, f"doc_id {id_type}, licenses array<struct<license:string,score:double,passage:string>>")
 
 
-def _passages(text: str) -> Iterator[str]:
-    """The paragraphs of several lines, each followed by its lines."""
-    for paragraph in re.split(r"\n\s*\n", text):
-        if "\n" in paragraph:
-            yield paragraph
-        yield from paragraph.split("\n")
+def _paragraphs(text: str) -> Iterator[list[str]]:
+    """The lines of each paragraph."""
+    return (paragraph.split("\n") for paragraph in re.split(r"\n\s*\n", text))
 
 
 def _words(text: str) -> list[str]:
