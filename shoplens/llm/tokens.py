@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,10 @@ class WordTokenizer:
         return [found[i] for i in range(len(words))]
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}  # of this worker process
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps its words from task to task."""
+    return WordTokenizer(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0,
@@ -115,8 +119,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                 .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _TOKENIZERS.setdefault(tokenizer_path, None) or WordTokenizer(tokenizer_path)
-        _TOKENIZERS[tokenizer_path] = tokenizer
+        tokenizer = word_tokenizer(tokenizer_path)
         part, number, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
