@@ -53,17 +53,26 @@ def is_type(event_type: str, col: str = "event_type") -> Column:
     return F.col(col) == F.lit(event_type)
 
 
+def exact_product(price_col: str, qty_col: str) -> Column:
+    """price * quantity as decimal(38,9) without rounding.
+
+    The whole part and the decimals of the price are multiplied apart, since one
+    product of a decimal(38,9) and a bigint would lose decimals.
+    """
+    price, qty = F.col(price_col), F.col(qty_col).cast("decimal(19,0)")
+    whole = F.when(price < 0, F.ceil(price)).otherwise(F.floor(price)).cast("decimal(29,0)")
+    decimals = (price % 1).cast("decimal(10,9)")
+    return ((whole * qty).cast("decimal(37,9)") + (decimals * qty).cast("decimal(37,9)")).cast("decimal(38,9)")
+
+
 def purchase_amount(type_col: str = "event_type", price_col: str = "price",
                     qty_col: str = "quantity") -> Column:
     """price * quantity for purchases, 0 for other rows.
 
-    The product keeps scale 9: the price is narrowed to decimal(27,9) and the
-    quantity widened to decimal(10,0) before multiplying, so the exact value
-    fits decimal(38,9).  A purchase with a NULL price or quantity yields NULL,
+    A purchase with a NULL price or quantity yields NULL,
     which ``sum`` skips.
     """
-    amount = (F.col(price_col).cast("decimal(27,9)")
-              * F.col(qty_col).cast("decimal(10,0)"))
+    amount = exact_product(price_col, qty_col)
     return F.when(F.col(type_col) == F.lit(PURCHASE), amount).otherwise(
         F.lit(0).cast("decimal(38,9)"))
 

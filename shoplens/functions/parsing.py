@@ -35,7 +35,10 @@ FACT_COLUMNS = ["event_id", "user_id", "session_id", "product_id", "event_type",
                 "event_date", "quantity", "price", "currency", "source", "attributes"]
 
 # Accepted event time text: date, 'T', time with optional fraction, then Z or an offset.
-EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+
+# A number with more than nine decimals under the key "price", as written in the payload.
+_LONG_PRICE = r'"price"[ \t\n\r]*:[ \t\n\r]*-?\d+\.\d{10,}(?![\deE])'
 
 # JSON insignificant white space around the payload.
 _JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
@@ -69,13 +72,21 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     text = messages.select(*keep, F.try_validate_utf8(F.col("payload").cast("string"))
                            .alias("_text"))
     body = F.regexp_replace(F.col("_text"), _JSON_SPACE, "")
+    # The JSON parser ignores what follows the first value.  So the payload is parsed as the
+    # first element of an array, and a mark behind it must come out as the second.
+    mark = F.md5("payload")
+    enclosed = F.concat(F.lit("["), F.col("_text"), F.lit(',"'), mark, F.lit('"]'))
     # The variant comes out of a one-element generator: a later filter on the
     # parse result (such as routing rejects) cannot then be rewritten into an
     # expression that repeats the JSON parse, so each payload is parsed once.
     parsed = text.select(*keep, "_text",
-                         F.explode(F.array(F.try_parse_json(F.col("_text")))).alias("_v"),
+                         F.explode(F.array(F.try_parse_json(enclosed))).alias("_all"), mark.alias("_mark"),
                          (F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}")))
                          .alias("_braced"))
+    parsed = parsed.select(*keep, "_text", F.try_variant_get("_all", "$[0]", "variant").alias("_v"),
+                           (F.col("_braced") & F.coalesce(
+                               F.try_variant_get("_all", "$[1]", "string") == F.col("_mark"), F.lit(False)))
+                           .alias("_braced"))
     fields = parsed.select(*keep, "_text", "_v", "_braced",
                            *[F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}")
                              for n in FIELDS])
@@ -120,9 +131,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     price, price_kind = _value("price"), _kind("price")
     price_value = F.try_variant_get(price, "$", "decimal(38,9)")
     scale = F.regexp_extract(price_kind, r"^DECIMAL\(\d+,(\d+)\)$", 1)
+    short = ~F.col("_text").rlike(_LONG_PRICE)
     exact = ((price_kind == "BIGINT")
              | (F.startswith(price_kind, F.lit("DECIMAL")) & (scale.try_cast("int") <= 9))
-             | ((price_kind == "DOUBLE")
+             | ((price_kind == "DOUBLE") & short
                 & (price_value.cast("double") == F.try_variant_get(price, "$", "double"))))
     price_ok = ~_present(price) | (exact & price_value.isNotNull())
     failures.append(F.when(~price_ok, F.lit("price is not a number with at most 9 decimals")))

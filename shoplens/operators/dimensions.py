@@ -41,10 +41,16 @@ def current_versions(df: DataFrame, key: str, version_col: str) -> DataFrame:
                       for c in df.columns]))
 
 
-def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Upsert: every row of ``updates`` plus the rows of ``current`` whose key it lacks."""
+def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str,
+                 version_col: str | None = None) -> DataFrame:
+    """Upsert: every row of ``updates`` plus the rows of ``current`` whose key it lacks.
+
+    With a ``version_col`` the latest version of each key stays, stored or new.
+    """
     if current is None:
         return updates
+    if version_col:
+        return current_versions(updates.unionByName(current.select(*updates.columns)), key, version_col)
     kept = current.join(updates.select(key), key, "left_anti")
     return updates.unionByName(kept.select(*updates.columns))
 

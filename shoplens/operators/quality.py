@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import exact_product
+
 # Key columns of the event fact table whose NULL share is tracked.
 EVENT_KEY_COLUMNS = ["event_id", "user_id", "session_id", "product_id", "event_type",
                      "event_ts", "event_date"]
@@ -118,8 +120,7 @@ def orders_items_check(orders: DataFrame, items: DataFrame) -> DataFrame:
     Both tables are tagged and unioned, then aggregated once by order_id: one
     shuffle instead of two aggregations and a full outer join.
     """
-    line_amount = (F.col("unit_price").cast("decimal(27,9)")
-                   * F.col("quantity").cast("decimal(10,0)"))
+    line_amount = exact_product("unit_price", "quantity")
     from_orders = orders.select(
         "order_id", F.lit(1).alias("order_row"), F.col("order_total").alias("total"),
         F.lit(0).alias("line"), F.lit(None).cast("decimal(38,9)").alias("amount"))

@@ -13,6 +13,7 @@ its own run date.  The default is the last day of the stored history.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,10 @@ from shoplens.sources.tables import append_table, read_stored, read_table, repla
 DEFAULT_AS_OF = dt.date(2025, 11, 30)
 
 
-def stored_path(spark: SparkSession, name: str) -> str:
-    """Default location of a table the jobs store."""
-    return posixpath.join(warehouse_dir(spark), "shoplens", name)
+def stored_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Default location of a table the jobs store; tables that grow with each run have one per ``root``."""
+    own = [hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]] if root else []
+    return posixpath.join(warehouse_dir(spark), "shoplens", *own, name)
 
 
 def register_views(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> list[str]:
@@ -306,17 +308,17 @@ def dedupe_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_products_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge all catalog versions into the current product table, newest update winning."""
-    target = target or stored_path(spark, "dim_products_current")
+    target = target or stored_path(spark, "dim_products_current", root)
     updates = dimensions.current_versions(_products(spark, root), "product_id", "updated_at")
-    layout.merge_into(spark, updates, target, "product_id", schemas.DIM_PRODUCTS)
+    layout.merge_into(spark, updates, target, "product_id", schemas.DIM_PRODUCTS, "updated_at")
     return read_stored(spark, target, schemas.DIM_PRODUCTS)
 
 
 def upsert_users_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge repeated user registrations into one current row per user."""
-    target = target or stored_path(spark, "dim_users_current")
+    target = target or stored_path(spark, "dim_users_current", root)
     updates = dimensions.current_versions(_users(spark, root), "user_id", "created_at")
-    layout.merge_into(spark, updates, target, "user_id", schemas.DIM_USERS)
+    layout.merge_into(spark, updates, target, "user_id", schemas.DIM_USERS, "created_at")
     return read_stored(spark, target, schemas.DIM_USERS)
 
 

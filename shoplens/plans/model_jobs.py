@@ -23,19 +23,13 @@ from shoplens.sources.tables import (
     replace_table,
 )
 
-_FITTED: dict[tuple, mf.MFModel] = {}
-
-
 def _ratings(spark: SparkSession, root: str, as_of) -> DataFrame:
     return features.interaction_ratings(read_table(spark, root, "fact_events"), as_of)
 
 
 def trained_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> mf.MFModel:
-    """The model fitted on the 30-day ratings for ``as_of``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, root, str(as_of))
-    if key not in _FITTED:
-        _FITTED[key] = mf.fit(_ratings(spark, root, as_of))
-    return _FITTED[key]
+    """The model fitted on the 30-day ratings for ``as_of``."""
+    return mf.fit(_ratings(spark, root, as_of))
 
 
 def train_mf_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -101,11 +95,8 @@ def holdout_split_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def _holdout_model(spark, root, as_of):
-    key = (spark.sparkContext.applicationId, root, str(as_of), "train-side")
     split = evaluation.holdout_split(_ratings(spark, root, as_of))
-    if key not in _FITTED:
-        _FITTED[key] = mf.fit(split.where(~F.col("is_holdout")).drop("is_holdout"))
-    return split, _FITTED[key]
+    return split, mf.fit(split.where(~F.col("is_holdout")).drop("is_holdout"))
 
 
 def evaluate_rmse_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

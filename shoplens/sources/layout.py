@@ -34,9 +34,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, key: str,
-               schema: StructType) -> None:
+               schema: StructType, version_col: str | None = None) -> None:
     """Upsert ``updates`` into the table at ``path`` by ``key``.
 
+    With a ``version_col`` an older update never replaces a newer stored row.
+
     New keys are inserted and existing keys replaced; keys the updates lack
     keep their stored rows.  Plain Parquet has no MERGE, so the merged rows
     are checkpointed (which ends their dependence on the stored files) and then
@@ -44,7 +46,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, key: str,
     """
     current = read_stored(spark, path, schema) if table_exists(spark, path) else None
     ensure_checkpoint_dir(spark)
-    merged = merge_by_key(current, updates.select(*schema.fieldNames()), key).checkpoint()
+    merged = merge_by_key(current, updates.select(*schema.fieldNames()), key, version_col).checkpoint()
     replace_table(merged, path, sort_by=[key])
 
 

@@ -147,24 +147,17 @@ DEDUPLICATED_EVENTS = StructType([StructField("message_id", StringType(), True)]
                                  + list(FACT_EVENTS.fields))
 
 
-def unique_messages(messages: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def unique_messages(messages: DataFrame) -> DataFrame:
     """One copy of each message_id, remembered across micro-batches and restarts.
 
-    Without a horizon every message ID ever seen stays in the state store, so
-    deduplication is exact forever.  With a horizon such as ``"7 days"``, IDs
-    are forgotten once the stream's publish time has moved that far past
-    them, which bounds the state; a message published more than the horizon
-    behind the newest one is then dropped as late.
+    Every message ID ever seen stays in the state store, on disk, so a late
+    message is kept however old it is.
     """
-    if redelivery_horizon is None:
-        return messages.dropDuplicates(["message_id"])
-    return (messages.withWatermark("publish_ts", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["message_id"]))
+    return messages.dropDuplicates(["message_id"])
 
 
 def start_deduplicated_ingest(messages: DataFrame, table: str, checkpoint: str,
-                              trigger: dict | None = None,
-                              redelivery_horizon: str | None = None) -> StreamingQuery:
+                              trigger: dict | None = None) -> StreamingQuery:
     """Like :func:`start_event_ingest`, keeping one row per message_id across restarts.
 
     Redeliveries repeat the whole message, so the first copy seen is kept and
@@ -172,7 +165,7 @@ def start_deduplicated_ingest(messages: DataFrame, table: str, checkpoint: str,
     """
     spark = messages.sparkSession
     require_table(spark, table, DEDUPLICATED_EVENTS)
-    unique = unique_messages(messages, redelivery_horizon)
+    unique = unique_messages(messages)
     events = by_date(parsing.parsed_events(parsing.parse_messages(unique), keep_message_id=True))
     return (_write(events, checkpoint, trigger).partitionBy("event_date")
             .queryName(f"ingest_dedup_{table}").toTable(table))

@@ -98,18 +98,3 @@ def test_dedup_ingest_and_live_aggregates_across_batches_and_restart(spark, scra
     got_pop = read_stored(spark, popular, ingest.LIVE_POPULARITY)
     assert sorted(map(tuple, got_pop.collect()), key=str) == \
         sorted(map(tuple, want_pop.collect()), key=str)
-
-
-def test_dedup_with_horizon_drops_copies(spark, scratch_dir):
-    paths = _split_source(spark, f"{scratch_dir}/source", parts=3)
-    table = "dedup_horizon_events"
-    layout.declare_table(spark, table, ingest.DEDUPLICATED_EVENTS, f"{scratch_dir}/t",
-                         ["event_date"])
-    stream = ingest.message_stream(spark, f"{scratch_dir}/source/part*", max_files_per_trigger=1)
-    ingest.start_deduplicated_ingest(stream, table, f"{scratch_dir}/ck", DRAIN,
-                                     redelivery_horizon="30 days").awaitTermination()
-    got = spark.table(table)
-    assert len(paths) == 3
-    assert got.select("message_id").distinct().count() == got.count()
-    unique = _messages(spark).dropDuplicates(["message_id"])
-    assert got.count() == parsing.parsed_events(parsing.parse_messages(unique)).count()
