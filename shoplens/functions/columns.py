@@ -25,8 +25,10 @@ DEFAULT_RATING = 1.0
 DEFAULT_WINDOW_DAYS = 30
 
 
-def as_date(value: str | dt.date) -> dt.date:
-    """Accept an ISO date string or a date."""
+def as_date(value: str | dt.date | None) -> dt.date:
+    """Accept an ISO date string or a date; None is today in UTC."""
+    if value is None:
+        return dt.datetime.now(dt.timezone.utc).date()
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)

@@ -6,29 +6,20 @@ product_id; not necessarily adjacent) whose whole minutes apart, truncated,
 are 0 to 30.  Each pair adds one to (a.product_id, b.product_id); pairs seen
 at least ``min_count`` times are kept.
 
-Plan, built for sessions of any length:
+Plan, the same for sessions of any length:
 
 1. Window rows with a session and an event time are reduced to one row per
    (session, event_ts, event_id, product_id) with its multiplicity ``n``.
-   Repeated deliveries collapse here instead of multiplying in the join.
-2. Every row gets a time bucket of ``max_minutes + 1`` minutes.  A later
-   partner within the band lies in the same or the next bucket, so the left
-   side is emitted for its own and the next bucket and the self-join is an
-   equi-join on (session_id, bucket).  A long session is spread over many
-   join keys instead of landing in one task, and adaptive execution splits
-   any join partition that is still skewed.
-3. A residual condition keeps strictly ordered pairs inside the band; a pair
-   of distinct groups contributes ``n_a * n_b`` pairs and a group meeting
-   itself in its own bucket ``n * (n - 1) / 2`` (copies of one event are
-   0 minutes apart), so no separate pass is needed for repeated events.
-4. Sessions that are dense (more than ``dense_groups`` distinct events in
-   one bucket, such as a crawler's) take a per-minute path instead: events
-   1 to 30 whole minutes apart are always inside the band and in time order,
-   so their pairs are products of per (session, minute, product) counts, and
-   only events of the same minute or exactly 31 minute-buckets apart are
-   paired one by one.  The work then grows with the events per minute rather
-   than with the events per 31 minutes.
-5. Pair counts are summed per product pair with a map-side partial
+   Repeated deliveries collapse here instead of multiplying in a join.
+2. Events 1 to 30 clock minutes apart are always inside the band and in time
+   order, so their pairs are products of per (session, minute, product) counts.
+   The counts are joined on (session, 31-minute bucket), the earlier side in its
+   own and the next bucket, which spreads a long session over many keys.
+3. Only events of the same clock minute, whose order needs the full tie-break,
+   and those 31 clock minutes apart, which may lie just outside the band, are
+   paired one by one, joined on (session, minute).  A group of ``n`` copies
+   meeting itself gives ``n * (n - 1) / 2`` pairs.
+4. Pair counts are summed per product pair with a map-side partial
    aggregate, then filtered by ``min_count``.
 """
 
@@ -51,10 +42,6 @@ from shoplens.operators.ranking import (
 
 DEFAULT_MAX_MINUTES = 30
 DEFAULT_MIN_COUNT = 2
-# A session with more distinct events than this in one band-wide bucket is dense.
-DEFAULT_DENSE_GROUPS = 2000
-# Largest dense-session list that is broadcast to the join instead of shuffled.
-MAX_BROADCAST_SESSIONS = 100_000
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -67,123 +54,68 @@ def _ordered_before(a_ts: Column, a_eid: Column, a_pid: Column,
             | ((a_ts == b_ts) & (a_eid == b_eid) & F.coalesce(pid_less, F.lit(False))))
 
 
-def _event_groups(events: DataFrame, band_us: int) -> DataFrame:
+def _event_groups(events: DataFrame) -> DataFrame:
     """One row per (session, event_ts, event_id, product_id) with its multiplicity ``n``."""
     return (events
             .where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
             .groupBy("session_id", "event_ts", "event_id", "product_id")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("us", F.unix_micros("event_ts"))
-            .withColumn("bucket", F.floor(F.col("us") / F.lit(band_us))))
+            .withColumn("minute", F.floor(F.col("us") / F.lit(_MICROS_PER_MINUTE))))
 
 
-def _sides():
-    """The two sides of a self-join on (session_id, ``key``), columns prefixed a_ and b_."""
-    def side(prefix: str) -> list:
+def _close_pairs(groups: DataFrame, max_minutes: int) -> DataFrame:
+    """Pairs of events of one clock minute, or ``max_minutes + 1`` clock minutes apart."""
+    def side(prefix: str) -> list[Column]:
         return [F.col("event_ts").alias(f"{prefix}_ts"), F.col("us").alias(f"{prefix}_us"),
                 F.col("event_id").alias(f"{prefix}_eid"),
                 F.col("product_id").alias(f"{prefix}_pid"), F.col("n").alias(f"{prefix}_n")]
-    return side("a"), side("b")
 
-
-def _event_pairs(left: DataFrame, right: DataFrame, keys: list[str], band_us: int,
-                 own_key: str) -> DataFrame:
-    """Ordered in-band pairs of event groups joined on ``keys``.
-
-    A group meeting itself (same ``own_key`` value on both sides) gives its
-    n copies' n * (n - 1) / 2 pairs.
-    """
+    meets = F.explode(F.array(F.col("minute"), F.col("minute") + max_minutes + 1))
+    earlier = groups.select("session_id", meets.alias("minute"), *side("a"))
+    later = groups.select("session_id", "minute", *side("b"))
     ordered = _ordered_before(F.col("a_ts"), F.col("a_eid"), F.col("a_pid"),
                               F.col("b_ts"), F.col("b_eid"), F.col("b_pid"))
-    same = ((F.col(f"a_{own_key}") == F.col(own_key)) & (F.col("a_ts") == F.col("b_ts"))
-            & (F.col("a_eid") == F.col("b_eid")) & F.col("a_pid").eqNullSafe(F.col("b_pid")))
-    in_band = (F.col("b_us") - F.col("a_us")) < F.lit(band_us)
+    same = ((F.col("a_ts") == F.col("b_ts")) & F.col("a_eid").eqNullSafe(F.col("b_eid"))
+            & F.col("a_pid").eqNullSafe(F.col("b_pid")))
+    in_band = (F.col("b_us") - F.col("a_us")) < F.lit((max_minutes + 1) * _MICROS_PER_MINUTE)
     pairs = F.when(same, F.expr("(a_n * (a_n - 1)) div 2")).otherwise(F.col("a_n") * F.col("b_n"))
-    return (left.join(right, on=keys, how="inner")
+    return (earlier.join(later, ["session_id", "minute"])
             .where((ordered & in_band) | (same & (F.col("a_n") > 1)))
             .select(F.col("a_pid").alias("product_a"), F.col("b_pid").alias("product_b"),
                     pairs.cast("bigint").alias("pairs")))
 
 
-def _bucket_pairs(groups: DataFrame, band_us: int) -> DataFrame:
-    """Pairs through a join on (session, band-wide bucket); the left side also meets the next bucket."""
-    a, b = _sides()
-    left = groups.select("session_id", F.col("bucket").alias("a_bucket"),
-                         F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
-                         *a)
-    right = groups.select("session_id", "bucket", *b)
-    return _event_pairs(left, right, ["session_id", "bucket"], band_us, "bucket")
-
+def _counted_pairs(groups: DataFrame, max_minutes: int) -> DataFrame:
+    """Pairs of events 1 to ``max_minutes`` clock minutes apart, from counts per minute."""
+    counts = (groups.groupBy("session_id", "minute", "product_id").agg(F.sum("n").alias("n"))
+              .withColumn("bucket", F.floor(F.col("minute") / F.lit(max_minutes + 1))))
+    meets = F.explode(F.array(F.col("bucket"), F.col("bucket") + 1))
+    earlier = counts.select("session_id", meets.alias("bucket"), F.col("minute").alias("a_minute"),
+                            F.col("product_id").alias("product_a"), F.col("n").alias("a_n"))
+    later = counts.select("session_id", "bucket", F.col("minute").alias("b_minute"),
+                          F.col("product_id").alias("product_b"), F.col("n").alias("b_n"))
+    apart = F.col("b_minute") - F.col("a_minute")
+    return (earlier.join(later, ["session_id", "bucket"]).where(apart.between(1, max_minutes))
+            .select("product_a", "product_b", (F.col("a_n") * F.col("b_n")).alias("pairs")))
 
-def _minute_pairs(groups: DataFrame, max_minutes: int) -> DataFrame:
-    """Pairs for dense sessions, mostly from per-minute product counts.
 
-    With whole-minute buckets, two events 1 to ``max_minutes`` buckets apart
-    are always inside the band (under ``max_minutes + 1`` minutes) and always
-    in time order, so those pairs are products of per (session, minute,
-    product) counts.  Only events of the same minute (whose order needs the
-    full tie-break) and events exactly ``max_minutes + 1`` buckets apart
-    (which may or may not be in the band) are paired one by one.
-    """
-    band_us = (max_minutes + 1) * _MICROS_PER_MINUTE
-    g = groups.withColumn("minute", F.floor(F.col("us") / F.lit(_MICROS_PER_MINUTE)))
-    a, b = _sides()
-    same_minute = _event_pairs(g.select("session_id", F.col("minute").alias("a_minute"),
-                                        "minute", *a),
-                               g.select("session_id", "minute", *b),
-                               ["session_id", "minute"], band_us, "minute")
-    edge = (g.select("session_id", (F.col("minute") + max_minutes + 1).alias("minute"),
-                     F.col("us").alias("a_us"), F.col("product_id").alias("product_a"),
-                     F.col("n").alias("a_n"))
-            .join(g.select("session_id", "minute", F.col("us").alias("b_us"),
-                           F.col("product_id").alias("product_b"), F.col("n").alias("b_n")),
-                  ["session_id", "minute"])
-            .where((F.col("b_us") - F.col("a_us")) < F.lit(band_us))
-            .select("product_a", "product_b", (F.col("a_n") * F.col("b_n")).alias("pairs")))
-    if max_minutes < 1:
-        return same_minute.unionByName(edge)
-    counts = g.groupBy("session_id", "minute", "product_id").agg(F.sum("n").alias("c"))
-    later = F.sequence(F.col("minute") + 1, F.col("minute") + max_minutes)
-    inner = (counts.select("session_id", F.explode(later).alias("minute"),
-                           F.col("product_id").alias("product_a"), F.col("c").alias("a_c"))
-             .join(counts.select("session_id", "minute", F.col("product_id").alias("product_b"),
-                                 F.col("c").alias("b_c")), ["session_id", "minute"])
-             .groupBy("product_a", "product_b")
-             .agg(F.sum(F.col("a_c") * F.col("b_c")).alias("pairs")))
-    return same_minute.unionByName(edge).unionByName(inner)
-
-
-def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTES,
-                        dense_groups: int | None = DEFAULT_DENSE_GROUPS) -> DataFrame:
+def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTES) -> DataFrame:
     """(product_a, product_b, pairs) for every in-band ordered pair of ``events``.
 
     ``events`` are the rows to pair (already windowed).  Rows without a session
     or an event time pair with nothing.  Sum the result by product pair for the
-    graph.  Sessions with more than ``dense_groups`` distinct events in one
-    band-wide bucket take the per-minute path, every other session the
-    bucket join; both are exact.
+    graph.
     """
-    band_us = (max_minutes + 1) * _MICROS_PER_MINUTE
-    groups = _event_groups(events, band_us)
-    if dense_groups is None:
-        return _bucket_pairs(groups, band_us)
-    dense = (groups.groupBy("session_id", "bucket").agg(F.count(F.lit(1)).alias("_g"))
-             .where(F.col("_g") > dense_groups).select("session_id").distinct())
-    n_dense = dense.count()
-    if n_dense == 0:
-        return _bucket_pairs(groups, band_us)
-    # The dense-session list is broadcast only when its checked size is small.
-    marker = F.broadcast(dense) if n_dense <= MAX_BROADCAST_SESSIONS else dense
-    sparse_pairs = _bucket_pairs(groups.join(marker, "session_id", "left_anti"), band_us)
-    dense_pairs = _minute_pairs(groups.join(marker, "session_id", "left_semi"), max_minutes)
-    return sparse_pairs.unionByName(dense_pairs)
+    groups = _event_groups(events)
+    return _close_pairs(groups, max_minutes).unionByName(_counted_pairs(groups, max_minutes))
 
 
 def co_visitation(events: DataFrame, as_of: str | dt.date, days: int = DEFAULT_WINDOW_DAYS,
-                  max_minutes: int = DEFAULT_MAX_MINUTES, min_count: int = DEFAULT_MIN_COUNT,
-                  dense_groups: int | None = DEFAULT_DENSE_GROUPS) -> DataFrame:
+                  max_minutes: int = DEFAULT_MAX_MINUTES,
+                  min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """The co-visitation edge list (product_a, product_b, co_occurrences) of the window."""
-    pairs = session_pair_counts(window_events(events, as_of, days), max_minutes, dense_groups)
+    pairs = session_pair_counts(window_events(events, as_of, days), max_minutes)
     return (pairs.groupBy("product_a", "product_b")
             .agg(F.sum("pairs").cast("bigint").alias("co_occurrences"))
             .where(F.col("co_occurrences") >= F.lit(min_count)))

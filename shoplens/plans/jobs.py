@@ -7,7 +7,7 @@ DataFrame.  Jobs whose output is a stored table write it first (under
 warehouse) and return the stored rows.
 
 ``as_of`` is the snapshot day the nightly jobs report on; a scheduler passes
-its own run date.  The default is the last day of the stored history.
+its own run date.  The default is today in UTC.
 """
 
 from __future__ import annotations
@@ -18,22 +18,20 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.columns import as_date
 from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
 from shoplens.session import ensure_checkpoint_dir, warehouse_dir
 from shoplens.sources import layout, schemas
 from shoplens.sources.tables import append_table, read_stored, read_table, replace_table
 
-# Snapshot day of the nightly jobs when the caller gives none.
-DEFAULT_AS_OF = dt.date(2025, 11, 30)
 
+def stored_path(spark: SparkSession, name: str, root: str) -> str:
+    """Default location of a table the jobs store, apart for each ``root`` it is built from."""
+    own = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return posixpath.join(warehouse_dir(spark), "shoplens", own, name)
 
-def stored_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Default location of a table the jobs store; tables that grow with each run have one per ``root``."""
-    own = [hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]] if root else []
-    return posixpath.join(warehouse_dir(spark), "shoplens", *own, name)
 
-
-def register_views(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> list[str]:
+def register_views(spark: SparkSession, root: str, as_of=None) -> list[str]:
     """Name the stored tables and the rating view as temporary views for SQL users.
 
     The rating view ``v_interactions_for_ml`` is evaluated when read, like the
@@ -65,63 +63,63 @@ def _popularity(spark: SparkSession, root: str, as_of) -> DataFrame:
 
 # -- rolling feature tables ---------------------------------------------------
 
-def user_daily_activity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def user_daily_activity_job(spark: SparkSession, root: str, as_of=None,
                             target: str | None = None) -> DataFrame:
     """Rebuild the 30-day daily activity table, partitioned by event_date."""
-    target = target or stored_path(spark, "user_daily_activity")
+    target = target or stored_path(spark, "user_daily_activity", root)
     replace_table(features.user_daily_activity(_events(spark, root), as_of), target,
                   partition_by=["event_date"], sort_by=["user_id"])
     return read_stored(spark, target, schemas.USER_DAILY_ACTIVITY)
 
 
-def user_product_interactions_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def user_product_interactions_job(spark: SparkSession, root: str, as_of=None,
                                   target: str | None = None) -> DataFrame:
     """Rebuild the 30-day user-product interaction table, stamped with partition_date."""
-    target = target or stored_path(spark, "user_product_interactions")
+    target = target or stored_path(spark, "user_product_interactions", root)
     replace_table(features.user_product_interactions(_events(spark, root), as_of), target,
                   partition_by=["partition_date"], sort_by=["user_id", "product_id"])
     return read_stored(spark, target, schemas.USER_PRODUCT_INTERACTIONS)
 
 
-def product_popularity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def product_popularity_job(spark: SparkSession, root: str, as_of=None,
                            target: str | None = None) -> DataFrame:
     """Rebuild the 30-day product popularity table, stamped with partition_date."""
-    target = target or stored_path(spark, "product_popularity")
+    target = target or stored_path(spark, "product_popularity", root)
     replace_table(_popularity(spark, root, as_of), target,
                   partition_by=["partition_date"], sort_by=["product_id", "category"])
     return read_stored(spark, target, schemas.PRODUCT_POPULARITY)
 
 
-def co_visitation_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def co_visitation_job(spark: SparkSession, root: str, as_of=None,
                       target: str | None = None) -> DataFrame:
     """Rebuild the co-visitation edge table."""
-    target = target or stored_path(spark, "co_visitation")
+    target = target or stored_path(spark, "co_visitation", root)
     replace_table(covisit.co_visitation(_events(spark, root), as_of), target,
                   sort_by=["product_a", "product_b"])
     return read_stored(spark, target, schemas.CO_VISITATION)
 
 
-def interaction_ratings_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def interaction_ratings_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The per-event implicit rating view that trains the recommender."""
     return features.interaction_ratings(_events(spark, root), as_of)
 
 
-def purchase_ratings_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def purchase_ratings_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Purchase-only rating view."""
     return features.purchase_ratings(_events(spark, root), as_of)
 
 
-def user_features_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def user_features_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per-user ranking features."""
     return features.user_features(_events(spark, root), _users(spark, root), as_of)
 
 
-def product_features_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def product_features_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per-product ranking features."""
     return features.product_features(_events(spark, root), _products(spark, root), as_of)
 
 
-def product_reach_approx_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def product_reach_approx_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Estimated distinct users per product over 30 days."""
     return features.product_reach_approx(_events(spark, root), as_of)
 
@@ -131,17 +129,17 @@ def daily_active_users_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return features.daily_active_users_approx(_events(spark, root))
 
 
-def session_funnel_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def session_funnel_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Daily session conversion from view to cart add to purchase."""
     return funnels.session_funnel(_events(spark, root), as_of)
 
 
-def user_category_affinity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def user_category_affinity_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each user's 30-day views and purchases per category, with the category's share."""
     return funnels.user_category_affinity(_events(spark, root), _products(spark, root), as_of)
 
 
-def repeat_purchase_rate_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def repeat_purchase_rate_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per product, the share of 30-day buyers who bought it more than once."""
     return funnels.repeat_purchase_rate(_events(spark, root), as_of)
 
@@ -153,33 +151,33 @@ def repeat_purchase_gap_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- popularity lists -----------------------------------------------------------
 
-def top_popular_products_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_popular_products_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The ten most popular products of the last 30 days."""
     return ranking.top_popular_products(_popularity(spark, root, as_of))
 
 
-def trending_products_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def trending_products_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The ten most popular products of the last 7 days."""
     return ranking.trending_products(_events(spark, root), _products(spark, root), as_of)
 
 
-def top_per_category_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_per_category_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The ten most popular products of every category."""
     return ranking.top_per_category(_popularity(spark, root, as_of))
 
 
 def top_per_category_trending_job(spark: SparkSession, root: str,
-                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+                                  as_of=None) -> DataFrame:
     """The ten most popular products of every category over the last 7 days."""
     return ranking.top_per_category_trending(_events(spark, root), _products(spark, root), as_of)
 
 
-def category_prior_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def category_prior_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Category views relative to the most viewed category."""
     return ranking.category_prior(_popularity(spark, root, as_of))
 
 
-def top_products_per_user_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_products_per_user_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each user's ten most interacted-with products."""
     interactions = features.user_product_interactions(_events(spark, root), as_of)
     return ranking.top_products_per_user(interactions)
@@ -187,13 +185,13 @@ def top_products_per_user_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 
 # -- similar items ------------------------------------------------------------------
 
-def similar_items_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def similar_items_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten co-visited products for every product."""
     return covisit.similar_items(covisit.co_visitation(_events(spark, root), as_of))
 
 
 def similar_items_with_fallback_job(spark: SparkSession, root: str,
-                                    as_of=DEFAULT_AS_OF) -> DataFrame:
+                                    as_of=None) -> DataFrame:
     """Similar items for every catalog product, popular products where none co-occur."""
     events = _events(spark, root)
     products = _products(spark, root)
@@ -204,7 +202,7 @@ def similar_items_with_fallback_job(spark: SparkSession, root: str,
 
 # -- recommendations from rating means --------------------------------------------------
 
-def recommend_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def recommend_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten products for every user: rating-mean scores, popularity for the rest."""
     events = _events(spark, root)
     ratings = features.interaction_ratings(events, as_of)
@@ -213,7 +211,7 @@ def recommend_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
                              features.product_popularity(events, _products(spark, root), as_of))
 
 
-def recommend_blended_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def recommend_blended_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Blended top ten for every user from rating-mean candidates and popularity."""
     events = _events(spark, root)
     ratings = features.interaction_ratings(events, as_of)
@@ -225,8 +223,9 @@ def recommend_blended_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 
 # -- data quality ----------------------------------------------------------------------
 
-# Check time of the quality jobs when the caller gives none: midnight UTC after as_of.
-DEFAULT_CHECK_TIME = dt.datetime(2025, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+def _end_of_day(as_of) -> dt.datetime:
+    """Midnight UTC after ``as_of``, the check time of the quality jobs."""
+    return dt.datetime.combine(as_date(as_of) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
 
 
 def dq_daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -244,24 +243,22 @@ def dq_event_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_event_mix(_events(spark, root))
 
 
-def dq_recency_job(spark: SparkSession, root: str,
-                   check_time: dt.datetime = DEFAULT_CHECK_TIME) -> DataFrame:
-    """Newest event time, lag, future and NULL-time events."""
-    return quality.dq_recency(_events(spark, root), check_time)
+def dq_recency_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Newest event time, lag, future and NULL-time events, seen from the end of ``as_of``."""
+    return quality.dq_recency(_events(spark, root), _end_of_day(as_of))
 
 
-def dq_results_job(spark: SparkSession, root: str, run_date=DEFAULT_AS_OF,
-                   check_time: dt.datetime = DEFAULT_CHECK_TIME,
+def dq_results_job(spark: SparkSession, root: str, as_of=None,
                    target: str | None = None) -> DataFrame:
     """Append this run's quality results to the stored quality log and return them.
 
-    The log is partitioned by run_date and only ever appended to, so earlier
+    The log is partitioned by run_date (``as_of``) and only ever appended to, so earlier
     runs stay untouched.  The rows are checkpointed before the append, so the
     returned rows are exactly the appended ones.
     """
     ensure_checkpoint_dir(spark)
-    target = target or stored_path(spark, "dq_results")
-    results = quality.dq_results(_events(spark, root), run_date, check_time).checkpoint()
+    target = target or stored_path(spark, "dq_results", root)
+    results = quality.dq_results(_events(spark, root), as_date(as_of), _end_of_day(as_of)).checkpoint()
     append_table(results, target, partition_by=["run_date"])
     return results
 
@@ -287,7 +284,7 @@ WRITE_FACT_ORDERS_SQL = "SELECT * FROM fact_orders"
 def publish_fact_events_job(spark: SparkSession, root: str,
                             target: str | None = None) -> DataFrame:
     """Lay out the event facts partitioned by event_date, sorted by user and product."""
-    target = target or stored_path(spark, "fact_events")
+    target = target or stored_path(spark, "fact_events", root)
     layout.write_clustered(_events(spark, root), target, "event_date", ["user_id", "product_id"])
     return read_stored(spark, target, schemas.FACT_EVENTS)
 
@@ -295,7 +292,7 @@ def publish_fact_events_job(spark: SparkSession, root: str,
 def write_fact_orders_job(spark: SparkSession, root: str,
                           target: str | None = None) -> DataFrame:
     """Lay out the order facts partitioned by order_date, sorted by user."""
-    target = target or stored_path(spark, "fact_orders")
+    target = target or stored_path(spark, "fact_orders", root)
     layout.write_clustered(read_table(spark, root, "fact_orders"), target, "order_date",
                            ["user_id"])
     return read_stored(spark, target, schemas.FACT_ORDERS)
@@ -311,7 +308,7 @@ def upsert_products_job(spark: SparkSession, root: str, target: str | None = Non
     target = target or stored_path(spark, "dim_products_current", root)
     updates = dimensions.current_versions(_products(spark, root), "product_id", "updated_at")
     layout.merge_into(spark, updates, target, "product_id", schemas.DIM_PRODUCTS, "updated_at")
-    return read_stored(spark, target, schemas.DIM_PRODUCTS)
+    return layout.latest_rows(spark, target, ["product_id"], schemas.DIM_PRODUCTS)
 
 
 def upsert_users_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -319,13 +316,13 @@ def upsert_users_job(spark: SparkSession, root: str, target: str | None = None)
     target = target or stored_path(spark, "dim_users_current", root)
     updates = dimensions.current_versions(_users(spark, root), "user_id", "created_at")
     layout.merge_into(spark, updates, target, "user_id", schemas.DIM_USERS, "created_at")
-    return read_stored(spark, target, schemas.DIM_USERS)
+    return layout.latest_rows(spark, target, ["user_id"], schemas.DIM_USERS)
 
 
 def backfill_products_job(spark: SparkSession, root: str,
                           target: str | None = None) -> DataFrame:
     """Write the catalog extended with stub rows for products only events name."""
-    target = target or stored_path(spark, "dim_products_backfilled")
+    target = target or stored_path(spark, "dim_products_backfilled", root)
     replace_table(dimensions.backfill_products(_events(spark, root), _products(spark, root)),
                   target, sort_by=["product_id"])
     return read_stored(spark, target, schemas.DIM_PRODUCTS)
@@ -333,7 +330,7 @@ def backfill_products_job(spark: SparkSession, root: str,
 
 def backfill_users_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the user table extended with stub rows for users only events name."""
-    target = target or stored_path(spark, "dim_users_backfilled")
+    target = target or stored_path(spark, "dim_users_backfilled", root)
     replace_table(dimensions.backfill_users(_events(spark, root), _users(spark, root)),
                   target, sort_by=["user_id"])
     return read_stored(spark, target, schemas.DIM_USERS)

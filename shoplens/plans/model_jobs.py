@@ -13,8 +13,8 @@ from shoplens.functions.columns import as_date, window_cutoff
 from shoplens.operators import covisit, evaluation, features, serving
 from shoplens.operators import model as mf
 from shoplens.operators.ranking import DEFAULT_TOP_K
-from shoplens.plans.jobs import DEFAULT_AS_OF, stored_path
-from shoplens.sources import schemas
+from shoplens.plans.jobs import stored_path
+from shoplens.sources import layout, schemas
 from shoplens.sources.tables import (
     append_table,
     overwrite_partitions,
@@ -27,19 +27,19 @@ def _ratings(spark: SparkSession, root: str, as_of) -> DataFrame:
     return features.interaction_ratings(read_table(spark, root, "fact_events"), as_of)
 
 
-def trained_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> mf.MFModel:
+def trained_model(spark: SparkSession, root: str, as_of=None) -> mf.MFModel:
     """The model fitted on the 30-day ratings for ``as_of``."""
     return mf.fit(_ratings(spark, root, as_of))
 
 
-def train_mf_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def train_mf_job(spark: SparkSession, root: str, as_of=None,
                  target: str | None = None, purchases_only: bool = False) -> DataFrame:
     """Fit on all 30-day ratings, store the model under one name (replacing the previous
     one) and return the stored model's factors as (kind, id, factors) rows.
 
     ``purchases_only`` trains on the purchase ratings alone instead.
     """
-    target = target or stored_path(spark, "models/mf_recommender")
+    target = target or stored_path(spark, "models/mf_recommender", root)
     if purchases_only:
         events = read_table(spark, root, "fact_events")
         mf.fit(features.purchase_ratings(events, as_of)).save(target)
@@ -48,22 +48,22 @@ def train_mf_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return mf.model_rows(mf.MFModel.load(spark, target))
 
 
-def score_items_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def score_items_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Predicted rating of every trained product for every user of the user table."""
     return mf.score_items(trained_model(spark, root, as_of), read_table(spark, root, "dim_users"))
 
 
-def product_embeddings_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def product_embeddings_job(spark: SparkSession, root: str, as_of=None,
                            target: str | None = None) -> DataFrame:
     """Replace the stored product embedding table with the model's product factors."""
-    target = target or stored_path(spark, "product_embeddings")
+    target = target or stored_path(spark, "product_embeddings", root)
     replace_table(mf.product_embeddings(trained_model(spark, root, as_of)), target,
                   sort_by=["product_id"])
     return spark.read.parquet(target).select("product_id", "embedding", "updated_at")
 
 
 def similar_items_by_embedding_job(spark: SparkSession, root: str,
-                                   as_of=DEFAULT_AS_OF) -> DataFrame:
+                                   as_of=None) -> DataFrame:
     """Ten nearest products of every product by cosine similarity of its embedding."""
     return mf.similar_by_embedding(mf.product_embeddings(trained_model(spark, root, as_of)))
 
@@ -73,7 +73,7 @@ def _popularity(spark, root, as_of):
                                        read_table(spark, root, "dim_products"), as_of)
 
 
-def recommend_trained_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def recommend_trained_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten model products for every user, the popular list for users without factors."""
     users = read_table(spark, root, "dim_users")
     top = mf.top_items(trained_model(spark, root, as_of), users, DEFAULT_TOP_K)
@@ -81,7 +81,7 @@ def recommend_trained_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 
 
 def recommend_blended_trained_job(spark: SparkSession, root: str,
-                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+                                  as_of=None) -> DataFrame:
     """Blended top ten from the 30 best model candidates and normalized popularity."""
     users = read_table(spark, root, "dim_users")
     pool = mf.top_items(trained_model(spark, root, as_of), users,
@@ -89,7 +89,7 @@ def recommend_blended_trained_job(spark: SparkSession, root: str,
     return serving.recommend_blended(users, pool, _popularity(spark, root, as_of))
 
 
-def holdout_split_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def holdout_split_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Every 30-day rating with its repeatable holdout flag."""
     return evaluation.holdout_split(_ratings(spark, root, as_of))
 
@@ -99,13 +99,13 @@ def _holdout_model(spark, root, as_of):
     return split, mf.fit(split.where(~F.col("is_holdout")).drop("is_holdout"))
 
 
-def evaluate_rmse_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def evaluate_rmse_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Fit on the training side and report the held-out rating error."""
     split, model = _holdout_model(spark, root, as_of)
     return evaluation.evaluate_rmse(split, model)
 
 
-def evaluate_ranking_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def evaluate_ranking_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Precision and recall at 10 of the model and of the popular list on the holdout."""
     split, model = _holdout_model(spark, root, as_of)
     return evaluation.evaluate_ranking(split, model, DEFAULT_TOP_K)
@@ -150,28 +150,28 @@ def load_version(spark: SparkSession, models_root: str, name: str,
     return mf.MFModel.load(spark, path[0])
 
 
-def train_mf_versioned_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def train_mf_versioned_job(spark: SparkSession, root: str, as_of=None,
                            models_root: str | None = None, keep: int = 3) -> DataFrame:
     """Retrain, store the fit as a new version and return the version list.
 
     The newest ``keep`` versions are marked active for serving and rollback;
     older versions are kept on storage but marked inactive.
     """
-    models_root = models_root or stored_path(spark, "models")
+    models_root = models_root or stored_path(spark, "models", root)
     save_version(trained_model(spark, root, as_of), models_root, "mf_recommender")
     return model_versions(spark, models_root, "mf_recommender", keep)
 
 
 # -- nightly refresh ------------------------------------------------------------------------
 
-def refresh_features_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def refresh_features_job(spark: SparkSession, root: str, as_of=None,
                          target_root: str | None = None) -> DataFrame:
     """Rebuild every feature table for one as_of and retrain the recommender.
 
     Returns one row per stored output: (table_name, path, rows); the row
     counts are observed while writing, so no table is read back to count it.
     """
-    target_root = target_root or stored_path(spark, "refresh")
+    target_root = target_root or stored_path(spark, "refresh", root)
     events = read_table(spark, root, "fact_events")
     products = read_table(spark, root, "dim_products")
     outputs = {
@@ -200,21 +200,43 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return spark.createDataFrame(written, "table_name string, path string, rows bigint")
 
 
+def similar_items_stored_job(spark: SparkSession, root: str,
+                             target_root: str | None = None) -> DataFrame:
+    """Top ten co-visited products for every product, from the edges the last refresh stored."""
+    target_root = target_root or stored_path(spark, "refresh", root)
+    return covisit.similar_items(read_stored(
+        spark, posixpath.join(target_root, "co_visitation"), schemas.CO_VISITATION))
+
+
+def recommend_blended_stored_job(spark: SparkSession, root: str,
+                                 target_root: str | None = None) -> DataFrame:
+    """Blended top ten for every user, from the model and popularity the last refresh stored."""
+    target_root = target_root or stored_path(spark, "refresh", root)
+    users = read_table(spark, root, "dim_users")
+    model = mf.MFModel.load(spark, posixpath.join(target_root, "mf_recommender"))
+    popularity = read_stored(spark, posixpath.join(target_root, "product_popularity"),
+                             schemas.PRODUCT_POPULARITY)
+    pool = mf.top_items(model, users, serving.CANDIDATE_FACTOR * DEFAULT_TOP_K)
+    return serving.recommend_blended(users, pool, popularity)
+
+
 def refresh_daily_activity_incremental_job(spark: SparkSession, root: str,
-                                           as_of=DEFAULT_AS_OF, days_back: int = 1,
+                                           as_of=None, days_back: int = 1,
                                            target: str | None = None) -> DataFrame:
-    """Bring the daily activity table from ``as_of - days_back`` forward to ``as_of``.
+    """Bring the stored daily activity table forward to ``as_of``, or build it if there is none.
 
-    The table built for the earlier day is refreshed in place: event dates from
-    the earlier as_of on (future ones included) are recomputed and only those
-    date partitions are overwritten; dates that fell out of the 30-day window
-    are then emptied.  The result equals a full rebuild for ``as_of``.
+    A stored table, refreshed last at most ``days_back`` days before, is updated in
+    place: event dates from ``as_of - days_back`` on (future ones included) are
+    recomputed and only those date partitions are overwritten; dates that fell out
+    of the 30-day window are then emptied.
     """
-    target = target or stored_path(spark, "user_daily_activity_incremental")
+    target = target or stored_path(spark, "user_daily_activity_incremental", root)
     events = read_table(spark, root, "fact_events")
+    if not layout.table_exists(spark, target):
+        replace_table(features.user_daily_activity(events, as_of), target,
+                      partition_by=["event_date"], sort_by=["user_id"])
+        return read_stored(spark, target, schemas.USER_DAILY_ACTIVITY)
     previous = as_date(as_of) - dt.timedelta(days=days_back)
-    replace_table(features.user_daily_activity(events, previous), target,
-                  partition_by=["event_date"], sort_by=["user_id"])
     fresh = features.daily_activity(events.where(F.col("event_date") >= F.lit(previous)))
     overwrite_partitions(fresh, target, ["event_date"])
     expire_partitions(spark, target, "event_date", window_cutoff(as_of),

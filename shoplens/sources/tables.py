@@ -42,22 +42,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def cluster_for_write(df: DataFrame, partition_by: list[str] | None,
                       sort_by: list[str] | None) -> DataFrame:
-    """Arrange rows so each task writes a contiguous key range, sorted.
-
-    Partitioned tables are range-partitioned on (partition columns, sort
-    keys): a task then writes only a few partition folders, so the file
-    count stays near the number of partitions instead of tasks x partitions,
-    and one very large partition value is still split over several tasks by
-    the sort keys.  Rows are sorted inside each file so Parquet min/max
-    statistics let readers skip row groups on the sort keys.
+    """Gather the rows of each partition value, sorted inside each file.
+
+    The rebalance hint lets adaptive execution split a large partition value over
+    several tasks and give small ones to a shared task, by the bytes it measures.
+    Sorted files let readers skip row groups on the sort keys.
     """
-    keys = (partition_by or []) + (sort_by or [])
     if partition_by:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *keys)
-    if keys:
-        df = df.sortWithinPartitions(*keys)
-    return df
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    keys = (partition_by or []) + (sort_by or [])
+    return df.sortWithinPartitions(*keys) if keys else df
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

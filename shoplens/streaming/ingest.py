@@ -1,9 +1,9 @@
 """Continuous ingest of raw event messages.
 
 The stream is source -> stateless parse -> append sink; each micro-batch is
-parsed by executors with built-in expressions (no Python worker), and the
-only shuffle groups a batch's rows by event date before the partitioned
-write (plus, optionally, a round-robin spread of large files before parsing).  Exactly-once
+parsed by executors with built-in expressions (no Python worker), and every
+task writes the rows it parsed: no shuffle, but for an optional round-robin
+spread of large files before parsing.  Exactly-once
 output on restart comes from the checkpoint (source offsets) together with the
 file sink's commit log: a restarted query neither loses nor repeats rows.
 
@@ -14,15 +14,14 @@ file sink's commit log: a restarted query neither loses nor repeats rows.
   the main stream.
 * :func:`start_deduplicated_ingest` additionally drops broker redeliveries:
   seen message IDs are kept in the state store, sharded by message_id across
-  the shuffle partitions, and survive restarts with the checkpoint; an
-  optional redelivery horizon bounds that state (:func:`unique_messages`).
+  the shuffle partitions, and survive restarts with the checkpoint.
 * :func:`message_stream` reads message files; :func:`kafka_message_stream`
   reads a Kafka topic into the same (message_id, publish_ts, payload) shape.
 * :func:`start_daily_activity_upsert` and :func:`start_product_popularity_upsert`
   keep aggregate tables current: a streaming aggregation emits the changed
-  groups with their full totals each micro-batch and ``foreachBatch`` upserts
-  them.  Replaying a batch after a failure rewrites the same totals, so the
-  upsert is idempotent.
+  groups with their full totals each micro-batch, which are stored as a change
+  set of their own.  Replaying a batch after a failure replaces its set, and no
+  earlier set is touched.  :func:`shoplens.sources.layout.latest_rows` reads the table.
 """
 
 from __future__ import annotations
@@ -36,10 +35,8 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from shoplens.functions import parsing
 from shoplens.functions.columns import ADD_TO_CART, PURCHASE, VIEW, is_type, revenue_sum
-from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources.layout import require_table, table_exists
+from shoplens.sources.layout import require_table, store_changes
 from shoplens.sources.schemas import EVENT_MESSAGES, FACT_EVENTS, REJECTED_MESSAGES
-from shoplens.sources.tables import overwrite_partitions, read_stored, replace_table
 
 _GLOB_CHARS = set("*?[]{}")
 
@@ -97,22 +94,6 @@ def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
     return messages.repartition(partitions) if partitions else messages
 
 
-# Tasks that write one event date of a micro-batch: the current date holds most
-# rows of a live batch, so it is spread over several writers.
-WRITERS_PER_DATE = 8
-
-
-def by_date(events: DataFrame, writers_per_date: int = WRITERS_PER_DATE) -> DataFrame:
-    """Group a micro-batch's rows by event_date before the partitioned write.
-
-    Each date is written by at most ``writers_per_date`` tasks instead of by
-    every task, which keeps the number of files per batch near the number of
-    dates it touches.
-    """
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(writers_per_date))
-    return events.repartition("event_date", salt)
-
-
 def _write(df: DataFrame, checkpoint: str, trigger: dict | None):
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
@@ -127,7 +108,7 @@ def start_event_ingest(messages: DataFrame, table: str, checkpoint: str,
     """
     spark = messages.sparkSession
     require_table(spark, table, FACT_EVENTS)
-    events = by_date(parsing.parse_events(spread(messages, parse_partitions)))
+    events = parsing.parse_events(spread(messages, parse_partitions))
     return (_write(events, checkpoint, trigger).partitionBy("event_date")
             .queryName(f"ingest_{table}").toTable(table))
 
@@ -166,7 +147,7 @@ def start_deduplicated_ingest(messages: DataFrame, table: str, checkpoint: str,
     spark = messages.sparkSession
     require_table(spark, table, DEDUPLICATED_EVENTS)
     unique = unique_messages(messages)
-    events = by_date(parsing.parsed_events(parsing.parse_messages(unique), keep_message_id=True))
+    events = parsing.parsed_events(parsing.parse_messages(unique), keep_message_id=True)
     return (_write(events, checkpoint, trigger).partitionBy("event_date")
             .queryName(f"ingest_dedup_{table}").toTable(table))
 
@@ -182,39 +163,12 @@ def _live_events(messages: DataFrame) -> DataFrame:
     return parsing.parsed_events(parsing.parse_messages(unique_messages(messages)))
 
 
-def _upsert(spark: SparkSession, changed: DataFrame, target: str, keys: list[str],
-            partition_col: str | None) -> None:
-    """Replace the stored rows of the changed keys (NULL keys match each other)."""
-    ensure_checkpoint_dir(spark)
-    if not table_exists(spark, target):
-        if partition_col:
-            overwrite_partitions(changed, target, [partition_col])
-        else:
-            replace_table(changed, target)
-        return
-    current = read_stored(spark, target).select(*changed.columns)
-    if partition_col:
-        dates = changed.select(partition_col).distinct()
-        current = current.join(dates, current[partition_col].eqNullSafe(dates[partition_col]),
-                               "left_semi")
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(changed.select(*keys), cond, "left_anti")
-    merged = kept.unionByName(changed).checkpoint()
-    if partition_col:
-        overwrite_partitions(merged, target, [partition_col])
-    else:
-        replace_table(merged, target)
-
-
 def start_daily_activity_upsert(messages: DataFrame, target: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Keep a per (user_id, event_date) activity table current from the message stream.
 
-    Each message_id counts once.  The table is partitioned by event_date and
-    only the dates a micro-batch touches are rewritten.
+    Each message_id counts once.  The table belongs to its checkpoint: a new
+    checkpoint needs a new ``target``.
     """
     totals = (_live_events(messages).groupBy("user_id", "event_date")
               .agg(F.count(F.lit(1)).alias("events"),
@@ -222,28 +176,21 @@ def start_daily_activity_upsert(messages: DataFrame, target: str, checkpoint: st
                    F.count_if(is_type(ADD_TO_CART)).alias("adds"),
                    F.count_if(is_type(PURCHASE)).alias("purchases"),
                    revenue_sum().alias("revenue")))
-    spark = messages.sparkSession
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, batch, target, ["user_id", "event_date"], "event_date")
-
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .foreachBatch(upsert).start())
+            .foreachBatch(lambda batch, number: store_changes(batch, target, number)).start())
 
 
 def start_product_popularity_upsert(messages: DataFrame, target: str, checkpoint: str,
                                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep live per-product views, purchases and revenue current from the message stream."""
+    """Keep live per-product views, purchases and revenue current from the message stream.
+
+    The table belongs to its checkpoint: a new checkpoint needs a new ``target``.
+    """
     totals = (_live_events(messages).groupBy("product_id")
               .agg(F.count_if(is_type(VIEW)).alias("views"),
                    F.count_if(is_type(PURCHASE)).alias("purchases"),
                    revenue_sum().alias("revenue")))
-    spark = messages.sparkSession
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, batch, target, ["product_id"], None)
-
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .foreachBatch(upsert).start())
+            .foreachBatch(lambda batch, number: store_changes(batch, target, number)).start())

@@ -9,6 +9,9 @@ import pytest
 
 from shoplens.session import build_session
 
+# The last day of the stored history.
+AS_OF = "2025-11-30"
+
 TABLES = ["event_messages", "fact_events", "dim_products", "dim_users", "fact_orders",
           "fact_order_items"]
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+from functools import partial
+
 import pytest
 
 from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
 from shoplens.plans import jobs
-from tests.conftest import data_root
+from tests.conftest import AS_OF, data_root
 from tests.sql_check import assert_same, duck
 
 CASES = {
@@ -46,26 +49,22 @@ CASES = {
 }
 
 
+def _dated(job):
+    """The job for the last day of the tables, if it reports on a day."""
+    return partial(job, as_of=AS_OF) if "as_of" in inspect.signature(job).parameters else job
+
+
 def _stored(job, name):
     """Run a storing job against a fresh target folder."""
     import tempfile
 
     def run(spark, root):
         target = tempfile.mkdtemp(prefix=f"shoplens-{name}-")
-        return job(spark, root, target=target + "/t")
+        return _dated(job)(spark, root, target=target + "/t")
     return run
 
 
-def _all_dense(spark, root):
-    """Co-visitation with every session sent through the per-minute path."""
-    from shoplens.sources.tables import read_table
-
-    return covisit.co_visitation(read_table(spark, root, "fact_events"), jobs.DEFAULT_AS_OF,
-                                 dense_groups=0)
-
-
 CASES.update({
-    "co_visitation_dense_path": (_all_dense, covisit.CO_VISITATION_SQL),
     "dq_results": (_stored(jobs.dq_results_job, "dq"), quality.DQ_RESULTS_SQL),
     "publish_fact_events": (_stored(jobs.publish_fact_events_job, "fe"),
                             jobs.PUBLISH_FACT_EVENTS_SQL),
@@ -83,4 +82,4 @@ CASES.update({
 def test_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     root = data_root(scale)
-    assert_same(job(spark, root), duck(root), sql)
+    assert_same(_dated(job)(spark, root), duck(root), sql)

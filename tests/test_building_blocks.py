@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import dimensions, ranking
 from shoplens.operators import model as mf
-from shoplens.sources.layout import merge_into
-from shoplens.sources.tables import read_stored
+from shoplens.sources.layout import latest_rows, merge_into
 
 
 def test_global_rank_is_dense_and_ordered(spark):
@@ -40,10 +40,32 @@ def test_merge_replaces_inserts_and_keeps(spark, scratch_dir):
     merge_into(spark, first, target, "product_id", struct)
     second = spark.createDataFrame([("p2", 20), ("p3", 30)], schema)
     merge_into(spark, second, target, "product_id", struct)
-    got = sorted(tuple(r) for r in read_stored(spark, target, struct).collect())
+    got = sorted(tuple(r) for r in latest_rows(spark, target, ["product_id"], struct).collect())
     assert got == [("p1", 1), ("p2", 20), ("p3", 30)]
 
 
+def test_merge_keeps_newer_rows_and_survives_a_failed_write(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+
+    struct = StructType.fromDDL("user_id string, city string, version int")
+    target = f"{scratch_dir}/current"
+
+    def merge(rows):
+        merge_into(spark, spark.createDataFrame(rows, struct), target, "user_id", struct, "version")
+
+    def stored():
+        return sorted(tuple(r) for r in latest_rows(spark, target, ["user_id"], struct).collect())
+
+    merge([("u1", "a", 2), ("u2", "b", 1)])
+    merge([("u1", "old", 1), ("u3", "c", 1)])
+    assert stored() == [("u1", "a", 2), ("u2", "b", 1), ("u3", "c", 1)]
+    failing = spark.createDataFrame([("u2", "x", 5)], struct).selectExpr(
+        "user_id", "if(version = 5, raise_error('made to fail'), city) AS city", "version")
+    with pytest.raises(Exception, match="made to fail"):
+        merge_into(spark, failing, target, "user_id", struct, "version")
+    assert stored() == [("u1", "a", 2), ("u2", "b", 1), ("u3", "c", 1)]
+
+
 def test_current_versions_pick_newest(spark):
     import datetime as dt
 

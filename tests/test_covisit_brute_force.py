@@ -65,20 +65,17 @@ def test_matches_pairwise_count(spark):
         rows = _events(seed)
         df = spark.createDataFrame(rows, FACT_EVENTS)
         want = _brute(rows)
-        # Default threshold (every session sparse), a low one (the hot session is
-        # dense) and one that sends every session through the per-minute path.
-        for dense in (covisit.DEFAULT_DENSE_GROUPS, 20, 0, None):
-            got = {(r.product_a, r.product_b): r.co_occurrences
-                   for r in covisit.co_visitation(df, "2025-11-20", dense_groups=dense).collect()}
-            assert got == want, dense
+        got = {(r.product_a, r.product_b): r.co_occurrences
+               for r in covisit.co_visitation(df, "2025-11-20").collect()}
+        assert got == want
 
 
-def test_dense_path_with_other_band(spark):
+def test_matches_pairwise_count_with_other_bands(spark):
     rows = _events(3)
     df = spark.createDataFrame(rows, FACT_EVENTS)
     for minutes in (0, 5):
         want = _brute(rows, max_minutes=minutes, min_count=1)
         got = {(r.product_a, r.product_b): r.co_occurrences
-               for r in covisit.co_visitation(df, "2025-11-20", max_minutes=minutes, min_count=1,
-                                              dense_groups=0).collect()}
+               for r in covisit.co_visitation(df, "2025-11-20", max_minutes=minutes,
+                                              min_count=1).collect()}
         assert got == want, minutes

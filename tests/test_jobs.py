@@ -6,8 +6,8 @@ import pytest
 
 from shoplens.operators import features
 from shoplens.plans import jobs, model_jobs
-from tests.conftest import data_root
-from tests.sql_check import assert_same, duck
+from tests.conftest import AS_OF, data_root
+from tests.sql_check import assert_same, duck, rows_of_spark
 
 
 def _within(estimate, exact):
@@ -23,23 +23,24 @@ def test_approximate_distinct_counts(spark, scale):
     assert got.keys() == exact.keys()
     assert all(_within(got[d], exact[d]) for d in exact)
     exact = dict(con.execute(features.PRODUCT_REACH_EXACT_SQL).fetchall())
-    got = {r.product_id: r.reach for r in jobs.product_reach_approx_job(spark, root).collect()}
+    got = {r.product_id: r.reach for r in jobs.product_reach_approx_job(spark, root, as_of=AS_OF).collect()}
     assert got.keys() == exact.keys()
     assert all(_within(got[p], exact[p]) for p in exact)
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
     root = data_root("sf0.01")
-    got = model_jobs.refresh_daily_activity_incremental_job(spark, root,
-                                                            target=f"{scratch_dir}/daily")
+    for day in ("2025-11-28", AS_OF):
+        got = model_jobs.refresh_daily_activity_incremental_job(
+            spark, root, as_of=day, days_back=2, target=f"{scratch_dir}/daily")
     assert_same(got, duck(root), features.USER_DAILY_ACTIVITY_SQL)
     assert got.where("event_date < DATE'2025-10-31'").count() == 0
 
 
 def test_quality_log_appends(spark, scratch_dir):
     root = data_root("sf0.001")
-    first = jobs.dq_results_job(spark, root, target=f"{scratch_dir}/log").count()
-    jobs.dq_results_job(spark, root, run_date="2025-12-01", target=f"{scratch_dir}/log")
+    first = jobs.dq_results_job(spark, root, as_of=AS_OF, target=f"{scratch_dir}/log").count()
+    jobs.dq_results_job(spark, root, as_of="2025-12-01", target=f"{scratch_dir}/log")
     log = spark.read.parquet(f"{scratch_dir}/log")
     by_run = {str(r.run_date): r["count"] for r in log.groupBy("run_date").count().collect()}
     assert by_run == {"2025-11-30": first, "2025-12-01": first}
@@ -48,7 +49,7 @@ def test_quality_log_appends(spark, scratch_dir):
 def test_versions_accumulate_and_roll_back(spark, scratch_dir):
     root = data_root("sf0.001")
     for _ in range(4):
-        versions = model_jobs.train_mf_versioned_job(spark, root, models_root=scratch_dir, keep=3)
+        versions = model_jobs.train_mf_versioned_job(spark, root, as_of=AS_OF, models_root=scratch_dir, keep=3)
     rows = sorted(versions.collect(), key=lambda r: r.age)
     assert len(rows) == 4 and [r.active for r in rows] == [True, True, True, False]
     oldest = model_jobs.load_version(spark, scratch_dir, "mf_recommender", rows[-1].version)
@@ -57,21 +58,28 @@ def test_versions_accumulate_and_roll_back(spark, scratch_dir):
 
 def test_nightly_refresh_writes_every_table(spark, scratch_dir):
     summary = {r.table_name: r.rows for r in model_jobs.refresh_features_job(
-        spark, data_root("sf0.001"), target_root=scratch_dir).collect()}
+        spark, data_root("sf0.001"), as_of=AS_OF, target_root=scratch_dir).collect()}
     assert set(summary) == {"user_daily_activity", "user_product_interactions",
                             "product_popularity", "co_visitation", "interaction_ratings",
                             "mf_recommender"}
     assert summary["user_daily_activity"] > 0 and summary["mf_recommender"] > 0
     for name in ("user_daily_activity", "co_visitation", "interaction_ratings"):
         assert spark.read.parquet(f"{scratch_dir}/{name}").count() == summary[name]
+    # Serving from the stored tables gives what a fresh computation gives.
+    root = data_root("sf0.001")
+    for stored, fresh in [
+            (model_jobs.similar_items_stored_job, jobs.similar_items_job),
+            (model_jobs.recommend_blended_stored_job, model_jobs.recommend_blended_trained_job)]:
+        got = rows_of_spark(stored(spark, root, target_root=scratch_dir))
+        assert got and got == rows_of_spark(fresh(spark, root, as_of=AS_OF))
 
 
 def test_views_answer_sql(spark):
     root = data_root("sf0.001")
-    names = jobs.register_views(spark, root)
+    names = jobs.register_views(spark, root, as_of=AS_OF)
     assert "v_interactions_for_ml" in names
     got = spark.sql("SELECT count(*) FROM v_interactions_for_ml").first()[0]
-    assert got == jobs.interaction_ratings_job(spark, root).count()
+    assert got == jobs.interaction_ratings_job(spark, root, as_of=AS_OF).count()
 
 
 def test_conform_casts_to_declared_schema(spark):
@@ -111,6 +119,6 @@ def test_command_line_runs_a_job(spark, scratch_dir, capsys):
 
     names = available_jobs()
     assert {"user_daily_activity", "ingest_events", "train_mf", "recommend"} <= set(names)
-    main(["top_popular_products", "--root", data_root("sf0.001"),
+    main(["top_popular_products", "--root", data_root("sf0.001"), "--as-of", AS_OF,
           "--output", f"{scratch_dir}/top"])
     assert spark.read.parquet(f"{scratch_dir}/top").count() == 10

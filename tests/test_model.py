@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import evaluation, features
 from shoplens.operators import model as mf
 from shoplens.plans import model_jobs
-from tests.conftest import data_root
+from tests.conftest import AS_OF, data_root
 from tests.sql_check import assert_same, duck
 
 
@@ -22,13 +22,13 @@ def root():
 
 @pytest.fixture(scope="module")
 def fitted(spark, root):
-    return model_jobs.trained_model(spark, root)
+    return model_jobs.trained_model(spark, root, as_of=AS_OF)
 
 
 def test_train_rows_cover_ratings_and_beat_the_mean(spark, root, fitted, scratch_dir):
-    rows = model_jobs.train_mf_job(spark, root, target=f"{scratch_dir}/model")
+    rows = model_jobs.train_mf_job(spark, root, as_of=AS_OF, target=f"{scratch_dir}/model")
     ratings = features.interaction_ratings(
-        spark.read.parquet(f"{root}/fact_events.parquet"), model_jobs.DEFAULT_AS_OF)
+        spark.read.parquet(f"{root}/fact_events.parquet"), AS_OF)
     users = {r[0] for r in ratings.select("user_id").distinct().collect()}
     items = {r[0] for r in ratings.select("product_id").distinct().collect()}
     got = rows.collect()
@@ -53,7 +53,7 @@ def test_train_rows_cover_ratings_and_beat_the_mean(spark, root, fitted, scratch
 
 def test_same_seed_same_factors(spark, root, fitted):
     ratings = features.interaction_ratings(
-        spark.read.parquet(f"{data_root('sf0.001')}/fact_events.parquet"), model_jobs.DEFAULT_AS_OF)
+        spark.read.parquet(f"{data_root('sf0.001')}/fact_events.parquet"), AS_OF)
     a = {r.product_id: r.factors for r in mf.fit(ratings).item_factors().collect()}
     b = {r.product_id: r.factors for r in mf.fit(ratings).item_factors().collect()}
     assert a.keys() == b.keys() and all(np.allclose(a[k], b[k]) for k in a)
@@ -104,17 +104,17 @@ def test_blocked_scoring_over_many_blocks(spark):
 
 
 def test_holdout_split_matches_sql(spark, root):
-    assert_same(model_jobs.holdout_split_job(spark, root), duck(root), evaluation.HOLDOUT_SPLIT_SQL)
+    assert_same(model_jobs.holdout_split_job(spark, root, as_of=AS_OF), duck(root), evaluation.HOLDOUT_SPLIT_SQL)
 
 
 def test_evaluation_fixed_parts_match_sql(spark, root):
     con = duck(root)
-    rmse = model_jobs.evaluate_rmse_job(spark, root).first()
+    rmse = model_jobs.evaluate_rmse_job(spark, root, as_of=AS_OF).first()
     want = con.execute(evaluation.EVALUATE_RMSE_FIXED_SQL).fetchall()[0]
     assert (rmse.scored, rmse.unscored) == (want[0], want[1])
     assert rmse.baseline_rmse == pytest.approx(want[2], abs=1e-9)
     assert math.isfinite(rmse.rmse)
-    ranking = model_jobs.evaluate_ranking_job(spark, root).first()
+    ranking = model_jobs.evaluate_ranking_job(spark, root, as_of=AS_OF).first()
     want = con.execute(evaluation.EVALUATE_RANKING_FIXED_SQL).fetchall()[0]
     assert (ranking.k, ranking.users) == (want[0], want[1])
     assert ranking.popular_precision_at_k == pytest.approx(want[2], abs=1e-9)
@@ -123,16 +123,16 @@ def test_evaluation_fixed_parts_match_sql(spark, root):
 
 
 def test_trained_recommendations_branches(spark, root):
-    recs = model_jobs.recommend_trained_job(spark, root)
+    recs = model_jobs.recommend_trained_job(spark, root, as_of=AS_OF)
     ratings = features.interaction_ratings(
-        spark.read.parquet(f"{root}/fact_events.parquet"), model_jobs.DEFAULT_AS_OF)
+        spark.read.parquet(f"{root}/fact_events.parquet"), AS_OF)
     rated = {r[0] for r in ratings.select("user_id").distinct().collect()}
     rows = recs.collect()
     by_user = {}
     for r in rows:
         by_user.setdefault(r.user_id, set()).add(r.source)
     assert all(s == ({"mf"} if u in rated else {"popular"}) for u, s in by_user.items())
-    blended = model_jobs.recommend_blended_trained_job(spark, root).collect()
+    blended = model_jobs.recommend_blended_trained_job(spark, root, as_of=AS_OF).collect()
     assert {r.user_id for r in blended} == set(by_user)
     for r in blended:
         if r.source == "mf":

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import parsing
 from shoplens.operators import features
+from shoplens.plans import streams
 from shoplens.sources import layout, schemas
-from shoplens.sources.tables import read_stored
 from shoplens.streaming import ingest
 from tests.conftest import data_root
 
@@ -91,10 +91,30 @@ def test_dedup_ingest_and_live_aggregates_across_batches_and_restart(spark, scra
     assert got.count() == batch.count()
     assert got.select("message_id").distinct().count() == got.count()
     want_daily = features.daily_activity(batch.drop("message_id"))
-    got_daily = read_stored(spark, daily, schemas.USER_DAILY_ACTIVITY)
+    got_daily = layout.latest_rows(spark, daily, ["user_id", "event_date"], schemas.USER_DAILY_ACTIVITY)
     assert sorted(map(tuple, got_daily.collect()), key=str) == \
         sorted(map(tuple, want_daily.collect()), key=str)
     want_pop = features.product_event_totals(batch.drop("message_id"))
-    got_pop = read_stored(spark, popular, ingest.LIVE_POPULARITY)
+    got_pop = layout.latest_rows(spark, popular, ["product_id"], ingest.LIVE_POPULARITY)
     assert sorted(map(tuple, got_pop.collect()), key=str) == \
         sorted(map(tuple, want_pop.collect()), key=str)
+
+
+def test_jobs_go_on_from_their_checkpoint(spark, scratch_dir):
+    messages = _messages(spark, "sf0.001")
+    source, target = f"{scratch_dir}/event_messages.parquet", f"{scratch_dir}/out"
+
+    def run():
+        events = streams.ingest_events_job(spark, scratch_dir, target=f"{target}/events").count()
+        live = streams.stream_product_popularity_job(spark, scratch_dir, target=f"{target}/live")
+        return events, live.agg({"views": "sum"}).first()[0]
+
+    def expected(rows):
+        unique = parsing.parse_events(rows.dropDuplicates(["message_id"]))
+        return parsing.parse_events(rows).count(), unique.where("event_type = 'view'").count()
+
+    first = messages.where("publish_ts < '2025-11-01'")
+    first.coalesce(1).write.parquet(source)
+    assert run() == run() == expected(first)
+    messages.where("publish_ts >= '2025-11-01' or publish_ts is null").coalesce(1).write.mode("append").parquet(source)
+    assert run() == expected(messages)
