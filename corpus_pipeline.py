@@ -20,16 +20,23 @@ from shoplens.llm.toxicity import train_toxicity
 from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import table_path
 
-# IDs to leave out are broadcast up to this number, some 50 MB.
-BROADCAST_IDS = 2_000_000
+# Rows to leave out are broadcast up to this number, some 50 MB.
+BROADCAST_ROWS = 2_000_000
+_ROW = "_row_number"
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ID is not in ``rejected`` (doc_id)."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    rejected = rejected.where("doc_id is not null").select("doc_id").checkpoint()
-    few = rejected.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(rejected) if few else rejected, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` below the checkpoint folder with a number for every row, as IDs can be missing or repeated."""
+    path = posixpath.join(ensure_checkpoint_dir(docs.sparkSession), f"rows-{uuid.uuid4()}")
+    docs.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered rows that are not in ``rejected``, without their numbers."""
+    rejected = rejected.select(_ROW).checkpoint()
+    few = rejected.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(rejected) if few else rejected, _ROW, "left_anti").drop(_ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,14 +46,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest ID of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one row of each near-duplicate group, one with the smallest ID; a missing ID comes last."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id_col=_ROW).select(F.col("doc_id").alias(_ROW), "component_id")
+    groups = groups.join(rows.select(_ROW, "doc_id"), _ROW).checkpoint()
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", _ROW)).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(f"first.{_ROW}")
+    return _without(rows, groups.join(kept, _ROW, "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(table_path(root, "benchmark"))
-    return _without(docs, contaminated_words(docs, benchmark).where("n_hit > 0"))
+    rows = _numbered(docs)
+    found = contaminated_words(rows, benchmark, id_col=_ROW).where("n_hit > 0")
+    return _without(rows, found.withColumnRenamed("doc_id", _ROW))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
