@@ -64,9 +64,10 @@ class WordTokenizer:
 
     def __init__(self, path: str, max_words: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._line = self._encode(["\n"])[0]
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._apart = re.compile("|".join([r"\s", *added]))
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
 
@@ -88,8 +89,11 @@ class WordTokenizer:
         return done
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode words with a space before each; plain ones share a call, a line apart."""
-        plain = [i for i, w in enumerate(words) if not re.search(r"\s", w)]
+        """Encode words with a space before each; plain ones share a call, a line apart.
+
+        White space and the tokenizer's added tokens, such as an end mark, would change how a line break is read.
+        """
+        plain = [i for i, w in enumerate(words) if not self._apart.search(w)]
         other = sorted(set(range(len(words))).difference(plain))
         found = dict(zip(other, self._encode([" " + words[i] for i in other])))
         line = np.frombuffer(self._line, "<u4")[0]
