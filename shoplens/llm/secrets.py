@@ -3,14 +3,16 @@
 Some secrets have a known form: an assignment to a name like ``password``, an
 access key, a long run of hexadecimal digits.  Others are only recognised by
 being random text in a sensitive place.  For those, every long mixed token soon
-after a word like ``key`` or ``auth`` is compressed together with the text
-before it, with a dictionary of common identifiers.  Known names and repeated
-text add few bytes, a secret adds nearly its whole length.
+after a word like ``key`` or ``auth``, symbols included and across line breaks, is
+compressed together with the text before it, with a dictionary of common
+identifiers.  Known names and repeated text add few bytes, a secret adds nearly
+its whole length.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,8 +34,17 @@ connection database production development localhost example placeholder changem
 import export const string number boolean object array length value index result getElementById application
 service account storage bucket region endpoint version signature certificate encryption algorithm base64 sha256
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 XXXXXXXXXXXXXXXX 0000000000000000"""
-_SENSITIVE = re.compile(r"(?:auth|bearer|credential|private|signature|session|cookie|passphrase|pwd|key)\w{0,12}"
-                        r"""["']?[\x20:=]{1,3}["']?(?=([A-Za-z0-9+/_=-]{16,}))""", re.IGNORECASE | re.ASCII)
+_STEMS = ("auth", "bearer", "credential", "private", "signature", "session", "cookie", "passphrase", "passw", "pwd",
+          "secret", "token", "key")
+_SENSITIVE = re.compile(rf"(?:{'|'.join(_STEMS)})\w*", re.IGNORECASE | re.ASCII)
+# A name inside a token, as in key=value; the value follows.
+_NAMED = re.compile(rf"""(?:{'|'.join(_STEMS)})\w*["']?[:=]""", re.IGNORECASE | re.ASCII)
+_SHORTEST = 16
+# Lines of base64, the last of any length, or any run of visible characters.
+_TOKEN = re.compile(r"(?<![!-~])(?:[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{40,})*\r?\n[A-Za-z0-9+/]+={0,2}(?![!-~])"
+                    rf"|[!-~]{{{_SHORTEST},}})")
+_OPENING, _CLOSING = "\"'`([{<:=,;", "\"'`)]}>,;:.!?"
+_REACH = 120  # characters from a sensitive word to the start of its token
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -48,8 +59,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts have no spans; other columns are ignored.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        primed = zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        primed = _compressor(identifiers)
         for batch in batches:
             spans = [_spans(t or "", primed, min_novelty, context_chars) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, _SPANS)], ["doc_id", "spans"])
@@ -63,6 +73,31 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
                              ("novelty", pa.float64())]))
 
 
+def _compressor(identifiers: str) -> zstandard.ZstdCompressor:
+    """Shortens repeated text only: with these settings a small alphabet, as of base64, saves nothing."""
+    params = zstandard.ZstdCompressionParameters.from_level(
+        3, strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, write_content_size=False)
+    return zstandard.ZstdCompressor(compression_params=params, dict_data=zstandard.ZstdCompressionDict(
+        identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Long tokens with letters and digits that follow a sensitive word."""
+    words = [m.end() for m in _SENSITIVE.finditer(text)]
+    for token in _TOKEN.finditer(text) if words else ():
+        start, end = token.span()
+        named = [m.end() for m in _NAMED.finditer(text, start, end)]
+        before = bisect_right(words, start)
+        if named:
+            start = named[-1]
+        elif not before or words[before - 1] < start - _REACH:
+            continue
+        value = text[start:end].lstrip(_OPENING)
+        start, value = end - len(value), value.rstrip(_CLOSING)
+        if len(value) >= _SHORTEST and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
+            yield start, start + len(value)
+
+
 def _spans(text: str, primed: zstandard.ZstdCompressor, min_novelty: float, context_chars: int) -> list[dict]:
     found = []
     lowered = text.lower()
@@ -73,12 +108,9 @@ def _spans(text: str, primed: zstandard.ZstdCompressor, min_novelty: float, cont
     if b"\1" * 24 in text.encode("utf-8", "replace").translate(_HEX_BYTES):
         found += [(2, *m.span()) for m in _HEX.finditer(text)]
     known = list(found)
-    if any(w in lowered for w in ("auth", "bearer", "credential", "private", "signature", "session", "cookie",
-                                  "passphrase", "pwd", "key")):
-        for m in _SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            mixed = re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-            if mixed and all(end <= a or start >= b for _, a, b in known) and \
+    if any(w in lowered for w in _STEMS):
+        for start, end in _candidates(text):
+            if all(end <= a or start >= b for _, a, b in known) and \
                     _novelty(text, start, end, primed, context_chars) >= min_novelty:
                 found.append((3, start, end))
     return [{"kind": KINDS[kind], "start": start, "end": end,
