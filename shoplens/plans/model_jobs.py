@@ -9,11 +9,12 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import as_date, window_cutoff
+from shoplens.functions.columns import as_date
 from shoplens.operators import covisit, evaluation, features, serving
 from shoplens.operators import model as mf
 from shoplens.operators.ranking import DEFAULT_TOP_K
 from shoplens.plans.jobs import stored_path
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources import layout, schemas
 from shoplens.sources.tables import (
     append_table,
@@ -225,35 +226,51 @@ def refresh_daily_activity_incremental_job(spark: SparkSession, root: str,
                                            target: str | None = None) -> DataFrame:
     """Bring the stored daily activity table forward to ``as_of``, or build it if there is none.
 
-    A stored table, refreshed last at most ``days_back`` days before, is updated in
-    place: event dates from ``as_of - days_back`` on (future ones included) are
-    recomputed and only those date partitions are overwritten; dates that fell out
-    of the 30-day window are then emptied.
+    A row count and a digest of the events of each date are stored beside the table.
+    Event dates from ``as_of - days_back`` on (future ones included), and earlier
+    ones of the 30-day window whose events changed since the last refresh, are
+    recomputed, and only those date partitions are overwritten; dates that
+    are no longer in the window, or have no events left, are then emptied.
     """
     target = target or stored_path(spark, "user_daily_activity_incremental", root)
-    events = read_table(spark, root, "fact_events")
+    ensure_checkpoint_dir(spark)
+    events = features.window_events(read_table(spark, root, "fact_events"), as_of)
+    current = _date_digests(events).checkpoint()
+    digests = f"{target.rstrip('/')}_digests"
     if not layout.table_exists(spark, target):
-        replace_table(features.user_daily_activity(events, as_of), target,
-                      partition_by=["event_date"], sort_by=["user_id"])
-        return read_stored(spark, target, schemas.USER_DAILY_ACTIVITY)
-    previous = as_date(as_of) - dt.timedelta(days=days_back)
-    fresh = features.daily_activity(events.where(F.col("event_date") >= F.lit(previous)))
-    overwrite_partitions(fresh, target, ["event_date"])
-    expire_partitions(spark, target, "event_date", window_cutoff(as_of),
-                      schemas.USER_DAILY_ACTIVITY)
+        replace_table(features.daily_activity(events), target, partition_by=["event_date"], sort_by=["user_id"])
+    else:
+        previous = as_date(as_of) - dt.timedelta(days=days_back)
+        changed = current.where(F.col("event_date") < F.lit(previous))
+        if layout.table_exists(spark, digests):
+            changed = changed.join(read_stored(spark, digests, current.schema), current.columns, "left_anti")
+        dates = [r[0] for r in changed.select("event_date").collect()]
+        fresh = events.where((F.col("event_date") >= F.lit(previous)) | F.col("event_date").isin(dates))
+        overwrite_partitions(features.daily_activity(fresh), target, ["event_date"])
+        expire_partitions(spark, target, "event_date", [r[0] for r in current.select("event_date").collect()],
+                          schemas.USER_DAILY_ACTIVITY)
+    replace_table(current, digests)
     return read_stored(spark, target, schemas.USER_DAILY_ACTIVITY)
 
 
-def expire_partitions(spark: SparkSession, path: str, partition_col: str, first_kept,
+def _date_digests(events: DataFrame) -> DataFrame:
+    """(event_date, rows, digest) of the columns that daily activity depends on."""
+    # Nulls are skipped by the hash, so each column is hashed with a mark of whether it is set.
+    columns = [c for name in ("user_id", "event_type", "price", "quantity") for c in (F.isnull(name), F.col(name))]
+    return events.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("digest"))
+
+
+def expire_partitions(spark: SparkSession, path: str, partition_col: str, kept: list[dt.date],
                       schema) -> None:
-    """Empty every date partition of the table at ``path`` older than ``first_kept``.
+    """Empty every date partition of the table at ``path`` that is not in ``kept``.
 
     Each expired partition is overwritten with no rows through a temporary
     catalog table over the same folder (``INSERT OVERWRITE ... PARTITION``),
     which is how Spark SQL drops a partition's data from a Parquet table.
     """
     stored = read_stored(spark, path, schema)
-    expired = [r[0] for r in stored.where(F.col(partition_col) < F.lit(first_kept))
+    expired = [r[0] for r in stored.where(~F.col(partition_col).isin(kept))
                .select(partition_col).distinct().collect()]
     if not expired:
         return

@@ -37,6 +37,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
     assert got.where("event_date < DATE'2025-10-31'").count() == 0
 
 
+def test_incremental_refresh_takes_late_events_and_missed_days(spark, scratch_dir):
+    root = data_root("sf0.001")
+    events = spark.read.parquet(f"{root}/fact_events.parquet")
+    late = "event_date > '2025-11-26' OR (event_date = '2025-11-12' AND hash(event_id) % 2 = 0)"
+    events.where(f"NOT coalesce({late}, false)").write.parquet(f"{scratch_dir}/early/fact_events.parquet")
+    for folder, day in ((f"{scratch_dir}/early", "2025-11-26"), (root, AS_OF)):
+        got = model_jobs.refresh_daily_activity_incremental_job(spark, folder, as_of=day, target=f"{scratch_dir}/daily")
+    assert_same(got, duck(root), features.USER_DAILY_ACTIVITY_SQL)
+
+
 def test_quality_log_appends(spark, scratch_dir):
     root = data_root("sf0.001")
     first = jobs.dq_results_job(spark, root, as_of=AS_OF, target=f"{scratch_dir}/log").count()
