@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.alignment import align_tokens
+from shoplens.llm.collocations import find_collocations
 from shoplens.llm.contamination import contaminated_words
 from shoplens.llm.lattice import similar_vectors
 from shoplens.llm.licenses import find_licenses
@@ -110,3 +112,18 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that every document names, with the passages and their scores."""
     return find_licenses(_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    The tokenizers are the 50,257-entry byte-level one and the 32,000-entry piece
+    model in the folder TOKENIZER_DIR.
+    """
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(_table(spark, root, "documents"), *files)[0]
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language."""
+    return find_collocations(_table(spark, root, "documents"))
