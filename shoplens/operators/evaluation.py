@@ -13,14 +13,19 @@ from shoplens.operators.ranking import top_k
 HOLDOUT_MODULUS = 10
 
 
-def holdout_flag(user_col: str = "user_id", product_col: str = "product_id",
+def split_number(user_col: str = "user_id", product_col: str = "product_id",
                  modulus: int = HOLDOUT_MODULUS) -> Column:
-    """True when the first 8 hex digits of md5(user + '|' + product), as an unsigned
-    integer, are divisible by ``modulus``.  The same pair always lands on the same
-    side, whatever the run, order or machine."""
+    """The first 8 hex digits of md5(user + '|' + product), as an unsigned integer, modulo
+    ``modulus``.  The same pair always gets the same number, whatever the run, order or machine."""
     digest = F.md5(F.concat(F.col(user_col), F.lit("|"), F.col(product_col)))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-    return F.pmod(bucket, F.lit(modulus)) == 0
+    return F.pmod(bucket, F.lit(modulus))
+
+
+def holdout_flag(user_col: str = "user_id", product_col: str = "product_id",
+                 modulus: int = HOLDOUT_MODULUS) -> Column:
+    """True for the pairs held out: those with split number 0."""
+    return split_number(user_col, product_col, modulus) == 0
 
 
 def holdout_split(ratings: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataFrame:

@@ -29,6 +29,7 @@ from shoplens.functions.columns import (
     is_type,
     revenue_sum,
     safe_ratio,
+    window_cutoff,
 )
 
 
@@ -93,6 +94,28 @@ def product_popularity(events: DataFrame, products: DataFrame, as_of: str | dt.d
             .withColumn("partition_date", F.lit(as_date(as_of))))
 
 
+def popularity_history(events: DataFrame, products: DataFrame, first: dt.date, last: dt.date,
+                       days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """One :func:`product_popularity` snapshot for every date from ``first`` to ``last``.
+
+    Each snapshot counts the events dated from ``days`` before it up to the date itself.  The
+    events are read once and reduced to a row per date and product, which then counts in each
+    snapshot that it belongs to.
+    """
+    daily = (events.where(F.col("event_date").between(F.lit(window_cutoff(first, days)), F.lit(last)))
+             .groupBy("event_date", "product_id")
+             .agg(F.count_if(is_type(VIEW)).alias("views"), F.count_if(is_type(PURCHASE)).alias("purchases"),
+                  revenue_sum().alias("revenue")))
+    sums = [F.sum("views").alias("views"), F.sum("purchases").alias("purchases"),
+            F.sum("revenue").cast("decimal(38,9)").alias("revenue")]
+    snapshots = F.sequence(F.greatest(F.col("event_date"), F.lit(first)),
+                           F.least(F.date_add("event_date", days), F.lit(last)))
+    totals = (daily.withColumn("partition_date", F.explode(snapshots))
+              .groupBy("partition_date", "product_id").agg(*sums))
+    return (totals.join(products.select("product_id", "category"), "product_id", "left")
+            .groupBy("partition_date", "product_id", "category").agg(*sums))
+
+
 def interaction_ratings(events: DataFrame, as_of: str | dt.date,
                         days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """One implicit rating per window event that has a user and a product.
@@ -247,6 +270,18 @@ GROUP BY e.product_id, p.category
 
 PRODUCT_POPULARITY_SQL = popularity_sql()
 
+POPULARITY_HISTORY_SQL = """
+SELECT CAST(s.day AS DATE) AS partition_date, e.product_id, p.category,
+       count(*) FILTER (WHERE e.event_type = 'view') AS views,
+       count(*) FILTER (WHERE e.event_type = 'purchase') AS purchases,
+       CAST(sum(CASE WHEN e.event_type = 'purchase' THEN e.price * e.quantity ELSE 0 END)
+            AS DECIMAL(38,9)) AS revenue
+FROM range(DATE '2025-10-31', DATE '2025-12-01', INTERVAL 1 DAY) s(day)
+JOIN fact_events e ON e.event_date BETWEEN s.day - INTERVAL 30 DAY AND s.day
+LEFT JOIN dim_products p ON e.product_id = p.product_id
+GROUP BY s.day, e.product_id, p.category
+"""
+
 INTERACTION_RATINGS_SQL = f"""
 SELECT user_id, product_id,
        CASE WHEN event_type = 'purchase' THEN 3.0

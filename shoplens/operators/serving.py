@@ -172,6 +172,29 @@ def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataF
     return mf.unionByName(fallback)
 
 
+def api_answers(recommended: DataFrame, similar: DataFrame, popularity: DataFrame,
+                k: int = DEFAULT_TOP_K) -> DataFrame:
+    """All answers of the recommendation API: (endpoint, request_key, rank, product_id, score, source).
+
+    ``recommended`` are the rows of :func:`recommend_blended` and answer 'recommend' by user,
+    ``similar`` those of :func:`shoplens.operators.covisit.similar_items_with_fallback`, by product.
+    'trending' is the popular list, and 'top-category' that of every category.
+    """
+    scored = popularity_scores(popularity)
+    trending = top_k(scored, fallback_order(), k).withColumn("key", F.lit(None).cast("string"))
+    categories = top_k_per_key(scored.where(F.col("category").isNotNull()), ["category"], fallback_order(), k)
+
+    def answers(rows: DataFrame, endpoint: str, key: str, product: str, score: str, source: Column) -> DataFrame:
+        return rows.select(F.lit(endpoint).alias("endpoint"), F.col(key).alias("request_key"), F.col("rank").cast("int").alias("rank"),
+                           F.col(product).alias("product_id"), F.col(score).cast("double").alias("score"), source.alias("source"))
+
+    popular = F.lit("popular")
+    return (answers(recommended, "recommend", "user_id", "product_id", "blended_score", F.col("source"))
+            .union(answers(similar, "similar", "product_id", "similar_product", "co_occurrences", F.col("source")))
+            .union(answers(trending, "trending", "key", "product_id", "pop_score", popular))
+            .union(answers(categories, "top-category", "category", "product_id", "pop_score", popular)))
+
+
 # -- SQL statements of the same results, for checking the jobs -----------------
 # DuckDB SQL for the default snapshot 2025-11-30.  It builds the full
 # users x products score table directly, which is fine at checking scale.

@@ -17,12 +17,24 @@ import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shoplens.functions.columns import as_date
-from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
+from pyspark.sql import functions as F
+
+from shoplens.functions.columns import as_date, window_cutoff
+from shoplens.operators import (
+    baskets,
+    covisit,
+    dimensions,
+    features,
+    funnels,
+    quality,
+    ranking,
+    reports,
+    serving,
+    sessions,
+)
 from shoplens.session import ensure_checkpoint_dir, warehouse_dir
 from shoplens.sources import layout, schemas
-from shoplens.sources.tables import append_table, read_stored, read_table, replace_table
+from shoplens.sources.tables import append_table, read_stored, read_table, replace_dates, replace_table
 
 
 def stored_path(spark: SparkSession, name: str, root: str) -> str:
@@ -183,6 +195,60 @@ def top_products_per_user_job(spark: SparkSession, root: str, as_of=None) -> Dat
     return ranking.top_products_per_user(interactions)
 
 
+# -- reports ------------------------------------------------------------------------
+
+def sales_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard totals by date, category and traffic source, with all subtotals."""
+    return reports.sales_cube(_events(spark, root), _products(spark, root))
+
+
+def retention_cohorts_job(spark: SparkSession, root: str, as_of=None, weeks: int = 9) -> DataFrame:
+    """Weekly retention over the ``weeks`` weeks that end with the week of ``as_of``."""
+    last = as_date(as_of) + dt.timedelta(days=6 - as_date(as_of).weekday())
+    return reports.retention_cohorts(_events(spark, root), last - dt.timedelta(days=7 * weeks - 1), last)
+
+
+def order_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily purchase events against completed orders."""
+    return reports.order_funnel(_events(spark, root), read_table(spark, root, "fact_orders"))
+
+
+def abandoned_carts_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Products of the last 30 days that are still in a cart at the end of ``as_of``."""
+    return reports.abandoned_carts(_events(spark, root), _users(spark, root), _products(spark, root), _end_of_day(as_of),
+                                   window_cutoff(as_of))
+
+
+def customer_value_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spending scores of every customer."""
+    return reports.customer_value(read_table(spark, root, "fact_orders"))
+
+
+def bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs that share orders, with confidence and lift."""
+    return baskets.bought_together(read_table(spark, root, "fact_order_items"))
+
+
+def assign_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """All events, with sessions derived from pauses where they came without one."""
+    return sessions.assign_sessions(_events(spark, root))
+
+
+def popularity_history_job(spark: SparkSession, root: str, as_of=None, days: int = 31,
+                           target: str | None = None) -> DataFrame:
+    """Store one popularity snapshot for each of the ``days`` days up to ``as_of`` and return them.
+
+    The table has a partition per snapshot date.  Only those of the dates asked for are replaced.
+    """
+    target = target or stored_path(spark, "popularity_history", root)
+    last = as_date(as_of)
+    first = last - dt.timedelta(days=days - 1)
+    replace_dates(features.popularity_history(_events(spark, root), _products(spark, root), first, last), target,
+                  "partition_date", first, last)
+    return (read_stored(spark, target, schemas.POPULARITY_HISTORY)
+            .where(F.col("partition_date").between(F.lit(first), F.lit(last))))
+
+
 # -- similar items ------------------------------------------------------------------
 
 def similar_items_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:

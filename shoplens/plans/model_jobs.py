@@ -6,31 +6,47 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_date
-from shoplens.operators import covisit, evaluation, features, serving
+from shoplens.operators import covisit, evaluation, features, reranking, serving, tuning
 from shoplens.operators import model as mf
 from shoplens.operators.ranking import DEFAULT_TOP_K
 from shoplens.plans.jobs import stored_path
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources import layout, schemas
+from shoplens.sources import layout, schemas, versions
 from shoplens.sources.tables import (
-    append_table,
     overwrite_partitions,
     read_stored,
     read_table,
     replace_table,
 )
 
+
+# The settings that every served model is fitted with.
+MODEL_SETTINGS = (mf.DEFAULT_RANK, mf.DEFAULT_REG, mf.DEFAULT_MAX_ITER, mf.DEFAULT_SEED, mf.DEFAULT_BLOCKS)
+
+
 def _ratings(spark: SparkSession, root: str, as_of) -> DataFrame:
     return features.interaction_ratings(read_table(spark, root, "fact_events"), as_of)
 
 
-def trained_model(spark: SparkSession, root: str, as_of=None) -> mf.MFModel:
-    """The model fitted on the 30-day ratings for ``as_of``."""
-    return mf.fit(_ratings(spark, root, as_of))
+def _fitted(ratings: DataFrame, path: str, digest: str | None = None) -> mf.MFModel:
+    """Fit the recommender, make it the current model at ``path`` and return it as stored."""
+    mf.fit(ratings).save(path, digest or mf.ratings_digest(ratings, *MODEL_SETTINGS))
+    return mf.MFModel.load(ratings.sparkSession, path)
+
+
+def current_model(spark: SparkSession, root: str, as_of=None, path: str | None = None) -> mf.MFModel:
+    """The stored model, fitted anew only if the 30-day ratings for ``as_of`` or the settings changed."""
+    path = path or stored_path(spark, "models/mf_recommender", root)
+    ratings = _ratings(spark, root, as_of)
+    digest = mf.ratings_digest(ratings, *MODEL_SETTINGS)
+    stored = versions.versions(spark, path)
+    if stored and stored[0].digest == digest:
+        return mf.MFModel.load(spark, path)
+    return _fitted(ratings, path, digest)
 
 
 def train_mf_job(spark: SparkSession, root: str, as_of=None,
@@ -40,25 +56,25 @@ def train_mf_job(spark: SparkSession, root: str, as_of=None,
 
     ``purchases_only`` trains on the purchase ratings alone instead.
     """
-    target = target or stored_path(spark, "models/mf_recommender", root)
     if purchases_only:
-        events = read_table(spark, root, "fact_events")
-        mf.fit(features.purchase_ratings(events, as_of)).save(target)
+        target = target or stored_path(spark, "models/mf_recommender_purchases", root)
+        ratings = features.purchase_ratings(read_table(spark, root, "fact_events"), as_of)
     else:
-        trained_model(spark, root, as_of).save(target)
-    return mf.model_rows(mf.MFModel.load(spark, target))
+        target = target or stored_path(spark, "models/mf_recommender", root)
+        ratings = _ratings(spark, root, as_of)
+    return mf.model_rows(_fitted(ratings, target))
 
 
 def score_items_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Predicted rating of every trained product for every user of the user table."""
-    return mf.score_items(trained_model(spark, root, as_of), read_table(spark, root, "dim_users"))
+    return mf.score_items(current_model(spark, root, as_of), read_table(spark, root, "dim_users"))
 
 
 def product_embeddings_job(spark: SparkSession, root: str, as_of=None,
                            target: str | None = None) -> DataFrame:
     """Replace the stored product embedding table with the model's product factors."""
     target = target or stored_path(spark, "product_embeddings", root)
-    replace_table(mf.product_embeddings(trained_model(spark, root, as_of)), target,
+    replace_table(mf.product_embeddings(current_model(spark, root, as_of)), target,
                   sort_by=["product_id"])
     return spark.read.parquet(target).select("product_id", "embedding", "updated_at")
 
@@ -66,7 +82,7 @@ def product_embeddings_job(spark: SparkSession, root: str, as_of=None,
 def similar_items_by_embedding_job(spark: SparkSession, root: str,
                                    as_of=None) -> DataFrame:
     """Ten nearest products of every product by cosine similarity of its embedding."""
-    return mf.similar_by_embedding(mf.product_embeddings(trained_model(spark, root, as_of)))
+    return mf.similar_by_embedding(mf.product_embeddings(current_model(spark, root, as_of)))
 
 
 def _popularity(spark, root, as_of):
@@ -77,7 +93,7 @@ def _popularity(spark, root, as_of):
 def recommend_trained_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten model products for every user, the popular list for users without factors."""
     users = read_table(spark, root, "dim_users")
-    top = mf.top_items(trained_model(spark, root, as_of), users, DEFAULT_TOP_K)
+    top = mf.top_items(current_model(spark, root, as_of), users, DEFAULT_TOP_K)
     return serving.recommend(users, top, _popularity(spark, root, as_of))
 
 
@@ -85,7 +101,7 @@ def recommend_blended_trained_job(spark: SparkSession, root: str,
                                   as_of=None) -> DataFrame:
     """Blended top ten from the 30 best model candidates and normalized popularity."""
     users = read_table(spark, root, "dim_users")
-    pool = mf.top_items(trained_model(spark, root, as_of), users,
+    pool = mf.top_items(current_model(spark, root, as_of), users,
                         serving.CANDIDATE_FACTOR * DEFAULT_TOP_K)
     return serving.recommend_blended(users, pool, _popularity(spark, root, as_of))
 
@@ -112,55 +128,60 @@ def evaluate_ranking_job(spark: SparkSession, root: str, as_of=None) -> DataFram
     return evaluation.evaluate_ranking(split, model, DEFAULT_TOP_K)
 
 
-# -- model versions ---------------------------------------------------------------------
+def tune_mf_job(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Compare settings of the recommender on held-out ratings, then store a model with the best ones.
 
-def save_version(model: mf.MFModel, models_root: str, name: str,
-                 created_at: dt.datetime | None = None) -> str:
-    """Store ``model`` as a new version of ``name`` and record it in the name's manifest.
+    The stored model is fitted on all ratings.  Returns one row per candidate.
+    """
+    ensure_checkpoint_dir(spark)
+    ratings = _ratings(spark, root, as_of)
+    found, settings = tuning.tune(ratings)
+    settings.fit(ratings).save(target or stored_path(spark, "models/mf_tuned", root))
+    return found
 
-    Versions are never overwritten, so serving can load any earlier one.
+
+def recommend_two_stage_job(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Top ten for every user: the 30 best model candidates, ordered by a second ranker.
+
+    The ranker is trained and stored anew, together with a report of how many purchases of
+    users kept out of its training it brings into the first ten, see :func:`ranker_report_job`.
     """
-    spark = model.users.sparkSession
-    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version = created_at.strftime("%Y%m%dT%H%M%S%f")
-    path = posixpath.join(models_root, name, "versions", version)
-    model.save(path)
-    entry = spark.createDataFrame([(name, version, path, created_at)],
-                                  "name string, version string, path string, created_at timestamp")
-    append_table(entry, posixpath.join(models_root, name, "manifest"))
-    return version
-
-
-def model_versions(spark: SparkSession, models_root: str, name: str, keep: int = 3) -> DataFrame:
-    """The manifest of ``name``, newest first, with the last ``keep`` versions active."""
-    manifest = spark.read.parquet(posixpath.join(models_root, name, "manifest"))
-    newest = Window.partitionBy("name").orderBy(F.col("created_at").desc(),
-                                                F.col("version").desc())
-    return (manifest.withColumn("age", F.row_number().over(newest))
-            .withColumn("active", F.col("age") <= keep))
-
-
-def load_version(spark: SparkSession, models_root: str, name: str,
-                 version: str | None = None) -> mf.MFModel:
-    """Load one stored version of ``name``: the newest unless ``version`` is given (rollback)."""
-    rows = model_versions(spark, models_root, name)
-    chosen = rows.where(F.col("version") == version) if version else rows.where("age = 1")
-    path = chosen.select("path").first()
-    if path is None:
-        raise ValueError(f"no version {version!r} of model {name}")
-    return mf.MFModel.load(spark, path[0])
+    ensure_checkpoint_dir(spark)
+    target = target or stored_path(spark, "models/ranker", root)
+    events, products, users = (read_table(spark, root, name) for name in ("fact_events", "dim_products", "dim_users"))
+    examples = reranking.ranker_examples(events, users, products, as_of).checkpoint()
+    ranker = reranking.fit_ranker(examples)
+
+    def write(folder: str) -> None:
+        ranker.save(posixpath.join(folder, "ranker"))
+        reranking.ranking_quality(ranker, examples).write.parquet(posixpath.join(folder, "quality"))
 
+    versions.publish(spark, target, write)
+    candidates = mf.top_items(current_model(spark, root, as_of), users, reranking.CANDIDATES)
+    ranked = reranking.rank_candidates(ranker, reranking.ranking_features(candidates, events, users, products, as_of))
+    return reranking.recommend_ranked(users, ranked.checkpoint(), _popularity(spark, root, as_of))
+
+
+def ranker_report_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """How good the stored second-stage ranker is, next to the order of the first stage."""
+    folder = versions.current(spark, target or stored_path(spark, "models/ranker", root)).folder
+    return spark.read.parquet(posixpath.join(folder, "quality"))
+
+
+# -- model versions ---------------------------------------------------------------------
 
 def train_mf_versioned_job(spark: SparkSession, root: str, as_of=None,
-                           models_root: str | None = None, keep: int = 3) -> DataFrame:
-    """Retrain, store the fit as a new version and return the version list.
+                           target: str | None = None, keep: int = 3) -> DataFrame:
+    """Retrain, store the fit as the newest version of the served model and list its versions.
 
-    The newest ``keep`` versions are marked active for serving and rollback;
-    older versions are kept on storage but marked inactive.
+    The newest ``keep`` versions are marked active for serving and rollback, see
+    ``MFModel.load``; older ones are kept on storage but marked inactive.
     """
-    models_root = models_root or stored_path(spark, "models", root)
-    save_version(trained_model(spark, root, as_of), models_root, "mf_recommender")
-    return model_versions(spark, models_root, "mf_recommender", keep)
+    target = target or stored_path(spark, "models/mf_recommender", root)
+    _fitted(_ratings(spark, root, as_of), target)
+    rows = [(v.version, v.folder, v.created_at, age, age <= keep)
+            for age, v in enumerate(versions.versions(spark, target), 1)]
+    return spark.createDataFrame(rows, "version string, path string, created_at timestamp, age int, active boolean")
 
 
 # -- nightly refresh ------------------------------------------------------------------------
@@ -169,8 +190,9 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=None,
                          target_root: str | None = None) -> DataFrame:
     """Rebuild every feature table for one as_of and retrain the recommender.
 
-    Returns one row per stored output: (table_name, path, rows); the row
-    counts are observed while writing, so no table is read back to count it.
+    All of them go to a new folder, which replaces the previous refresh as a whole once
+    everything in it is complete.  Returns one row per stored output: (table_name, path,
+    rows); the row counts are observed while writing, so no table is read back to count it.
     """
     target_root = target_root or stored_path(spark, "refresh", root)
     events = read_table(spark, root, "fact_events")
@@ -187,38 +209,82 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=None,
         "interaction_ratings": (features.interaction_ratings(events, as_of), None, None),
     }
     written = []
-    for name, (df, partition_by, sort_by) in outputs.items():
-        path = posixpath.join(target_root, name)
-        observed = Observation(name)
-        replace_table(df, path, partition_by=partition_by, sort_by=sort_by, observation=observed)
-        written.append((name, path, observed.get["rows"]))
-    ratings = spark.read.parquet(posixpath.join(target_root, "interaction_ratings"))
-    model_path = posixpath.join(target_root, "mf_recommender")
-    model = mf.fit(ratings)
-    model.save(model_path)
-    written.append(("mf_recommender", model_path,
-                    model.users.count() + model.items.count()))
+
+    def write(folder: str) -> None:
+        for name, (df, partition_by, sort_by) in outputs.items():
+            path = posixpath.join(folder, name)
+            observed = Observation(name)
+            replace_table(df, path, partition_by=partition_by, sort_by=sort_by, observation=observed)
+            written.append((name, path, observed.get["rows"]))
+        model_path = posixpath.join(folder, "mf_recommender")
+        model = _fitted(spark.read.parquet(posixpath.join(folder, "interaction_ratings")), model_path)
+        written.append(("mf_recommender", model_path, model.users.count() + model.items.count()))
+
+    versions.publish(spark, target_root, write, details=as_date(as_of).isoformat())
     return spark.createDataFrame(written, "table_name string, path string, rows bigint")
 
 
+class StoredFeatures:
+    """What the last refresh stored below ``target_root``, for jobs that serve from it."""
+
+    def __init__(self, spark: SparkSession, root: str, target_root: str | None = None):
+        self._spark = spark
+        self._folder = versions.current(spark, target_root or stored_path(spark, "refresh", root)).folder
+
+    def _table(self, name: str, schema) -> DataFrame:
+        return read_stored(self._spark, posixpath.join(self._folder, name), schema)
+
+    def co_visitation(self) -> DataFrame:
+        """The co-visitation edges."""
+        return self._table("co_visitation", schemas.CO_VISITATION)
+
+    def popularity(self) -> DataFrame:
+        """The product popularity rows."""
+        return self._table("product_popularity", schemas.PRODUCT_POPULARITY)
+
+    def model(self) -> mf.MFModel:
+        """The recommender."""
+        return mf.MFModel.load(self._spark, posixpath.join(self._folder, "mf_recommender"))
+
+
 def similar_items_stored_job(spark: SparkSession, root: str,
                              target_root: str | None = None) -> DataFrame:
     """Top ten co-visited products for every product, from the edges the last refresh stored."""
-    target_root = target_root or stored_path(spark, "refresh", root)
-    return covisit.similar_items(read_stored(
-        spark, posixpath.join(target_root, "co_visitation"), schemas.CO_VISITATION))
+    return covisit.similar_items(StoredFeatures(spark, root, target_root).co_visitation())
 
 
 def recommend_blended_stored_job(spark: SparkSession, root: str,
                                  target_root: str | None = None) -> DataFrame:
     """Blended top ten for every user, from the model and popularity the last refresh stored."""
-    target_root = target_root or stored_path(spark, "refresh", root)
+    stored = StoredFeatures(spark, root, target_root)
     users = read_table(spark, root, "dim_users")
-    model = mf.MFModel.load(spark, posixpath.join(target_root, "mf_recommender"))
-    popularity = read_stored(spark, posixpath.join(target_root, "product_popularity"),
-                             schemas.PRODUCT_POPULARITY)
-    pool = mf.top_items(model, users, serving.CANDIDATE_FACTOR * DEFAULT_TOP_K)
-    return serving.recommend_blended(users, pool, popularity)
+    pool = mf.top_items(stored.model(), users, serving.CANDIDATE_FACTOR * DEFAULT_TOP_K)
+    return serving.recommend_blended(users, pool, stored.popularity())
+
+
+def publish_api_answers_job(spark: SparkSession, root: str, target_root: str | None = None,
+                            target: str | None = None) -> DataFrame:
+    """Publish every answer of the recommendation API from what the last refresh stored.
+
+    Nothing is read from the events or trained, so events that came since the refresh change
+    no answer.  The new answers replace the published ones as a whole.
+    """
+    stored = StoredFeatures(spark, root, target_root)
+    users, products = read_table(spark, root, "dim_users"), read_table(spark, root, "dim_products")
+    popularity = stored.popularity()
+    pool = mf.top_items(stored.model(), users, serving.CANDIDATE_FACTOR * DEFAULT_TOP_K)
+    answers = serving.api_answers(serving.recommend_blended(users, pool, popularity),
+                                  covisit.similar_items_with_fallback(stored.co_visitation(), products, popularity),
+                                  popularity)
+    target = target or stored_path(spark, "api_answers", root)
+    return versions.publish_table(answers, target, ["endpoint", "request_key", "rank"])
+
+
+def refresh_and_publish_job(spark: SparkSession, root: str, as_of=None, target_root: str | None = None,
+                            target: str | None = None) -> DataFrame:
+    """The nightly run: refresh every feature table and the model, then publish the API's answers."""
+    refresh_features_job(spark, root, as_of, target_root)
+    return publish_api_answers_job(spark, root, target_root, target)
 
 
 def refresh_daily_activity_incremental_job(spark: SparkSession, root: str,

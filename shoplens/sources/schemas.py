@@ -80,6 +80,10 @@ PRODUCT_POPULARITY = _columns(
     "product_id STRING, category STRING, views BIGINT, purchases BIGINT, "
     "revenue DECIMAL(38,9), partition_date DATE")
 
+POPULARITY_HISTORY = _columns(
+    "partition_date DATE, product_id STRING, category STRING, views BIGINT, purchases BIGINT, "
+    "revenue DECIMAL(38,9)")
+
 CO_VISITATION = _columns(
     "product_a STRING, product_b STRING, co_occurrences BIGINT")
 

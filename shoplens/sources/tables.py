@@ -7,6 +7,7 @@ schema inference, and column pruning plus filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,6 +79,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).parquet(path))
 
 
+def replace_dates(df: DataFrame, path: str, date_col: str, first: dt.date, last: dt.date) -> None:
+    """Replace the date partitions from ``first`` to ``last`` of the table at ``path`` with ``df``.
+
+    Dates without rows become empty.  A partition can't be overwritten with nothing, so each
+    such date gets a single file without rows, and all other dates stay untouched.
+    """
+    dates = Observation()
+    observed = df.observe(dates, F.collect_set(date_col).alias("dates"))
+    overwrite_partitions(observed, path, [date_col])
+    fresh = set(dates.get["dates"])
+    stored = (df.sparkSession.read.schema(df.schema).parquet(path).select(date_col).distinct()
+              .where(F.col(date_col).between(F.lit(first), F.lit(last))).collect())
+    for (day,) in stored:
+        if day not in fresh:
+            df.drop(date_col).limit(0).write.mode("overwrite").parquet(posixpath.join(path, f"{date_col}={day.isoformat()}"))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the table at ``path`` without touching earlier rows."""
     writer = cluster_for_write(df, partition_by, None).write.mode("append")

@@ -7,7 +7,18 @@ from functools import partial
 
 import pytest
 
-from shoplens.operators import covisit, dimensions, features, funnels, quality, ranking, serving
+from shoplens.operators import (
+    baskets,
+    covisit,
+    dimensions,
+    features,
+    funnels,
+    quality,
+    ranking,
+    reports,
+    serving,
+    sessions,
+)
 from shoplens.plans import jobs
 from tests.conftest import AS_OF, data_root
 from tests.sql_check import assert_same, duck
@@ -44,6 +55,13 @@ CASES = {
     "session_funnel": (jobs.session_funnel_job, funnels.SESSION_FUNNEL_SQL),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate_job, funnels.REPEAT_PURCHASE_RATE_SQL),
     "repeat_purchase_gap": (jobs.repeat_purchase_gap_job, funnels.REPEAT_PURCHASE_GAP_SQL),
+    "assign_sessions": (jobs.assign_sessions_job, sessions.ASSIGN_SESSIONS_SQL),
+    "bought_together": (jobs.bought_together_job, baskets.BOUGHT_TOGETHER_SQL),
+    "sales_cube": (jobs.sales_cube_job, reports.SALES_CUBE_SQL),
+    "retention_cohorts": (jobs.retention_cohorts_job, reports.RETENTION_COHORTS_SQL),
+    "order_funnel": (jobs.order_funnel_job, reports.ORDER_FUNNEL_SQL),
+    "abandoned_carts": (jobs.abandoned_carts_job, reports.ABANDONED_CARTS_SQL),
+    "customer_value": (jobs.customer_value_job, reports.CUSTOMER_VALUE_SQL),
     "user_category_affinity": (jobs.user_category_affinity_job,
                                funnels.USER_CATEGORY_AFFINITY_SQL),
 }
@@ -71,6 +89,7 @@ CASES.update({
     "write_fact_orders": (_stored(jobs.write_fact_orders_job, "fo"), jobs.WRITE_FACT_ORDERS_SQL),
     "upsert_products": (_stored(jobs.upsert_products_job, "up"), dimensions.UPSERT_PRODUCTS_SQL),
     "upsert_users": (_stored(jobs.upsert_users_job, "uu"), dimensions.UPSERT_USERS_SQL),
+    "popularity_history": (_stored(jobs.popularity_history_job, "ph"), features.POPULARITY_HISTORY_SQL),
     "backfill_products": (_stored(jobs.backfill_products_job, "bp"),
                           dimensions.BACKFILL_PRODUCTS_SQL),
     "backfill_users": (_stored(jobs.backfill_users_job, "bu"), dimensions.BACKFILL_USERS_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens.operators import features
+from shoplens.operators import model as mf
 from shoplens.plans import jobs, model_jobs
 from tests.conftest import AS_OF, data_root
 from tests.sql_check import assert_same, duck, rows_of_spark
@@ -59,22 +60,22 @@ def test_quality_log_appends(spark, scratch_dir):
 def test_versions_accumulate_and_roll_back(spark, scratch_dir):
     root = data_root("sf0.001")
     for _ in range(4):
-        versions = model_jobs.train_mf_versioned_job(spark, root, as_of=AS_OF, models_root=scratch_dir, keep=3)
+        versions = model_jobs.train_mf_versioned_job(spark, root, as_of=AS_OF, target=f"{scratch_dir}/model", keep=3)
     rows = sorted(versions.collect(), key=lambda r: r.age)
     assert len(rows) == 4 and [r.active for r in rows] == [True, True, True, False]
-    oldest = model_jobs.load_version(spark, scratch_dir, "mf_recommender", rows[-1].version)
+    oldest = mf.MFModel.load(spark, f"{scratch_dir}/model", rows[-1].version)
     assert oldest.item_factors().count() > 0
 
 
 def test_nightly_refresh_writes_every_table(spark, scratch_dir):
-    summary = {r.table_name: r.rows for r in model_jobs.refresh_features_job(
-        spark, data_root("sf0.001"), as_of=AS_OF, target_root=scratch_dir).collect()}
+    stored = model_jobs.refresh_features_job(spark, data_root("sf0.001"), as_of=AS_OF, target_root=scratch_dir).collect()
+    summary, paths = ({r.table_name: r[column] for r in stored} for column in ("rows", "path"))
     assert set(summary) == {"user_daily_activity", "user_product_interactions",
                             "product_popularity", "co_visitation", "interaction_ratings",
                             "mf_recommender"}
     assert summary["user_daily_activity"] > 0 and summary["mf_recommender"] > 0
     for name in ("user_daily_activity", "co_visitation", "interaction_ratings"):
-        assert spark.read.parquet(f"{scratch_dir}/{name}").count() == summary[name]
+        assert spark.read.parquet(paths[name]).count() == summary[name]
     # Serving from the stored tables gives what a fresh computation gives.
     root = data_root("sf0.001")
     for stored, fresh in [

@@ -22,7 +22,7 @@ def root():
 
 @pytest.fixture(scope="module")
 def fitted(spark, root):
-    return model_jobs.trained_model(spark, root, as_of=AS_OF)
+    return model_jobs.current_model(spark, root, as_of=AS_OF)
 
 
 def test_train_rows_cover_ratings_and_beat_the_mean(spark, root, fitted, scratch_dir):
