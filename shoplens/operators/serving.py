@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import blend_score
+from shoplens.operators.covisit import SIMILAR_ITEMS_WITH_FALLBACK_SQL
 from shoplens.operators.features import INTERACTION_RATINGS_SQL, PRODUCT_POPULARITY_SQL
 from shoplens.operators.ranking import (
     DEFAULT_TOP_K,
@@ -259,3 +260,18 @@ SELECT req.user_id, fb.rank, fb.product_id, 0.0::DOUBLE AS predicted_rating, fb.
 FROM req CROSS JOIN fb
 WHERE NOT EXISTS (SELECT 1 FROM ru WHERE ru.user_id = req.user_id)
 """
+
+# The answers that don't follow the learned model.
+API_FIXED_ANSWERS_SQL = f"""
+WITH pop AS (SELECT *, views::DOUBLE / NULLIF(max(views) OVER (), 0)::DOUBLE AS score FROM ({PRODUCT_POPULARITY_SQL}) p)
+SELECT 'similar' AS endpoint, product_id AS request_key, rank, similar_product AS product_id,
+       co_occurrences::DOUBLE AS score, source
+FROM ({SIMILAR_ITEMS_WITH_FALLBACK_SQL}) s
+UNION ALL
+SELECT 'trending', NULL, CAST(row_number() OVER (ORDER BY {FALLBACK_ORDER_SQL}) AS INTEGER) AS rank, product_id, score, 'popular'
+FROM pop QUALIFY rank <= 10
+UNION ALL
+SELECT 'top-category', category,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY {FALLBACK_ORDER_SQL}) AS INTEGER) AS rank, product_id, score, 'popular'
+FROM pop WHERE category IS NOT NULL QUALIFY rank <= 10
+"""

@@ -6,6 +6,7 @@ import datetime as dt
 import posixpath
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,13 +151,15 @@ def recommend_two_stage_job(spark: SparkSession, root: str, as_of=None, target:
     target = target or stored_path(spark, "models/ranker", root)
     events, products, users = (read_table(spark, root, name) for name in ("fact_events", "dim_products", "dim_users"))
     examples = reranking.ranker_examples(events, users, products, as_of).checkpoint()
-    ranker = reranking.fit_ranker(examples)
 
     def write(folder: str) -> None:
-        ranker.save(posixpath.join(folder, "ranker"))
-        reranking.ranking_quality(ranker, examples).write.parquet(posixpath.join(folder, "quality"))
+        path = posixpath.join(folder, "ranker")
+        reranking.fit_ranker(examples).save(path)
+        # A stored ranker can be sent to the executors; a fresh one still refers to its training data.
+        quality = reranking.ranking_quality(PipelineModel.load(path), examples)
+        quality.write.parquet(posixpath.join(folder, "quality"))
 
-    versions.publish(spark, target, write)
+    ranker = PipelineModel.load(posixpath.join(versions.publish(spark, target, write), "ranker"))
     candidates = mf.top_items(current_model(spark, root, as_of), users, reranking.CANDIDATES)
     ranked = reranking.rank_candidates(ranker, reranking.ranking_features(candidates, events, users, products, as_of))
     return reranking.recommend_ranked(users, ranked.checkpoint(), _popularity(spark, root, as_of))
