@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in pieces of about this many bytes, which bounds the memory of a task.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240607)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
