@@ -12,8 +12,10 @@ table of ranks, the control bytes and the data, and can be read on its own.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shoplens.llm.spaces import split_words
+
 BLOCK_TOKENS = 2_000_000
 _FIELDS = [("part", pa.int64()), ("block", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
            ("counts", pa.list_(pa.int64())), ("ranks", pa.binary()), ("control", pa.binary()), ("data", pa.binary())]
@@ -33,17 +37,18 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uin
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranks, control, data) of an array of token IDs."""
-    present, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.lexsort((present, -counts))
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = place[index]
+    counts = np.bincount(ids)
+    present = np.flatnonzero(counts)
+    present = present[np.argsort(-counts[present], kind="stable")]
+    place = np.zeros(len(counts), np.uint32)
+    place[present] = np.arange(len(present), dtype=np.uint32)
+    ranks = place[ids]
     lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[:len(ids)] = lengths - 1
     control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    return present[order].astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
+    return present.astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
 
 
 def unpack_ids(ranks: bytes, control: bytes, data: bytes, n_tokens: int) -> np.ndarray:
@@ -58,8 +63,9 @@ class WordTokenizer:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once.
 
     Such a tokenizer never merges across a single space between two visible
-    characters, so texts are cut there, and the IDs of up to ``max_words`` words
-    are remembered.
+    characters, so texts are cut there.  Every word gets a number, and the IDs of all
+    numbered words lie one after the other, so that a text is looked up as a whole.
+    Beyond ``max_words`` the numbering begins again.
     """
 
     def __init__(self, path: str, max_words: int = 400_000):
@@ -69,40 +75,59 @@ class WordTokenizer:
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._apart = re.compile("|".join([r"\s", *added]))
         self._max_words = max_words
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The IDs of each text as little-endian 32-bit integers."""
-        cut = [re.split(r"(?<=\S) (?=\S)", t) if re.search(r"\s \s|^ | $|  ", t) else t.split(" ") for t in texts]
-        known = self._known
-        new = list({w for words in cut for w in words[1:]}.difference(known))
-        fresh = dict(zip(new, self._encode_words(new)))
-        look = known.get
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers = defaultdict(count().__next__)
+        self._ids, self._starts, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The IDs of all texts, one after the other, and how many each text has."""
+        cut = [split_words(t) for t in texts]
+        n_words = np.array([len(words) for words in cut])
+        words = list(chain.from_iterable([words[1:] for words in cut]))
+        if len(self._numbers) > self._max_words:
+            self._forget()
+        known = len(self._numbers)
+        at = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
+        # The first word of a text has no space before it, so it is encoded on its own.
         firsts = self._encode([words[0] for words in cut])
-        done = [first + b"".join([look(w) or fresh[w] for w in words[1:]]) for first, words in zip(firsts, cut)]
-        if len(known) < self._max_words:
-            known.update(fresh)
-        return done
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+        first_sizes = np.fromiter(map(len, firsts), np.int64, len(firsts))
+        ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(firsts), np.uint32, first_sizes.sum())])
+        starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(first_sizes) - first_sizes])
+        sizes = np.concatenate([self._sizes, first_sizes])
+        opens = np.cumsum(n_words) - n_words
+        at = np.insert(at, opens - np.arange(len(texts)), len(self._sizes) + np.arange(len(texts)))
+        each = sizes[at]
+        taken = np.arange(each.sum()) + np.repeat(starts[at] - np.cumsum(each) + each, each)
+        return ids[taken], np.add.reduceat(each, opens)
+
+    def _learn(self, words: list[str]) -> None:
         """Encode words with a space before each; plain ones share a call, a line apart.
 
         White space and the tokenizer's added tokens, such as an end mark, would change how a line break is read.
         """
-        plain = [i for i, w in enumerate(words) if not self._apart.search(w)]
-        other = sorted(set(range(len(words))).difference(plain))
-        found = dict(zip(other, self._encode([" " + words[i] for i in other])))
-        line = np.frombuffer(self._line, "<u4")[0]
+        plain = [i for i, w in enumerate(words) if "\n" not in w]
         groups = [plain[i:i + 24] for i in range(0, len(plain), 24)]
-        for group, ids in zip(groups, self._encode([" " + "\n ".join(words[i] for i in g) for g in groups])):
-            ids = np.frombuffer(ids, "<u4")
-            cuts = [-1, *np.flatnonzero(ids == line).tolist(), len(ids)]
-            found.update((i, ids[a + 1:b].tobytes()) for i, a, b in zip(group, cuts, cuts[1:]))
-        return [found[i] for i in range(len(words))]
+        shared = [g for g in groups if not self._apart.search("".join([words[i] for i in g]))]
+        order = list(chain.from_iterable(shared))
+        alone = sorted(set(range(len(words))).difference(order))
+        # Every shared word ends with a line break, whose place tells the words apart.
+        ids = list(chain.from_iterable(self._encode([" " + "\n ".join([words[i] for i in g]) + "\n" for g in shared])))
+        ids = np.array(ids, np.uint32)
+        ends = np.flatnonzero(ids == self._line[0])
+        others = self._encode([" " + words[i] for i in alone])
+        other_sizes = np.fromiter(map(len, others), np.int64, len(others))
+        first = np.concatenate([np.r_[0, ends + 1][:len(ends)], len(ids) + np.cumsum(other_sizes) - other_sizes])
+        size = np.concatenate([np.diff(ends, prepend=-1) - 1, other_sizes])
+        back = np.argsort(np.array(order + alone, np.int64))
+        self._starts = np.concatenate([self._starts, len(self._ids) + first[back]])
+        self._sizes = np.concatenate([self._sizes, size[back]])
+        self._ids = np.concatenate([self._ids, ids, np.fromiter(chain.from_iterable(others), np.uint32, other_sizes.sum())])
 
 
 @cache
@@ -124,27 +149,26 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        part, number, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
-        end = np.array([end_id], "<u4").tobytes()
+        part, number, doc_ids, ids, counts, size = TaskContext.get().partitionId(), 0, [], [], [], 0
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                piece = batch.slice(first, 256)
-                ids += piece.column("doc_id").to_pylist()
-                new = [t + end for t in tokenizer.encode(piece.column("text").to_pylist())]
-                texts += new
-                size += sum(map(len, new)) // 4
+            for first in range(0, len(batch), 512):
+                piece = batch.slice(first, 512)
+                found, lengths = tokenizer.encode(piece.column("text").to_pylist())
+                doc_ids += piece.column("doc_id").to_pylist()
+                ids.append(np.insert(found, np.cumsum(lengths), end_id))
+                counts += (lengths + 1).tolist()
+                size += len(ids[-1])
                 if size >= BLOCK_TOKENS:
-                    yield _block(part, number, ids, texts)
-                    number, ids, texts, size = number + 1, [], [], 0
-        if ids:
-            yield _block(part, number, ids, texts)
+                    yield _block(part, number, doc_ids, np.concatenate(ids), counts)
+                    number, doc_ids, ids, counts, size = number + 1, [], [], [], 0
+        if doc_ids:
+            yield _block(part, number, doc_ids, np.concatenate(ids), counts)
 
     rows.mapInArrow(blocks, _BLOCKS).write.parquet(path)
 
 
-def _block(part: int, number: int, doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(texts), "<u4")
-    row = [part, number, len(ids), doc_ids, [len(t) // 4 for t in texts], *pack_ids(ids)]
+def _block(part: int, number: int, doc_ids: list, ids: np.ndarray, counts: list[int]) -> pa.RecordBatch:
+    row = [part, number, len(ids), doc_ids, counts, *pack_ids(ids)]
     return pa.RecordBatch.from_pylist([dict(zip([n for n, _ in _FIELDS], row))], schema=pa.schema(_FIELDS))
 
 
