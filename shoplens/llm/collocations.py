@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,11 @@ from shoplens.operators.ranking import top_k_per_key
 from shoplens.session import ensure_checkpoint_dir
 
 # Each task counts this many words at a time, which bounds its memory.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_500_000
 # Bits of the filter that tells which pairs of words may be frequent: 16 MB, whatever the input.
 FILTER_BITS = 27
-_COUNTS = "lang string, first string, middle string, last string, n long"
+# Counted phrases travel as one text: the words with spaces between, a tab, and the language.
+_COUNTS = "phrase string, n long"
 # A-Z count as a-z, a tab as a space, and punctuation and line breaks end a piece of text.
 _END = b"\xff"
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * _END)
@@ -50,11 +52,11 @@ class _Block:
         self.numbers = defaultdict(count().__next__)
         self.numbers[_END]
         self.langs = defaultdict(count().__next__)
-        self.size, self._words, self._lang_of = 0, [], []
+        self.size, self._words, self._lang_of = 0, [], []  # numbers, and (language, number of words)
 
     def add(self, lang: str, words: list[bytes]) -> None:
-        self._words.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-        self._lang_of.append(np.full(len(words), self.langs[lang], np.int64))
+        self._words.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self._lang_of.append((self.langs[lang], len(words)))
         self.size += len(words)
 
     def sorted(self) -> tuple[np.ndarray, np.ndarray, list[bytes], list[str]]:
@@ -66,19 +68,19 @@ class _Block:
         order = sorted(range(len(words)), key=words.__getitem__)
         place = np.empty(len(words), np.int64)
         place[order] = np.arange(len(words))
-        return (place[np.concatenate(self._words)], np.concatenate(self._lang_of), [words[i] for i in order],
-                list(self.langs))
+        return (place[np.concatenate(self._words)], np.repeat(*np.array(self._lang_of, np.int64).T),
+                [words[i] for i in order], list(self.langs))
 
 
-def _rows(words: list[bytes], langs: list[str], lang: np.ndarray, parts: list[np.ndarray | None],
+def _rows(words: list[bytes], langs: list[str], lang: np.ndarray, parts: list[np.ndarray],
           n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counted phrases as rows of ``_COUNTS``; a part of None is null."""
+    """Counted phrases as rows of ``_COUNTS``."""
     names, langs = pa.array(words[:-1], pa.binary()).cast(pa.string()), pa.array(langs, pa.string())
     for i in range(0, len(n), 200_000):
         cut = slice(i, i + 200_000)
-        columns = [pa.nulls(len(n[cut]), pa.string()) if p is None else names.take(pa.array(p[cut])) for p in parts]
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang[cut])), *columns, pa.array(n[cut])],
-                                         ["lang", "first", "middle", "last", "n"])
+        phrase = pc.binary_join_element_wise(*[names.take(pa.array(p[cut])) for p in parts], " ")
+        phrase = pc.binary_join_element_wise(phrase, langs.take(pa.array(lang[cut])), "\t")
+        yield pa.RecordBatch.from_arrays([phrase, pa.array(n[cut])], ["phrase", "n"])
 
 
 def _pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -94,8 +96,7 @@ def _count_short(block: _Block) -> Iterator[pa.RecordBatch]:
         inside = word != end if length == 1 else (word[:-1] != end) & (word[1:] != end)
         key = lang * size + word if length == 1 else (lang[1:] * size + word[:-1]) * size + word[1:]
         key, n = np.unique(key[inside], return_counts=True)
-        first, last = (None, key % size) if length == 1 else (key // size % size, key % size)
-        yield from _rows(words, langs, key // size ** length, [first, None, last], n)
+        yield from _rows(words, langs, key // size ** length, [key // size % size, key % size][2 - length:], n)
 
 
 def _count_triples(block: _Block, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -127,7 +128,15 @@ def _counted(docs: DataFrame, count_block) -> DataFrame:
         if block.size:
             yield from count_block(block)
 
-    return docs.mapInArrow(blocks, _COUNTS).groupBy("lang", "first", "middle", "last").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(blocks, _COUNTS).groupBy("phrase").agg(F.sum("n").alias("n"))
+
+
+def _split(phrases: DataFrame, names: list[str]) -> DataFrame:
+    """Counted phrases as (lang, one column for each word, n)."""
+    end = F.instr("phrase", "\t")
+    words = F.split(F.col("phrase").substr(F.lit(1), end - 1), " ")
+    return phrases.select(F.col("phrase").substr(end + 1, F.length("phrase")).alias("lang"),
+                          *[words[i].alias(name) for i, name in enumerate(names)], "n")
 
 
 def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
@@ -172,12 +181,12 @@ def find_collocations(docs: DataFrame, min_count: int = 10, covered_percent: int
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(lang_col, F.lit("und")).alias("lang"))
     # Every word is needed for the totals, but only frequent pairs.
-    short = _counted(docs, _count_short).where(F.isnull("first") | (F.col("n") >= min_count)).checkpoint()
-    pairs = short.where("first is not null").select("lang", "first", "last", "n")
-    words = short.where("first is null").select("lang", F.col("last").alias("word"), "n")
+    is_word = F.expr("instr(substring_index(phrase, '\\t', 1), ' ') = 0")
+    short = _counted(docs, _count_short).where((F.col("n") >= min_count) | is_word).checkpoint()
+    pairs, words = _split(short.where(~is_word), ["first", "last"]), _split(short.where(is_word), ["word"])
     frequent: Broadcast = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(pairs))
-    triples = (_counted(docs, lambda block: _count_triples(block, frequent.value))
-               .where(F.col("n") >= min_count).checkpoint())
+    triples = _counted(docs, lambda block: _count_triples(block, frequent.value)).where(F.col("n") >= min_count)
+    triples = _split(triples, ["first", "middle", "last"]).checkpoint()
 
     def merged(phrases: DataFrame, counts: DataFrame, keys: list[str], name: str) -> DataFrame:
         """Add the count of the part of each phrase that ``keys`` name, by merging both sorted streams."""

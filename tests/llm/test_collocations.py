@@ -38,7 +38,7 @@ def plain_collocations(rows, min_count, most):
 def test_collocations_equal_plain_count(spark, monkeypatch, block):
     pick = random.Random(5)
     vocabulary = ["the", "The", "of", "É", "é", "new", "york", "city", "x y", "日本", "a\x00b", *(f"w{i}" for i in range(12))]
-    rows = [(None, None), ("en", ""), ("en", " . ,\t\n"), ("", "new york city " * 400), ("en", "the the the the " * 30)]
+    rows = [(None, None), ("a b\tc", "new york " * 9), ("en", ""), ("en", " . ,\t\n"), ("", "new york city " * 400), ("en", "the the the the " * 30)]
     for i in range(300):
         text = " ".join(pick.choices(vocabulary, k=pick.randrange(1, 40)))
         rows.append((("en", "fr", None)[i % 3], text.replace("w1 ", "w1, ").replace("w2 ", "w2\r\n").replace("w3 ", "w3\t ")))
