@@ -96,13 +96,14 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """Add ``mix``, a struct of copies, source_size and target, to every document."""
+    """Add ``mix``, a struct of copies, source_size and target, to every document; it replaces a column of that name."""
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.drop("mix")
     plan = plan.select(F.struct(*plan.columns).alias("mix"))
     plan = F.broadcast(plan) if _few(plan) else plan
     copies = F.col("mix.copies") + (document_hash(id_col) <= F.col("mix.extra_below")).cast("long")
     return (docs.join(plan, docs[source_col].eqNullSafe(F.col("mix.source")))
-                .select(*[docs[c] for c in docs.columns if c != "mix"],
+                .select(*[docs[c] for c in docs.columns],
                         F.struct(copies.alias("copies"), "mix.source_size", "mix.target").alias("mix")))
 
 

@@ -27,3 +27,15 @@ def test_benchmark_passages_go_by_row(spark, scratch_dir):
     docs = documents(spark, [(1, a, "x"), (1, b, "x"), (None, f"so {a}", "x"), (None, c, "x")])
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir)
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, b, "x"), (None, c, "x")], key=repr)
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    """Made-up documents whose own columns are named like those that the stages use inside."""
+    text = "one two three four five six seven eight nine ten eleven"
+    rows = [(i, f"{text} {i // 2}", "s", i, i, i) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int, copy int, row_number int")
+    spark.createDataFrame([("1", "a b")], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns and kept.count() > 0
+        assert all(r.mix == r.copy == r.row_number == r.doc_id for r in kept.collect())
