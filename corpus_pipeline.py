@@ -22,21 +22,26 @@ from shoplens.sources.tables import table_path
 
 # Rows to leave out are broadcast up to this number, some 50 MB.
 BROADCAST_ROWS = 2_000_000
-_ROW = "_row_number"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Store ``docs`` below the checkpoint folder with a number for every row, as IDs can be missing or repeated."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``docs`` below the checkpoint folder with a number for every row, as IDs can be missing or repeated.
+
+    Returns the rows and the name of the number's column, which no other column has.
+    """
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
     path = posixpath.join(ensure_checkpoint_dir(docs.sparkSession), f"rows-{uuid.uuid4()}")
-    docs.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), number
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, rejected: DataFrame, number: str) -> DataFrame:
     """The numbered rows that are not in ``rejected``, without their numbers."""
-    rejected = rejected.select(_ROW).checkpoint()
+    rejected = rejected.select(number).checkpoint()
     few = rejected.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(rejected) if few else rejected, _ROW, "left_anti").drop(_ROW)
+    return rows.join(F.broadcast(rejected) if few else rejected, number, "left_anti").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,27 +52,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each near-duplicate group, one with the smallest ID; a missing ID comes last."""
-    rows = _numbered(docs)
-    groups = near_duplicates(rows, id_col=_ROW).select(F.col("doc_id").alias(_ROW), "component_id")
-    groups = groups.join(rows.select(_ROW, "doc_id"), _ROW).checkpoint()
-    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", _ROW)).alias("first")
-    kept = groups.groupBy("component_id").agg(first).select(f"first.{_ROW}")
-    return _without(rows, groups.join(kept, _ROW, "left_anti"))
+    rows, number = _numbered(docs)
+    groups = near_duplicates(rows, id_col=number).select(F.col("doc_id").alias(number), "component_id")
+    groups = groups.join(rows.select(number, "doc_id"), number).checkpoint()
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", number)).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(f"first.{number}")
+    return _without(rows, groups.join(kept, number, "left_anti"), number)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(table_path(root, "benchmark"))
-    rows = _numbered(docs)
-    found = contaminated_words(rows, benchmark, id_col=_ROW).where("n_hit > 0")
-    return _without(rows, found.withColumnRenamed("doc_id", _ROW))
+    rows, number = _numbered(docs)
+    found = contaminated_words(rows, benchmark, id_col=number).where("n_hit > 0")
+    return _without(rows, found.withColumnRenamed("doc_id", number), number)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
-    mixed = with_copies(docs, mixing_plan(docs))
+    # The whole row travels as one column, so that its columns can have any names.
+    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    mixed = with_copies(packed, mixing_plan(docs))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
-    return mixed.select(*docs.columns, copies.alias("copy")).select(docs.columns)
+    return mixed.select("row", copies.alias("copy")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
