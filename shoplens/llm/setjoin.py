@@ -34,8 +34,8 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.wordhash import hash_shingles, hash_words, mix, text_pieces
 from shoplens.session import ensure_checkpoint_dir
 
-# Shingles that meet in one bucket, on average: some 50 MB of memory.
-BUCKET_SHINGLES = 4_000_000
+# Shingles that meet in one bucket, on average: some 150 MB of memory.
+BUCKET_SHINGLES = 2_000_000
 # Sets of a large component are compared in blocks of about this many.
 BLOCK_SETS = 128
 _LOW_BITS = 40  # of a shingle's hash are sent to its bucket; the bucket number stands for others
