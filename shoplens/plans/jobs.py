@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_date, window_cutoff
 from shoplens.operators import (
+    attribution,
     baskets,
+    catalog_text,
     covisit,
     dimensions,
     features,
@@ -249,8 +251,18 @@ def popularity_history_job(spark: SparkSession, root: str, as_of=None, days: int
             .where(F.col("partition_date").between(F.lit(first), F.lit(last))))
 
 
+def referrer_attribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per day, credited to the referrer that last brought the buyer."""
+    return attribution.referrer_attribution(_events(spark, root))
+
+
 # -- similar items ------------------------------------------------------------------
 
+def similar_items_by_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten products with the most similar catalog text for every product."""
+    return catalog_text.similar_items_by_text(_products(spark, root))
+
+
 def similar_items_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten co-visited products for every product."""
     return covisit.similar_items(covisit.co_visitation(_events(spark, root), as_of))

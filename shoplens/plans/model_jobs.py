@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_date
-from shoplens.operators import covisit, evaluation, features, reranking, serving, tuning
+from shoplens.operators import covisit, crawlers, evaluation, features, reranking, serving, tuning
 from shoplens.operators import model as mf
 from shoplens.operators.ranking import DEFAULT_TOP_K
 from shoplens.plans.jobs import stored_path
@@ -190,9 +190,11 @@ def train_mf_versioned_job(spark: SparkSession, root: str, as_of=None,
 # -- nightly refresh ------------------------------------------------------------------------
 
 def refresh_features_job(spark: SparkSession, root: str, as_of=None,
-                         target_root: str | None = None) -> DataFrame:
+                         target_root: str | None = None, crawler_accounts: DataFrame | None = None) -> DataFrame:
     """Rebuild every feature table for one as_of and retrain the recommender.
 
+    Events of ``crawler_accounts`` stay out of popularity, co-visitation and the ratings.
+
     All of them go to a new folder, which replaces the previous refresh as a whole once
     everything in it is complete.  Returns one row per stored output: (table_name, path,
     rows); the row counts are observed while writing, so no table is read back to count it.
@@ -200,16 +202,17 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=None,
     target_root = target_root or stored_path(spark, "refresh", root)
     events = read_table(spark, root, "fact_events")
     products = read_table(spark, root, "dim_products")
+    shopping = events if crawler_accounts is None else crawlers.without_accounts(events, crawler_accounts)
     outputs = {
         "user_daily_activity": (features.user_daily_activity(events, as_of), ["event_date"],
                                 ["user_id"]),
         "user_product_interactions": (features.user_product_interactions(events, as_of),
                                       ["partition_date"], ["user_id", "product_id"]),
-        "product_popularity": (features.product_popularity(events, products, as_of),
+        "product_popularity": (features.product_popularity(shopping, products, as_of),
                                ["partition_date"], ["product_id", "category"]),
-        "co_visitation": (covisit.co_visitation(events, as_of), None,
+        "co_visitation": (covisit.co_visitation(shopping, as_of), None,
                           ["product_a", "product_b"]),
-        "interaction_ratings": (features.interaction_ratings(events, as_of), None, None),
+        "interaction_ratings": (features.interaction_ratings(shopping, as_of), None, None),
     }
     written = []
 
@@ -227,6 +230,17 @@ def refresh_features_job(spark: SparkSession, root: str, as_of=None,
     return spark.createDataFrame(written, "table_name string, path string, rows bigint")
 
 
+def exclude_crawlers_job(spark: SparkSession, root: str, as_of=None, target_root: str | None = None) -> DataFrame:
+    """Find accounts that crawl the shop and refresh all features and the model without their events.
+
+    The refresh goes to ``target_root``, which serving jobs take too.  Returns the accounts left out.
+    """
+    ensure_checkpoint_dir(spark)
+    found = crawlers.find_crawlers(read_table(spark, root, "fact_events"), as_of).checkpoint()
+    refresh_features_job(spark, root, as_of, target_root or stored_path(spark, "refresh_without_crawlers", root), found)
+    return found
+
+
 class StoredFeatures:
     """What the last refresh stored below ``target_root``, for jobs that serve from it."""
 

@@ -8,7 +8,9 @@ from functools import partial
 import pytest
 
 from shoplens.operators import (
+    attribution,
     baskets,
+    catalog_text,
     covisit,
     dimensions,
     features,
@@ -61,6 +63,8 @@ CASES = {
     "retention_cohorts": (jobs.retention_cohorts_job, reports.RETENTION_COHORTS_SQL),
     "order_funnel": (jobs.order_funnel_job, reports.ORDER_FUNNEL_SQL),
     "abandoned_carts": (jobs.abandoned_carts_job, reports.ABANDONED_CARTS_SQL),
+    "referrer_attribution": (jobs.referrer_attribution_job, attribution.REFERRER_ATTRIBUTION_SQL),
+    "similar_items_by_text": (jobs.similar_items_by_text_job, catalog_text.SIMILAR_ITEMS_BY_TEXT_SQL),
     "customer_value": (jobs.customer_value_job, reports.CUSTOMER_VALUE_SQL),
     "user_category_affinity": (jobs.user_category_affinity_job,
                                funnels.USER_CATEGORY_AFFINITY_SQL),
