@@ -71,7 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
     # The whole row travels as one column, so that its columns can have any names.
-    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    packed = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
     mixed = with_copies(packed, mixing_plan(docs))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
     return mixed.select("row", copies.alias("copy")).select("row.*")
