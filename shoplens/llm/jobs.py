@@ -18,7 +18,7 @@ from shoplens.llm.collocations import find_collocations
 from shoplens.llm.contamination import contaminated_words
 from shoplens.llm.lattice import similar_vectors
 from shoplens.llm.licenses import find_licenses
-from shoplens.llm.mixing import count_words, mixing_plan, with_copies
+from shoplens.llm.mixing import mixing_plan, with_copies
 from shoplens.llm.quality import train_quality
 from shoplens.llm.secrets import find_secrets
 from shoplens.llm.setjoin import near_duplicates
@@ -70,9 +70,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix to the default source weights takes."""
     docs = _table(spark, root, "documents")
-    mixed = with_copies(docs, mixing_plan(docs)).select("doc_id", count_words("text").alias("size"), "mix")
-    return mixed.select("doc_id", "size", "mix.source_size", F.col("mix.target").cast("double").alias("target"),
-                        (F.col("mix.copies") * F.col("size")).alias("taken"))
+    mixed = with_copies(docs, mixing_plan(docs)).select("doc_id", "mix")
+    return mixed.select("doc_id", "mix.size", "mix.source_size", F.col("mix.target").cast("double").alias("target"),
+                        (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
 
 
 def token_index(spark: SparkSession, root: str) -> DataFrame:
