@@ -12,6 +12,7 @@ the length of the text, into a score between 0 and 1.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -64,15 +65,18 @@ class ToxicityModel:
         """Per text: the logarithms of the matched weight and of its ratio to the length."""
         rows = []
         for text in texts:
-            folded, best, excused = fold(text or ""), {}, []
+            folded, best, opened, closed = fold(text or ""), {}, [], []
             if len(self._matcher):
                 for end, (size, weight) in self._matcher.iter(folded):
                     start = end - size + 1
                     if weight is None:
-                        excused.append((start, end))
+                        opened.append(start)
+                        closed.append(end)
                     else:
                         best[start] = max(weight, best.get(start, 0.0))
-            total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in excused))
+            # A word lies in an exception phrase if more of them have begun than ended there.
+            opened.sort()
+            total = sum(w for at, w in best.items() if bisect_right(opened, at) == bisect_right(closed, at))
             rows.append((total, len(folded) + 200))
         total, size = np.array(rows, float).reshape(-1, 2).T
         return np.column_stack([np.log1p(total), np.log1p(1000 * total / size)])
@@ -91,12 +95,12 @@ class ToxicityModel:
         return toxicity(F.col(text_col))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_docs: int = 10_000,
-                   max_terms: int = 5_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
+                   max_docs: int = 10_000) -> ToxicityModel:
     """Learn the lexicon and the curve from at most about ``max_docs`` labelled documents.
 
     A term enters the lexicon if toxic documents use it ten times as often and
-    chance can't explain it (log-likelihood ratio of 30).  Without labels of both
+    chance can't explain it (log-likelihood ratio of 30); all such terms are kept.  Without labels of both
     kinds the lexicon is empty and every text gets the same low score.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -113,8 +117,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     likelihood = 2 * (F.col("toxic") * F.log(F.col("toxic") / (n * share))
                       + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share))))
                          .otherwise(0))
-    terms = (used.where("toxic > 0").withColumn("rate", rate).where((F.col("rate") > 10) & (likelihood > 30))
-                 .orderBy(F.desc("toxic"), "term").limit(max_terms).collect())
+    terms = used.where("toxic > 0").withColumn("rate", rate).where((F.col("rate") > 10) & (likelihood > 30)).collect()
     model = ToxicityModel({r["term"]: float(np.log(r["rate"])) for r in terms}, (0.0, 0.0, 0.0))
     scored = sample.mapInPandas(lambda parts: (
         pd.DataFrame(np.column_stack([model.features(p["text"]), p["label"]]), columns=["a", "b", "label"])

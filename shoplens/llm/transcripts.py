@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 ROLES = ("system", "user", "assistant")
 _MARKER = r"^[^\p{L}\p{N}]{0,6}([\p{L}]{1,12})(?:\|>|\]|\*\*)?\s{0,1}[:>|]{1,2}"
 _PY_MARKER = re.compile(r"^(?:(?!\w)[\s\S]|_){0,6}([^\W\d_]{1,12})(?:\|>|\]|\*\*)?\s?[:>|]{1,2}[ \t]*")
@@ -70,12 +72,12 @@ def _shape_of(length: int, after_gap: bool) -> int:
     return 2 * min(length // 100, 3) + after_gap
 
 
-def train_transcripts(lines: DataFrame, max_markers: int = 200) -> TranscriptModel:
+def train_transcripts(lines: DataFrame, min_marker_share: float = 0.001) -> TranscriptModel:
     """Count the model on labelled lines (conv_id, line, role, opens, text).
 
     ``line`` numbers the lines of a transcript and ``opens`` marks the first line
-    of a turn.  At most ``max_markers`` markers are kept, the most frequent ones.
-    Lines with another role are left out.
+    of a turn.  Words that open fewer than ``min_marker_share`` of all turns, such as
+    names, are read as text and not as markers.  Lines with another role are left out.
     """
     order = Window.partitionBy("conv_id").orderBy("line")
     role = F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")) - 1
@@ -87,9 +89,11 @@ def train_transcripts(lines: DataFrame, max_markers: int = 200) -> TranscriptMod
                          (2 * F.least(F.floor(F.length(text) / 100), F.lit(3))
                           + F.coalesce(F.trim(previous) == "", F.lit(True)).cast("int")).cast("int").alias("shape")))
     rows = rows.withColumn("before", F.lag("state").over(order))
-    counts = rows.groupBy("before", "state", "marker", "shape").count()
-    kept = counts.where("marker <> '' and state % 2 = 0").groupBy("marker").agg(F.sum("count").alias("n")) \
-                 .orderBy(F.desc("n"), "marker").limit(max_markers)
+    ensure_checkpoint_dir(lines.sparkSession)
+    counts = rows.groupBy("before", "state", "marker", "shape").count().checkpoint()
+    opening = counts.where("state % 2 = 0")
+    turns = opening.agg(F.sum("count")).first()[0] or 0
+    kept = opening.where("marker <> ''").groupBy("marker").agg(F.sum("count").alias("n")).where(F.col("n") >= min_marker_share * turns)
     steps = counts.groupBy("before", "state").agg(F.sum("count").alias("n")).collect()
     shapes = counts.groupBy("state", "shape").agg(F.sum("count").alias("n")).collect()
     named = counts.join(kept.select("marker"), "marker").groupBy("state", "marker").agg(F.sum("count").alias("n")).collect()
