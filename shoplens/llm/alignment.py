@@ -282,7 +282,9 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str
         if chunk.doc_ids:
             yield chunk.row(aligner, number)
 
-    rows.mapInArrow(aligned, _CHUNK).write.option("compression", "zstd").parquet(path)
+    # Parquet is written and read many rows at once, whatever their size.  A file for each
+    # chunk keeps that to one chunk, however many a task aligns.
+    rows.mapInArrow(aligned, _CHUNK).write.option("compression", "zstd").option("maxRecordsPerFile", 1).parquet(path)
     stored = spark.read.schema(_CHUNK).parquet(path)
     entries = (stored.select("chunk", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "entry"))
                      .select("chunk", "at", "entry.pairs", "entry.holders"))

@@ -99,3 +99,12 @@ def test_alignment_of_an_empty_table(spark):
     got, _ = align_tokens(spark.createDataFrame([(None, None), (7, "a"), (7, "a")], docs.schema), *FILES)
     assert sorted(tuple(r) for r in got.select(F.coalesce("doc_id", F.lit(0)), "n_a", "count_sum").collect()) == [
         (0, 0, 0), (7, 1, 2), (7, 1, 2)]
+
+
+def test_every_stored_chunk_is_read_alone(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "CHUNK_CHARS", 300)
+    docs = spark.createDataFrame([(i, "some words " * 30) for i in range(12)], "doc_id long, text string").coalesce(1)
+    got, _ = align_tokens(docs, *FILES)
+    files = got.inputFiles()
+    assert len(files) == 12 and all(spark.read.parquet(file).count() == 1 for file in files)
+    assert got.count() == 12
