@@ -23,24 +23,34 @@ def sales_cube(events: DataFrame, products: DataFrame) -> DataFrame:
     views, purchases, revenue); the first three tell what a row is split by, and a column not
     split by is null.  The category is that of the product's current catalog row.
 
-    Events are reduced to one row per date, category, source and user before they are
-    expanded to the eight splits, and users are counted exactly from those rows.
+    Sums are expanded to the eight splits from one row per date, category and source.  Users
+    are counted exactly: all events of a user meet in one task, which gives one row for each
+    group that the user occurs in, and these rows are added up.
     """
-    per_product = events.groupBy("event_date", "source", "product_id", "user_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(is_type(VIEW)).alias("views"),
-        F.count_if(is_type(PURCHASE)).alias("purchases"), revenue_sum().alias("revenue"))
     catalog = current_versions(products, "product_id", "updated_at").select("product_id", "category")
     sums = [F.sum(c).alias(c) for c in ("events", "views", "purchases")] + [_money(F.sum("revenue")).alias("revenue")]
     names = {"by_date": "event_date", "by_category": "category", "by_source": "source"}
-    cells = per_product.join(catalog, "product_id", "left").groupBy(*names.values(), "user_id").agg(*sums)
-    splits = F.array(*[F.struct(*[F.lit(on).alias(flag) for flag, on in zip(names, split)])
-                       for split in combinations([True, False], repeat=3)])
-    expanded = cells.withColumn("split", F.explode(splits)).select(
-        "split.*", *[F.when(F.col(f"split.{flag}"), F.col(name)).alias(name) for flag, name in names.items()],
-        "user_id", "events", "views", "purchases", "revenue")
     keys = [*names, *names.values()]
-    per_user = expanded.groupBy(*keys, "user_id").agg(*sums)
-    return (per_user.groupBy(*keys).agg(*sums, F.count("user_id").alias("users"))
+    splits = list(combinations([True, False], repeat=3))
+
+    def group(split: tuple[bool, ...]) -> Column:
+        return F.struct(*[F.lit(on).alias(flag) for flag, on in zip(names, split)],
+                        *[F.when(F.lit(on), F.col(name)).alias(name) for name, on in zip(names.values(), split)])
+
+    per_product = events.groupBy("event_date", "source", "product_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_type(VIEW)).alias("views"),
+        F.count_if(is_type(PURCHASE)).alias("purchases"), revenue_sum().alias("revenue"))
+    cells = per_product.join(catalog, "product_id", "left").groupBy(*names.values()).agg(*sums)
+    totals = cells.withColumn("group", F.explode(F.array(*map(group, splits)))).select(
+        "group.*", "events", F.lit(0).cast("long").alias("users"), "views", "purchases", "revenue")
+    active = (events.where("user_id is not null").select("user_id", "product_id", "event_date", "source")
+              .join(catalog, "product_id", "left").select("user_id", *names.values()).repartition("user_id"))
+    groups = active.groupBy("user_id").agg(*[F.collect_set(group(s)).alias(f"split_{i}") for i, s in enumerate(splits)])
+    none = F.lit(0).cast("long")
+    users = groups.select(F.explode(F.concat(*[f"split_{i}" for i in range(len(splits))])).alias("group")).select(
+        "group.*", none.alias("events"), F.lit(1).cast("long").alias("users"), none.alias("views"), none.alias("purchases"),
+        _money(F.lit(None)).alias("revenue"))
+    return (totals.unionByName(users).groupBy(*keys).agg(*sums, F.sum("users").alias("users"))
             .select(*keys, "events", "users", "views", "purchases", "revenue"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import covisit, features, ranking
+from shoplens.operators import covisit, features, ranking, reports
 from shoplens.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -51,3 +51,19 @@ def test_counts_sum_to_window_rows(tables):
     daily = features.user_daily_activity(events, AS_OF).agg({"events": "sum"}).first()[0]
     inter = features.user_product_interactions(events, AS_OF).agg({"interactions": "sum"}).first()[0]
     assert daily == inter == window
+
+
+def _shuffles(df) -> list[str]:
+    """The shuffles of a plan, without those that are used again."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = _plan(df.select("*")).splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return [line for line in lines if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+
+
+def test_sales_cube_never_shuffles_users_of_every_split(tables):
+    shuffles = _shuffles(reports.sales_cube(*tables))
+    assert shuffles and not [line for line in shuffles if "by_date" in line and "user_id" in line]
