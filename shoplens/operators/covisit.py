@@ -8,17 +8,17 @@ at least ``min_count`` times are kept.
 
 Plan, the same for sessions of any length:
 
-1. Window rows with a session and an event time are reduced to one row per
-   (session, event_ts, event_id, product_id) with its multiplicity ``n``.
-   Repeated deliveries collapse here instead of multiplying in a join.
+1. Events of one clock minute, whose order needs the full tie-break, are paired one by
+   one.  They are first reduced to one row per (session, event_ts, event_id, product_id)
+   with its multiplicity ``n``, so repeated deliveries don't multiply in a join; a group
+   of ``n`` copies meeting itself gives ``n * (n - 1) / 2`` pairs.  The same rows are
+   joined with those 31 clock minutes later, which may lie just outside the band.
 2. Events 1 to 30 clock minutes apart are always inside the band and in time
    order, so their pairs are products of per (session, minute, product) counts.
-   The counts are joined on (session, 31-minute bucket), the earlier side in its
-   own and the next bucket, which spreads a long session over many keys.
-3. Only events of the same clock minute, whose order needs the full tie-break,
-   and those 31 clock minutes apart, which may lie just outside the band, are
-   paired one by one, joined on (session, minute).  A group of ``n`` copies
-   meeting itself gives ``n * (n - 1) / 2`` pairs.
+   The counts are joined on (session, 31-minute bucket), with the same and the next
+   bucket, which spreads a long session over many keys.
+3. Events are shuffled once for each of these steps, by the keys of its joins; only the
+   earlier side of a join with a later minute or bucket moves again.
 4. Pair counts are summed per product pair with a map-side partial
    aggregate, then filtered by ``min_count``.
 """
@@ -54,50 +54,69 @@ def _ordered_before(a_ts: Column, a_eid: Column, a_pid: Column,
             | ((a_ts == b_ts) & (a_eid == b_eid) & F.coalesce(pid_less, F.lit(False))))
 
 
-def _event_groups(events: DataFrame) -> DataFrame:
-    """One row per (session, event_ts, event_id, product_id) with its multiplicity ``n``."""
-    return (events
-            .where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
-            .groupBy("session_id", "event_ts", "event_id", "product_id")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("us", F.unix_micros("event_ts"))
-            .withColumn("minute", F.floor(F.col("us") / F.lit(_MICROS_PER_MINUTE))))
+def _timed_events(events: DataFrame) -> DataFrame:
+    """The rows that can pair, with their time in microseconds and whole minutes."""
+    # Keys that are never null get no filters of their own, so all joins can share one shuffle.
+    us = F.coalesce(F.unix_micros("event_ts"), F.lit(0))
+    return (events.where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
+            .select("session_id", "event_ts", "event_id", "product_id", us.alias("us"),
+                    F.floor(us / F.lit(_MICROS_PER_MINUTE)).alias("minute"))
+            .withColumn("minute", F.coalesce("minute", F.lit(0))))
 
 
-def _close_pairs(groups: DataFrame, max_minutes: int) -> DataFrame:
+def _partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Given by hand, small partitions are not merged: few events can make very many pairs.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _close_pairs(timed: DataFrame, max_minutes: int) -> DataFrame:
     """Pairs of events of one clock minute, or ``max_minutes + 1`` clock minutes apart."""
+    groups = (timed.repartition(_partitions(timed), "session_id", "minute")
+              .groupBy("session_id", "minute", "event_ts", "us", "event_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
+
     def side(prefix: str) -> list[Column]:
-        return [F.col("event_ts").alias(f"{prefix}_ts"), F.col("us").alias(f"{prefix}_us"),
-                F.col("event_id").alias(f"{prefix}_eid"),
+        return [F.col("event_ts").alias(f"{prefix}_ts"), F.col("event_id").alias(f"{prefix}_eid"),
                 F.col("product_id").alias(f"{prefix}_pid"), F.col("n").alias(f"{prefix}_n")]
 
-    meets = F.explode(F.array(F.col("minute"), F.col("minute") + max_minutes + 1))
-    earlier = groups.select("session_id", meets.alias("minute"), *side("a"))
-    later = groups.select("session_id", "minute", *side("b"))
     ordered = _ordered_before(F.col("a_ts"), F.col("a_eid"), F.col("a_pid"),
                               F.col("b_ts"), F.col("b_eid"), F.col("b_pid"))
     same = ((F.col("a_ts") == F.col("b_ts")) & F.col("a_eid").eqNullSafe(F.col("b_eid"))
             & F.col("a_pid").eqNullSafe(F.col("b_pid")))
-    in_band = (F.col("b_us") - F.col("a_us")) < F.lit((max_minutes + 1) * _MICROS_PER_MINUTE)
     pairs = F.when(same, F.expr("(a_n * (a_n - 1)) div 2")).otherwise(F.col("a_n") * F.col("b_n"))
-    return (earlier.join(later, ["session_id", "minute"])
-            .where((ordered & in_band) | (same & (F.col("a_n") > 1)))
-            .select(F.col("a_pid").alias("product_a"), F.col("b_pid").alias("product_b"),
-                    pairs.cast("bigint").alias("pairs")))
+    within = (groups.select("session_id", "minute", *side("a"))
+              .join(groups.select("session_id", "minute", *side("b")), ["session_id", "minute"])
+              .where(ordered | (same & (F.col("a_n") > 1)))
+              .select(F.col("a_pid").alias("product_a"), F.col("b_pid").alias("product_b"), pairs.cast("bigint").alias("pairs")))
+    earlier = groups.select("session_id", (F.col("minute") + max_minutes + 1).alias("minute"), F.col("us").alias("a_us"),
+                            F.col("product_id").alias("product_a"), F.col("n").alias("a_n"))
+    later = groups.select("session_id", "minute", F.col("us").alias("b_us"), F.col("product_id").alias("product_b"), F.col("n").alias("b_n"))
+    in_band = (F.col("b_us") - F.col("a_us")) < F.lit((max_minutes + 1) * _MICROS_PER_MINUTE)
+    across = (earlier.join(later, ["session_id", "minute"]).where(in_band)
+              .select("product_a", "product_b", (F.col("a_n") * F.col("b_n")).alias("pairs")))
+    return within.unionByName(across)
 
 
-def _counted_pairs(groups: DataFrame, max_minutes: int) -> DataFrame:
+def _counted_pairs(timed: DataFrame, max_minutes: int) -> DataFrame:
     """Pairs of events 1 to ``max_minutes`` clock minutes apart, from counts per minute."""
-    counts = (groups.groupBy("session_id", "minute", "product_id").agg(F.sum("n").alias("n"))
-              .withColumn("bucket", F.floor(F.col("minute") / F.lit(max_minutes + 1))))
-    meets = F.explode(F.array(F.col("bucket"), F.col("bucket") + 1))
-    earlier = counts.select("session_id", meets.alias("bucket"), F.col("minute").alias("a_minute"),
-                            F.col("product_id").alias("product_a"), F.col("n").alias("a_n"))
+    bucket = F.coalesce(F.floor(F.col("minute") / F.lit(max_minutes + 1)), F.lit(0))
+    counts = (timed.select("session_id", "minute", "product_id", bucket.alias("bucket"))
+              .repartition(_partitions(timed), "session_id", "bucket")
+              .groupBy("session_id", "bucket", "minute", "product_id").agg(F.count(F.lit(1)).alias("n")))
     later = counts.select("session_id", "bucket", F.col("minute").alias("b_minute"),
                           F.col("product_id").alias("product_b"), F.col("n").alias("b_n"))
     apart = F.col("b_minute") - F.col("a_minute")
-    return (earlier.join(later, ["session_id", "bucket"]).where(apart.between(1, max_minutes))
-            .select("product_a", "product_b", (F.col("a_n") * F.col("b_n")).alias("pairs")))
+
+    def pairs(buckets_later: int) -> DataFrame:
+        met = F.col("bucket") + buckets_later if buckets_later else F.col("bucket")
+        earlier = counts.select("session_id", met.alias("bucket"), F.col("minute").alias("a_minute"),
+                                F.col("product_id").alias("product_a"), F.col("n").alias("a_n"))
+        return (earlier.join(later, ["session_id", "bucket"]).where(apart.between(1, max_minutes))
+                .select("product_a", "product_b", (F.col("a_n") * F.col("b_n")).alias("pairs")))
+
+    return pairs(0).unionByName(pairs(1))
 
 
 def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTES) -> DataFrame:
@@ -107,8 +126,8 @@ def session_pair_counts(events: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTE
     or an event time pair with nothing.  Sum the result by product pair for the
     graph.
     """
-    groups = _event_groups(events)
-    return _close_pairs(groups, max_minutes).unionByName(_counted_pairs(groups, max_minutes))
+    timed = _timed_events(events)
+    return _close_pairs(timed, max_minutes).unionByName(_counted_pairs(timed, max_minutes))
 
 
 def co_visitation(events: DataFrame, as_of: str | dt.date, days: int = DEFAULT_WINDOW_DAYS,

@@ -64,6 +64,12 @@ def _shuffles(df) -> list[str]:
     return [line for line in lines if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
 
 
+def test_co_visitation_shuffles_events_once_per_step(tables):
+    events, _ = tables
+    # One for each of the two steps and one for the sums; few events are broadcast to the joins.
+    assert len(_shuffles(covisit.co_visitation(events, AS_OF))) == 3
+
+
 def test_sales_cube_never_shuffles_users_of_every_split(tables):
     shuffles = _shuffles(reports.sales_cube(*tables))
     assert shuffles and not [line for line in shuffles if "by_date" in line and "user_id" in line]
