@@ -98,22 +98,16 @@ def recommend(users: DataFrame, model_top: DataFrame, popularity: DataFrame,
     (source 'mf'); every other user gets the k most popular products
     (predicted_rating NULL, source 'popular').
     """
-    requested = _requested(users)
-    mf = (model_top.where(F.col("rank") <= k)
-          .join(requested, "user_id", "left_semi")
-          .select("user_id", F.col("rank").cast("int").alias("rank"), "product_id",
-                  F.col("predicted_rating").cast("double").alias("predicted_rating"),
-                  F.lit("mf").alias("source")))
-    unknown = requested.join(model_top.select("user_id"), "user_id", "left_anti")
     popular = (top_k(popularity, fallback_order(), k)
-               .select(F.sort_array(F.collect_list(F.struct("rank", "product_id"))).alias("l"))
+               .select(F.sort_array(F.collect_list(F.struct(
+                   "rank", "product_id", F.lit(None).cast("double").alias("predicted_rating"), F.lit("popular").alias("source")))))
                .scalar())
-    fallback = (unknown.select("user_id", F.explode(popular).alias("p"))
-                .select("user_id", F.col("p.rank").alias("rank"),
-                        F.col("p.product_id").alias("product_id"),
-                        F.lit(None).cast("double").alias("predicted_rating"),
-                        F.lit("popular").alias("source")))
-    return mf.unionByName(fallback)
+    own = model_top.where(F.col("rank") <= k).groupBy("user_id").agg(F.collect_list(F.struct(
+        F.col("rank").cast("int").alias("rank"), "product_id",
+        F.col("predicted_rating").cast("double").alias("predicted_rating"), F.lit("mf").alias("source"))).alias("own"))
+    # One join serves both kinds of users, so the model's scores are computed once.
+    return (_requested(users).join(own, "user_id", "left")
+            .select("user_id", F.explode(F.coalesce("own", popular)).alias("p")).select("user_id", "p.*"))
 
 
 def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataFrame,
@@ -137,7 +131,6 @@ def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataF
     requested = _requested(users)
     pop = popularity_scores(popularity)
     pool = (candidates.where(F.col("rank") <= CANDIDATE_FACTOR * k)
-            .join(requested, "user_id", "left_semi")
             .select("user_id", "product_id",
                     F.col("predicted_rating").cast("double").alias("predicted_rating")))
     scored = (pool.join(pop.select("product_id", "pop_score", "category"), "product_id", "left")
@@ -151,26 +144,20 @@ def recommend_blended(users: DataFrame, candidates: DataFrame, popularity: DataF
                   .withColumn("blended_score", F.col("blended_score")
                               + F.lit(float(category_weight)) * F.coalesce(F.col("prior"),
                                                                           F.lit(0.0))))
-    mf = (top_k_per_key(scored, ["user_id"],
-                        [F.col("blended_score").desc(), F.col("product_id").asc()], k)
-          .select("user_id", "rank", "product_id", "predicted_rating", "pop_score",
-                  "blended_score", F.lit("mf").alias("source")))
-    unknown = requested.join(candidates.select("user_id"), "user_id", "left_anti")
+    best = top_k_per_key(scored, ["user_id"], [F.col("blended_score").desc(), F.col("product_id").asc()], k)
+    own = best.groupBy("user_id").agg(F.collect_list(F.struct(
+        "rank", "product_id", "predicted_rating", "pop_score", "blended_score", F.lit("mf").alias("source"))).alias("own"))
     order = [F.col("pop_score").desc_nulls_last(), F.col("purchases").desc_nulls_last(),
              F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_first(),
              F.col("category").asc_nulls_first()]
     popular = (top_k(pop, order, k)
-               .select(F.sort_array(F.collect_list(
-                   F.struct("rank", "product_id", "pop_score"))).alias("l"))
+               .select(F.sort_array(F.collect_list(F.struct(
+                   "rank", "product_id", F.lit(0.0).alias("predicted_rating"), "pop_score",
+                   F.col("pop_score").alias("blended_score"), F.lit("popular").alias("source")))))
                .scalar())
-    fallback = (unknown.select("user_id", F.explode(popular).alias("p"))
-                .select("user_id", F.col("p.rank").alias("rank"),
-                        F.col("p.product_id").alias("product_id"),
-                        F.lit(0.0).alias("predicted_rating"),
-                        F.col("p.pop_score").alias("pop_score"),
-                        F.col("p.pop_score").alias("blended_score"),
-                        F.lit("popular").alias("source")))
-    return mf.unionByName(fallback)
+    # One join serves both kinds of users, so the candidates are computed once.
+    return (requested.join(own, "user_id", "left")
+            .select("user_id", F.explode(F.coalesce("own", popular)).alias("p")).select("user_id", "p.*"))
 
 
 def api_answers(recommended: DataFrame, similar: DataFrame, popularity: DataFrame,

@@ -163,3 +163,13 @@ def test_holdout_error_beats_mean_on_planted_preferences(spark):
     result = evaluation.evaluate_rmse(split, model).first()
     assert result.scored > 100
     assert result.rmse < result.baseline_rmse
+
+
+def test_item_blocks_do_not_change_the_factors(spark):
+    ratings = spark.createDataFrame([(f"u{i % 40}", f"p{i * i % 31}", 1.0 + i % 3) for i in range(600)],
+                                    "user_id string, product_id string, rating double")
+    for implicit in (False, True):
+        few, many = ({(r.kind, r.id): r.factors for r in mf.model_rows(
+            mf.fit(ratings, rank=4, max_iter=5, implicit=implicit, item_blocks=n)).collect()} for n in (1, 16))
+        assert few.keys() == many.keys()
+        assert max(abs(x - y) for key in few for x, y in zip(few[key], many[key])) < 1e-3

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import covisit, features, ranking, reports
+from shoplens.operators import covisit, features, model, ranking, reports, serving
 from shoplens.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -73,3 +73,15 @@ def test_co_visitation_shuffles_events_once_per_step(tables):
 def test_sales_cube_never_shuffles_users_of_every_split(tables):
     shuffles = _shuffles(reports.sales_cube(*tables))
     assert shuffles and not [line for line in shuffles if "by_date" in line and "user_id" in line]
+
+
+def test_recommendations_score_every_user_once(spark, tables):
+    events, products = tables
+    users = read_table(spark, data_root("sf0.01"), "dim_users")
+    factors = "array(1D, 2D) as factors"
+    pairs = model.score_pairs(users.selectExpr("user_id", factors).distinct(), "user_id",
+                              products.selectExpr("product_id", factors).distinct(), "product_id", k=30)
+    best = ranking.top_k_per_key(pairs.withColumnRenamed("score", "predicted_rating"), ["user_id"], serving.score_order(), 30)
+    popularity = features.product_popularity(events, products, AS_OF)
+    for serve in (serving.recommend, serving.recommend_blended):
+        assert _plan(serve(users, best, popularity)).count("FlatMapCoGroupsInPandas") == 1
