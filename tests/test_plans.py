@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplens.operators import covisit, features, model, ranking, reports, serving
+from shoplens.operators import covisit, features, model, ranking, reports, reranking, serving
 from shoplens.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -85,3 +86,5 @@ def test_recommendations_score_every_user_once(spark, tables):
     popularity = features.product_popularity(events, products, AS_OF)
     for serve in (serving.recommend, serving.recommend_blended):
         assert _plan(serve(users, best, popularity)).count("FlatMapCoGroupsInPandas") == 1
+    ranked = best.withColumn("ranker_score", F.lit(0.5))
+    assert _plan(reranking.recommend_ranked(users, ranked, popularity)).count("FlatMapCoGroupsInPandas") == 1
