@@ -11,6 +11,7 @@ table of ranks, the control bytes and the data, and can be read on its own.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from tokenizers import Tokenizer
 from shoplens.llm.spaces import split_words
 
 BLOCK_TOKENS = 2_000_000
+# Texts in one call of the tokenizer, whose results take many times the memory of their IDs.
+CALL_TEXTS = 256
 _FIELDS = [("part", pa.int64()), ("block", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
            ("counts", pa.list_(pa.int64())), ("ranks", pa.binary()), ("control", pa.binary()), ("data", pa.binary())]
 _BLOCKS = ("part long, block long, n_tokens long, doc_ids array<long>, counts array<long>, ranks binary, "
@@ -82,7 +85,8 @@ class WordTokenizer:
         self._ids, self._starts, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [e.ids for i in range(0, len(texts), CALL_TEXTS)
+                for e in self._tokenizer.encode_batch_fast(texts[i:i + CALL_TEXTS], add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts, one after the other, and how many each text has."""
@@ -132,7 +136,11 @@ class WordTokenizer:
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this process, which keeps its words from task to task."""
+    """The tokenizer of this process, which keeps its words from task to task.
+
+    Spark runs a task on every core, so threads of the tokenizer's own would only take memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
