@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplens.llm.spaces import split_words
+from shoplens.llm.spaces import range_places, split_lines
 
 BLOCK_TOKENS = 2_000_000
 # Texts in one call of the tokenizer, whose results take many times the memory of their IDs.
@@ -65,70 +65,94 @@ def unpack_ids(ranks: bytes, control: bytes, data: bytes, n_tokens: int) -> np.n
 class WordTokenizer:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once.
 
-    Such a tokenizer never merges across a single space between two visible
-    characters, so texts are cut there.  Every word gets a number, and the IDs of all
-    numbered words lie one after the other, so that a text is looked up as a whole.
-    Beyond ``max_words`` the numbering begins again.
+    Such a tokenizer never merges across a single space or line break between two visible
+    characters, nor a letter with the sign after it, so texts are cut there.  Every word gets
+    a number, and the IDs of all numbered words lie one after the other, so that a text is
+    looked up as a whole.  Beyond ``max_words`` only words that came repeatedly are kept, half
+    as many at most, because most words of a large corpus never come again.
     """
 
     def __init__(self, path: str, max_words: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._line = self._encode(["\n"])[0]
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._apart = re.compile("|".join([r"\s", *added]))
         self._max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self._numbers = defaultdict(count().__next__)
         self._ids, self._starts, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Number the most used words anew and drop the others."""
+        kept = np.argsort(-self._uses, kind="stable")[:min(self._max_words // 2, np.count_nonzero(self._uses > 1))]
+        words = list(self._numbers)
+        self._numbers = defaultdict(count(len(kept)).__next__, {words[n]: i for i, n in enumerate(kept.tolist())})
+        sizes = self._sizes[kept]
+        self._ids = self._ids[range_places(self._starts[kept], sizes)]
+        self._starts, self._sizes = np.cumsum(sizes) - sizes, sizes
+        # Halved, so that words which stop coming are dropped in time.
+        self._uses = self._uses[kept] // 2
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for i in range(0, len(texts), CALL_TEXTS)
                 for e in self._tokenizer.encode_batch_fast(texts[i:i + CALL_TEXTS], add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts, one after the other, and how many each text has."""
-        cut = [split_words(t) for t in texts]
-        n_words = np.array([len(words) for words in cut])
-        words = list(chain.from_iterable([words[1:] for words in cut]))
+        parts, n_words = split_lines(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts)
+        opens = np.cumsum(n_words) - n_words
+        follows = np.ones(len(parts), bool)
+        follows[opens] = False
+        words = parts.filter(pa.array(follows)).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
         if len(self._numbers) > self._max_words:
             self._forget()
         known = len(self._numbers)
-        at = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
         self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
+        at = numbers[words.indices.to_numpy()]
+        uses = np.bincount(at, minlength=len(self._numbers))
+        uses[:known] += self._uses
+        self._uses = uses
         # The first word of a text has no space before it, so it is encoded on its own.
-        firsts = self._encode([words[0] for words in cut])
+        firsts = self._encode(parts.take(pa.array(opens)).to_pylist())
         first_sizes = np.fromiter(map(len, firsts), np.int64, len(firsts))
         ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(firsts), np.uint32, first_sizes.sum())])
         starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(first_sizes) - first_sizes])
         sizes = np.concatenate([self._sizes, first_sizes])
-        opens = np.cumsum(n_words) - n_words
         at = np.insert(at, opens - np.arange(len(texts)), len(self._sizes) + np.arange(len(texts)))
         each = sizes[at]
-        taken = np.arange(each.sum()) + np.repeat(starts[at] - np.cumsum(each) + each, each)
-        return ids[taken], np.add.reduceat(each, opens)
+        return ids[range_places(starts[at], each)], np.add.reduceat(each, opens)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words with a space before each; plain ones share a call, a line apart.
+        """Encode words as ``split_lines`` cuts them; plain ones share a call, a line apart.
 
         White space and the tokenizer's added tokens, such as an end mark, would change how a line break is read.
         """
-        plain = [i for i, w in enumerate(words) if "\n" not in w]
+        opens_line = np.array([w[0] == "\n" for w in words], bool)
+        plain = [i for i, w in enumerate(words) if "\n" not in w[1:]]
         groups = [plain[i:i + 24] for i in range(0, len(plain), 24)]
-        shared = [g for g in groups if not self._apart.search("".join([words[i] for i in g]))]
-        order = list(chain.from_iterable(shared))
-        alone = sorted(set(range(len(words))).difference(order))
-        # Every shared word ends with a line break, whose place tells the words apart.
-        ids = list(chain.from_iterable(self._encode([" " + "\n ".join([words[i] for i in g]) + "\n" for g in shared])))
-        ids = np.array(ids, np.uint32)
+        plain = list(chain.from_iterable(
+            [g for g in groups if not self._apart.search("".join([words[i].lstrip("\n\v") for i in g]))]))
+        # A space and plain letters are one part for the tokenizer, so its merges can be applied at once.
+        letters = [i for i in plain if words[i].isascii() and words[i].isalpha()]
+        alone = sorted(set(range(len(words))).difference(plain))
+        plain = sorted(set(plain).difference(letters))
+        # Every word of a call ends with a line break, whose place tells the words apart, and one that
+        # opens a line begins with the break before it.
+        texts = [(" " + "\n ".join([words[i] for i in plain[at:at + 24]]) + "\n").replace(" \n", "").replace(" \v", "")
+                 for at in range(0, len(plain), 24)]
+        ids = np.array([*self._line, *chain.from_iterable(self._encode(texts))], np.uint32)
         ends = np.flatnonzero(ids == self._line[0])
-        others = self._encode([" " + words[i] for i in alone])
+        others = self._encode([(" " + words[i]).replace(" \n", "\n").replace(" \v", "") for i in alone])
+        others += [[token.id for token in self._model.tokenize("Ġ" + words[i])] for i in letters]
         other_sizes = np.fromiter(map(len, others), np.int64, len(others))
-        first = np.concatenate([np.r_[0, ends + 1][:len(ends)], len(ids) + np.cumsum(other_sizes) - other_sizes])
-        size = np.concatenate([np.diff(ends, prepend=-1) - 1, other_sizes])
-        back = np.argsort(np.array(order + alone, np.int64))
+        with_break = opens_line[np.array(plain, np.int64)]
+        first = np.concatenate([ends[:-1] + 1 - with_break, len(ids) + np.cumsum(other_sizes) - other_sizes])
+        size = np.concatenate([np.diff(ends) - 1 + with_break, other_sizes])
+        back = np.argsort(np.array(plain + alone + letters, np.int64))
         self._starts = np.concatenate([self._starts, len(self._ids) + first[back]])
         self._sizes = np.concatenate([self._sizes, size[back]])
         self._ids = np.concatenate([self._ids, ids, np.fromiter(chain.from_iterable(others), np.uint32, other_sizes.sum())])
@@ -161,7 +185,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
         for batch in batches:
             for first in range(0, len(batch), 512):
                 piece = batch.slice(first, 512)
-                found, lengths = tokenizer.encode(piece.column("text").to_pylist())
+                found, lengths = tokenizer.encode(piece.column("text"))
                 doc_ids += piece.column("doc_id").to_pylist()
                 ids.append(np.insert(found, np.cumsum(lengths), end_id))
                 counts += (lengths + 1).tolist()
